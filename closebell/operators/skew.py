@@ -1,0 +1,65 @@
+"""A join that stays balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_LANE = 500_000
+
+# The list of hot keys is broadcast, so its length is fixed. A key that misses it joins in a single lane,
+# and has no more than one in this many rows.
+HOT_KEYS = 20_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    condition: Column | None = None,
+    rows_per_lane: int = ROWS_PER_LANE,
+) -> DataFrame:
+    """Join ``rows``, where a key may be very frequent, to ``lookup``, where every key has few rows.
+
+    A lookup that is small enough is broadcast, and ``rows`` do not move. Otherwise each frequent key is dealt
+    over lanes of about ``rows_per_lane`` rows, by the id column ``spread_by``, and only those keys' lookup
+    rows are repeated per lane. ``how`` is inner, left, left_semi or left_anti; the result is the plain join's.
+    """
+    join_keys = list(keys)
+    if fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
+    else:
+        hot = _hot_keys(rows, keys, rows_per_lane)
+        # The partition number tells apart exact copies of a row and, unlike a random salt, survives a retry.
+        lane = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.col("_lanes"))
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+        rows = _with_lane_count(rows, hot, keys).withColumn("_lane", lane).drop("_lanes")
+        lookup = _with_lane_count(lookup, hot, keys).withColumn("_lane", every_lane).drop("_lanes")
+        join_keys.append("_lane")
+    renamed = {key: f"_lookup_{key}" for key in join_keys}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop("_lane", *renamed.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
+    frequent = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane)
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    lanes = F.ceil(F.col("count") / rows_per_lane).alias("_lanes")
+    return hottest.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), lanes)
+
+
+def _with_lane_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    marked = rows.join(F.broadcast(hot), same_key, "left")
+    return marked.select(*rows.columns, F.coalesce("_lanes", F.lit(1)).alias("_lanes"))
