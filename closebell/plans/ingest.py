@@ -24,7 +24,7 @@ from closebell.plans.runs import Run, close_run, open_run
 from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, require_job_days
 from closebell.sources import feed_files
 from closebell.sources.feed import fetch, listed_tickers, raw_bars, watched_tickers
-from closebell.sources.warehouse import Warehouse
+from closebell.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -119,9 +119,9 @@ def replay_quarantine(warehouse: Warehouse, max_move: float) -> int:
     return inserted
 
 
-def keyed_bars(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
-    """The first clean delivery of each bar, with its ids in the warehouse's dimensions where they exist."""
-    return resolve_keys(first_deliveries(clean), warehouse.stocks(), warehouse.calendar(), repeats=False)
+def keyed_bars(tables: Tables, clean: DataFrame) -> DataFrame:
+    """The first clean delivery of each bar, with its ids in the dimensions where they exist."""
+    return resolve_keys(first_deliveries(clean), tables.stocks(), tables.calendar(), repeats=False)
 
 
 def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: str, now: datetime | None = None) -> int:

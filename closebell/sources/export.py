@@ -13,6 +13,11 @@ def json_ready(rows: DataFrame) -> DataFrame:
     return rows.select(*(_native(F.col(quoted[field.name]), field.dataType).alias(field.name) for field in rows.schema))
 
 
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as the text of one JSON object."""
+    return json_ready(rows).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
+
+
 def export_json(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new folder as UTF-8 JSON lines, and return a reader of the written files."""
     ready = json_ready(rows)
