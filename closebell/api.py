@@ -67,4 +67,5 @@ class Market:
 
     def _report(self, stock_id: int | None, start: date, end: date) -> DataFrame:
         bars = self._bars(stock_id, start, end).select("stock_id", "trade_date", *BAR_VALUES)
-        return indicators.with_report_averages(bars).drop("stock_id").orderBy("trade_date")
+        # The averages' window has gathered the one stock's bars in one partition, so sorting that sorts them all.
+        return indicators.with_report_averages(bars).drop("stock_id").sortWithinPartitions("trade_date")

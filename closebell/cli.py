@@ -17,7 +17,7 @@ from closebell.functions.dates import exchange_now
 from closebell.operators.quality import Thresholds
 from closebell.plans import ingest, maintenance, monitoring, setup, views, workflows
 from closebell.plans.runs import IngestFailed, Run
-from closebell.schemas import PRICE_FEED, WATCHLIST
+from closebell.schemas import CORE_TABLES, PRICE_FEED, SNAPSHOT_TABLE, WATCHLIST
 from closebell.session import build_session
 from closebell.sources.export import export_json, json_lines
 from closebell.sources.feed import FEED_FORMATS, read_feed
@@ -100,6 +100,14 @@ def _maintain(warehouse: Warehouse, args: Arguments) -> None:
     print(f"{maintenance.run_maintenance(warehouse, now, args.retention_days)} errors deleted")
 
 
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge the parts of much-appended tables, and list the folders that are no longer read."""
+    maintenance.compact(warehouse, args.max_parts)
+    for name in (*CORE_TABLES, SNAPSHOT_TABLE):
+        for folder in warehouse.table(name).superseded():
+            print(folder)
+
+
 def _quote(warehouse: Warehouse, args: Arguments) -> None:
     """Print a stock's snapshot."""
     _print(Market(warehouse, args.today).quote(args.ticker))
@@ -130,7 +138,7 @@ def _watchlist(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.read.schema(WATCHLIST).parquet(args.watchlist)
 
 
-def _feed_inputs(warehouse: Warehouse, args: Arguments) -> tuple[workflows.FeedReader, DataFrame, date]:
+def _feed_inputs(warehouse: Warehouse, args: Arguments) -> tuple[ingest.FeedReader, DataFrame, date]:
     reader = partial(read_feed, warehouse.spark, args.feed, args.format, skip_broken_files=args.skip_broken_files)
     return reader, _watchlist(warehouse, args), args.today
 
@@ -194,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--error-warn-rows", type=int, default=settings.ERROR_WARN_ROWS)
     command(_gate)
     command(_maintain).add_argument("--retention-days", type=_job_days, default=settings.ERROR_RETENTION_DAYS)
+    command(_compact).add_argument("--max-parts", type=int, default=maintenance.MAX_PARTS)
 
     command(_quote).add_argument("ticker")
     history = command(_history)

@@ -30,8 +30,9 @@ def wall_clock(moment: datetime) -> Column:
 
 def trade_date(utc_stamp: Column) -> Column:
     """The trading day of a feed stamp, which gives the exchange's midnight in UTC."""
-    minutes = EXCHANGE_UTC_OFFSET // timedelta(minutes=1)
-    return (utc_stamp + F.expr(f"INTERVAL {minutes} MINUTES")).cast("date")
+    day = (utc_stamp + F.expr(f"INTERVAL {EXCHANGE_UTC_OFFSET // timedelta(minutes=1)} MINUTES")).cast("date")
+    # The fallback is never taken. It shows Spark that a test for a missing date need not compute the date.
+    return F.when(utc_stamp.isNotNull(), F.coalesce(day, F.lit(date.max)))
 
 
 def utc_start_of(day: date) -> Column:
@@ -40,6 +41,10 @@ def utc_start_of(day: date) -> Column:
 
 
 def event_time(moment: Column) -> Column:
-    """A date or zoneless timestamp as an instant, reading it as UTC. Watermarks accept only instants."""
-    since_epoch = moment.cast("timestamp_ntz") - wall_clock(datetime(1970, 1, 1))
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+    """A zoneless timestamp as an instant, reading it as UTC. Watermarks accept only instants."""
+    return F.timestamp_seconds((moment - wall_clock(datetime(1970, 1, 1))).cast("decimal(18,6)"))
+
+
+def event_day(day: Column) -> Column:
+    """The instant at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * (24 * 60 * 60))

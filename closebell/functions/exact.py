@@ -4,6 +4,8 @@ Stored prices have four decimal places, so they are whole numbers of *ticks* (te
 quotients of ticks are exact in 64-bit integers, which Spark evaluates much faster than wide decimals.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,21 @@ from closebell.schemas import PRICE
 
 TICKS_PER_UNIT = 10**PRICE.scale
 
+# How far a mean or deviation computed in doubles may miss its exact value, in units of the last place kept.
+_ABSOLUTE_NOISE = 1e-9
+_RELATIVE_NOISE = 1e-15
+
 
 def ticks(price: str) -> Column:
     """A stored price as a whole number of ticks. Its twelve digits pass through a double without loss."""
     return F.rint(F.col(price).cast("double") * TICKS_PER_UNIT).cast("long")
 
 
+def from_ticks(count: Column) -> Column:
+    """A whole number of ticks as a stored price."""
+    return (count * F.lit(Decimal(1) / TICKS_PER_UNIT)).cast(PRICE)
+
+
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The whole number nearest to the quotient of two integers; null if the divisor is zero."""
     half_step = F.when(dividend < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
@@ -34,8 +45,11 @@ def mean_price(total_ticks: Column, count: Column, places: int) -> Column:
 
 
 def round_settled(value: Column, places: int = 2) -> Column:
-    """Round a computed double, first settling the binary noise that would push an exact half to one side."""
-    return F.round(F.round(value, 11), places)
+    """Round a computed double. A value within binary noise of a half counts as that half."""
+    scaled = value * 10**places
+    outwards = scaled * (1 + _RELATIVE_NOISE) + F.signum(scaled) * _ABSOLUTE_NOISE
+    # Adding zero turns the -0.0 of a small negative value into 0.0.
+    return F.rint(outwards) / 10**places + 0.0
 
 
 def stored_price(name: str) -> Column:

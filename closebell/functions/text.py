@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 
 def plain_decimal(number: Column) -> Column:
     """A double's shortest decimal form with at least one place, never in scientific notation."""
-    text = number.cast("string")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
-    fraction = F.substring(digits, exponent + 2, F.length(digits))
-    large = F.concat(F.rpad(digits, exponent + 1, "0"), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    sign = F.when(number < 0, "-").otherwise("")
-    return F.when(text.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)
+    # As a lambda's argument the text is computed once, however often it is mentioned.
+    return F.transform(F.array(number.cast("string")), _without_exponent)[0]
 
 
 def iso_timestamp(moment: Column) -> Column:
     """A zoneless timestamp as ``YYYY-MM-DDTHH:MM:SS``, with six more digits if it has microseconds."""
     text = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
     return F.when(text.contains("."), F.rpad(text, len("YYYY-MM-DDTHH:MM:SS.ffffff"), "0")).otherwise(text)
+
+
+def _without_exponent(text: Column) -> Column:
+    exponent = F.substring_index(text, "E", -1).cast("int")
+    digits = F.regexp_replace(text, r"^-|\.|0*E.*", "")
+    fraction = F.when(F.length(digits) > exponent + 1, F.substr(digits, exponent + 2)).otherwise("0")
+    large = F.concat(F.rpad(digits, exponent + 1, "0"), F.lit("."), fraction)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(text)

@@ -87,14 +87,12 @@ def forecast_volatility(bars: DataFrame, stocks: DataFrame, first_day: date) ->
     """
     day, realized = F.col("trade_date"), F.col("realized_pct")
     spans = (5, VOLATILITY_HORIZON, VOLATILITY_HISTORY)
-    last_month = by_date().rowsBetween(1 - VOLATILITY_HORIZON, 0)
     features = (
-        positive_returns(bars)
+        _with_trailing_volatility(positive_returns(bars))
         .withColumn("move", annualized(F.least(F.abs("daily_return"), F.lit(_LARGEST_TELLING_MOVE))) * 100)
         .withColumns(
             {
                 "position": F.row_number().over(by_date()),
-                "trailing_pct": annualized(F.stddev_samp("daily_return").over(last_month)) * 100,
                 "moves_all": F.log1p(F.avg("move").over(so_far())),
                 **{f"moves_{n}": F.log1p(moving_sum("move", n) / n) for n in spans},
             }
@@ -115,6 +113,19 @@ def forecast_volatility(bars: DataFrame, stocks: DataFrame, first_day: date) ->
     return _evaluate(with_stock(held_out, stocks, "ticker"), errors, "volatility")
 
 
+def _with_trailing_volatility(returns: DataFrame) -> DataFrame:
+    """Add ``trailing_pct``, the volatility of the last 21 returns.
+
+    Lags are much cheaper than a sliding frame, and unlike running sums they keep their precision after an
+    extreme return. Measuring them from the current return keeps the sum of squares from cancelling.
+    """
+    lags = {f"lag_{k}": F.lag("daily_return", k).over(by_date()) for k in range(1, VOLATILITY_HORIZON)}
+    offsets = [F.col(name) - F.col("daily_return") for name in lags]
+    scatter = sum(offset * offset for offset in offsets) - sum(offsets) ** 2 / VOLATILITY_HORIZON
+    deviation = F.sqrt(scatter / (VOLATILITY_HORIZON - 1))
+    return returns.withColumns(lags).select(*returns.columns, (annualized(deviation) * 100).alias("trailing_pct"))
+
+
 def _evaluate(held_out: DataFrame, errors: Mapping[str, Column], subject: str) -> Forecast:
     rows = materialize(held_out, f"{subject}-forecast")
     measured = rows.agg(*(error.alias(name) for name, error in errors.items())).first().asDict()

@@ -8,6 +8,7 @@ whole then shows how large each symptom ordinarily gets. A bar's score is its wo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.barrier import fields_once
 from closebell.functions.series import by_date, whole_series
 from closebell.operators.star import with_stock
 from closebell.operators.validation import validate
@@ -22,6 +23,7 @@ _SMALLEST_USUAL_MOVE = 0.001
 
 # Some symptoms are zero in nearly every bar. Their scale then has this width instead of none.
 _NARROWEST_SCALE = 0.05
+_BIN_WIDTH = 0.01
 
 
 def symptoms(bars: DataFrame) -> DataFrame:
@@ -32,7 +34,11 @@ def symptoms(bars: DataFrame) -> DataFrame:
         *(F.col(name).cast("double") for name in PRICE_COLUMNS),
         F.log1p(F.when(F.col("volume") < 0, 0).otherwise(F.col("volume"))).alias("log_volume"),
     )
-    neighbours = {"prev_close": F.lag("close").over(by_date()), "next_close": F.lead("close").over(by_date())}
+    neighbours = {
+        "prev_date": F.lag("trade_date").over(by_date()),
+        "prev_close": F.lag("close").over(by_date()),
+        "next_close": F.lead("close").over(by_date()),
+    }
     move_in, move_out = F.log(F.col("close") / F.col("prev_close")), F.log(F.col("next_close") / F.col("close"))
     capped_move = F.when(F.abs(move_in) > _LARGEST_USUAL_MOVE, _LARGEST_USUAL_MOVE).otherwise(F.abs(move_in))
     usual = {
@@ -47,13 +53,16 @@ def symptoms(bars: DataFrame) -> DataFrame:
     def outside_range(name: str) -> Column:
         return in_moves(F.greatest(F.col(name) - F.col("high"), F.col("low") - F.col(name), F.lit(0.0)))
 
+    # After a missing session a distant open is ordinary, and an open outside its own range is a symptom already.
+    overnight = F.datediff("trade_date", "prev_date") <= F.when(F.weekday("trade_date") == 0, 3).otherwise(1)
+    gap = in_moves(F.abs(F.col("open") - F.col("prev_close")))
     undone = F.when(move_in * move_out < 0, F.least(F.abs(move_in), F.abs(move_out))).otherwise(0.0)
     return passing.select(
         "stock_id",
         "trade_date",
         *(outside_range(name).alias(f"{name}_outside_range") for name in ("open", "close", "vwap")),
         in_moves(F.col("high") - F.col("low")).alias("wide_range"),
-        in_moves(F.abs(F.col("open") - F.col("prev_close"))).alias("opening_gap"),
+        F.when(overnight & (outside_range("open") == 0), gap).alias("opening_gap"),
         (undone / F.col("usual_move")).alias("jump_undone_next_day"),
         F.abs(F.col("log_volume") - F.col("usual_volume")).alias("unusual_volume"),
     )
@@ -63,10 +72,23 @@ def score_bars(bars: DataFrame, stocks: DataFrame, suspect_score: float = SUSPEC
     """Every passing bar's ``score``, the symptom that is its ``reason``, and whether it ``is_suspect``."""
     measured = materialize(with_stock(symptoms(bars), stocks, "ticker"), "symptoms")
     names = measured.drop("ticker", "trade_date").columns
+    scales = _market_scales(measured, names)
     scaled = []
-    for name, quantiles in zip(names, measured.approxQuantile(names, [0.5, 0.99], 0.001), strict=True):
-        median, high = quantiles or (0.0, 0.0)
+    for name in names:
+        median, high = scales.get(name, (0.0, 0.0))
         score = (F.col(name) - median) / max(high - median, _NARROWEST_SCALE)
         scaled.append(F.struct(score.alias("score"), F.lit(name).alias("reason")))
-    scored = measured.select("ticker", "trade_date", F.inline(F.array(F.greatest(*scaled))))
+    scored = measured.select("ticker", "trade_date", fields_once(F.greatest(*scaled)))
     return scored.withColumn("is_suspect", F.col("score") > suspect_score)
+
+
+def _market_scales(measured: DataFrame, names: list[str]) -> dict[str, list[float]]:
+    """The median and 99th percentile of each symptom.
+
+    They are read from a histogram with logarithmic bins. That has a few thousand rows per symptom at most and,
+    unlike a quantile sketch, gives the same answer however the bars are partitioned.
+    """
+    values = measured.unpivot([], names, "symptom", "value").where(F.col("value").isNotNull())
+    histogram = values.groupBy("symptom", F.floor(F.log1p("value") / _BIN_WIDTH).alias("bin")).count()
+    quantiles = F.percentile(F.expm1(F.col("bin") * _BIN_WIDTH), [0.5, 0.99], F.col("count"))
+    return dict(histogram.groupBy("symptom").agg(quantiles).collect())

@@ -80,17 +80,20 @@ def reconcile(raw: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFrame:
         *BAR_KEY, F.struct(*rounded, "volume").alias("feed"), largest.try_cast(PRICE).isNull().alias("overflows")
     )
     stored = with_stock(bars, stocks, "ticker").select(*BAR_KEY, F.struct(*BAR_VALUES).alias("stored"))
-    feed_date = F.when(F.col("feed").isNotNull(), F.col("trade_date"))
-    per_ticker = Window.partitionBy("ticker")
-    in_span = F.col("trade_date").between(F.min(feed_date).over(per_ticker), F.max(feed_date).over(per_ticker))
     outcome = (
         F.when(F.col("stored").isNull(), "feed_only")
-        .when(F.col("feed").isNull(), F.when(in_span, "stored_only"))
+        .when(F.col("feed").isNull(), "stored_only")
         .when(F.col("overflows") | ~F.col("feed").eqNullSafe(F.col("stored")), "differs")
     )
     sides = (F.col(side)[name].alias(f"{side}_{name}") for name in ("close", "volume") for side in ("feed", "stored"))
-    compared = delivered.join(stored, list(BAR_KEY), "full").select(*BAR_KEY, outcome.alias("outcome"), *sides)
-    return compared.where(F.col("outcome").isNotNull())
+    # Bars that agree only mark out the span, so they go into its window without their values.
+    finding = F.when(outcome.isNotNull(), F.struct(outcome.alias("outcome"), *sides)).alias("finding")
+    in_feed = F.col("feed").isNotNull().alias("in_feed")
+    compared = delivered.join(stored, list(BAR_KEY), "full").select(*BAR_KEY, in_feed, finding)
+    feed_date, per_ticker = F.when(F.col("in_feed"), F.col("trade_date")), Window.partitionBy("ticker")
+    in_span = F.col("trade_date").between(F.min(feed_date).over(per_ticker), F.max(feed_date).over(per_ticker))
+    spanned = compared.withColumn("in_span", in_span)
+    return spanned.where(F.col("in_span") & F.col("finding").isNotNull()).select(*BAR_KEY, "finding.*")
 
 
 def daily_quality(raw: DataFrame, stocks: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -43,7 +43,7 @@ def with_holidays(calendar: DataFrame, traded_days: DataFrame) -> DataFrame:
     """Flag the weekdays on which nothing traded, between the first and the last of ``traded_days``."""
     days = calendar.join(F.broadcast(traded_days.select("date_id", F.lit(True).alias("traded"))), "date_id", "left")
     traded = days.where("traded")
-    in_span = F.col("full_date").between(traded.agg(F.min("full_date")).scalar(), traded.agg(F.max("full_date")).scalar())
+    in_span = F.col("full_date").between(*(traded.agg(end("full_date")).scalar() for end in (F.min, F.max)))
     idle_weekday = F.col("traded").isNull() & (F.weekday("full_date") < _SATURDAY)
     return days.withColumn("is_holiday", F.when(in_span, idle_weekday).otherwise(F.col("is_holiday"))).drop("traded")
 

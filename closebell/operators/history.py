@@ -81,7 +81,7 @@ def range_breakouts(bars: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
 def period_bars(bars: DataFrame) -> DataFrame:
     """Daily bars rolled up to weeks (from Monday), months and quarters."""
     day = F.col("trade_date")
-    periods = (F.struct(F.lit(grain).alias("grain"), F.trunc(day, grain).alias("period_start")) for grain in PERIOD_GRAINS)
+    periods = (F.struct(F.lit(name).alias("grain"), F.trunc(day, name).alias("period_start")) for name in PERIOD_GRAINS)
     turnover = F.sum(F.col("vwap").cast("double") * F.col("volume"))
     priced_volume = F.sum(F.when(F.col("vwap").isNotNull(), F.col("volume")))
     return (

@@ -50,28 +50,30 @@ def histories(requests: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFr
     """
     last_day = F.unix_date(F.coalesce("to_date", "request_date"))
     first_day = F.coalesce(F.unix_date("from_date"), last_day - HISTORY_DAYS)
-    asked = _of_kind(requests, "history").select(
-        "request_id", "ticker", first_day.alias("first_day"), last_day.alias("last_day")
+    asked = _for_known_stocks(requests, "history", stocks).select(
+        "request_id", "ticker", "stock_id", first_day.alias("first_day"), last_day.alias("last_day")
     )
-    matched = _bars_in_ranges(asked, bars, stocks, BAR_VALUES, spread_by="request_id")
+    matched = _bars_in_ranges(asked, bars.select("stock_id", "trade_date", *BAR_VALUES), spread_by="request_id")
     return with_report_averages(matched.select("request_id", "ticker", "trade_date", *BAR_VALUES), key="request_id")
 
 
 def indicators(requests: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFrame:
     """The indicators for each technicals request over its own look-back. Equal questions are computed once."""
-    question = ["ticker", "first_day", "last_day"]
+    question = ["stock_id", "first_day", "last_day"]
     lookback, last_day = F.coalesce("lookback_days", F.lit(TECHNICALS_DAYS)), F.unix_date("request_date")
-    asked = _of_kind(requests, "technicals").select(
+    asked = _for_known_stocks(requests, "technicals", stocks).select(
         "request_id",
         "ticker",
         lookback.alias("lookback_days"),
+        "stock_id",
         (last_day.cast("long") - lookback).alias("first_day"),
         last_day.alias("last_day"),
     )
-    matched = _bars_in_ranges(asked.select(*question).distinct(), bars, stocks, ["close"], spread_by="first_day")
+    closes = bars.select("stock_id", "trade_date", "close")
+    matched = _bars_in_ranges(asked.select(*question).distinct(), closes, spread_by="first_day")
     answers = technicals(matched.select(F.struct(*question).alias("question"), "trade_date", "close"), key="question")
     answers = answers.select("question.*", *answers.columns[1:])
-    return join_skewed(asked, answers, question, spread_by="request_id").drop("first_day", "last_day")
+    return join_skewed(asked, answers, question, spread_by="request_id").drop(*question)
 
 
 def point_in_time_quotes(requests: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -82,13 +84,13 @@ def point_in_time_quotes(requests: DataFrame, bars: DataFrame, stocks: DataFrame
     """
     newer = Window.partitionBy("stock_id").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     shown_from, shown_until = F.col("created_at"), F.col("shown_until")
+    first_request = requests.agg(F.min("requested_at")).scalar()
     periods = (
         bars.where(shown_from.isNotNull())
         .select("stock_id", "trade_date", "close", shown_from, F.min(shown_from).over(newer).alias("shown_until"))
-        .where(shown_until.isNull() | (shown_from < shown_until))
+        .where(shown_until.isNull() | ((shown_from < shown_until) & (first_request < shown_until)))
     )
-    asked = _of_kind(requests, "quote").select("request_id", "ticker", "requested_at", "request_date")
-    known = join_skewed(asked, stocks.select("ticker", "stock_id"), ["ticker"], spread_by="request_id")
+    known = _for_known_stocks(requests, "quote", stocks).drop("kind", "from_date", "to_date", "lookback_days")
     moment = F.col("requested_at")
     shown = (shown_from <= moment) & (shown_until.isNull() | (moment < shown_until))
     answered = join_skewed(
@@ -108,13 +110,17 @@ def _of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where((F.col("kind") == kind) & F.col("ticker").isNotNull()).withColumns(normalised)
 
 
-def _bars_in_ranges(ranges: DataFrame, bars: DataFrame, stocks: DataFrame, values, spread_by: str) -> DataFrame:
-    """Join each range to its ticker's bars from ``first_day`` to ``last_day``.
+def _for_known_stocks(requests: DataFrame, kind: str, stocks: DataFrame) -> DataFrame:
+    ids = stocks.select("ticker", "stock_id")
+    return join_skewed(_of_kind(requests, kind), ids, ["ticker"], spread_by="request_id")
+
+
+def _bars_in_ranges(ranges: DataFrame, bars: DataFrame, spread_by: str) -> DataFrame:
+    """Join each range to its stock's bars from ``first_day`` to ``last_day``.
 
     The ends are day numbers, which no look-back can overflow.
     """
-    priced = bars.join(stocks.select("stock_id", "ticker"), "stock_id").select("ticker", "trade_date", *values)
     in_range = F.unix_date("trade_date").between(F.col("first_day"), F.col("last_day"))
     return join_skewed(
-        ranges, priced, ["ticker"], spread_by=spread_by, condition=in_range, rows_per_lane=_REQUESTS_PER_LANE
+        ranges, bars, ["stock_id"], spread_by=spread_by, condition=in_range, rows_per_lane=_REQUESTS_PER_LANE
     )

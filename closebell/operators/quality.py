@@ -203,8 +203,9 @@ def _with_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 def _freshness(today: date, limits: Thresholds) -> Column:
     latest = F.max("full_date")
     age = F.datediff(F.lit(today), latest)
-    described = f"The newest bar, of %s, is %d days old; the limit is {limits.max_staleness_days}"
-    detail = F.when(latest.isNull(), "No bars are stored").otherwise(F.format_string(described, latest.cast("string"), age))
+    limit = F.lit(limits.max_staleness_days)
+    described = F.format_string("The last bar (%s) is %d days old; the limit is %d", latest.cast("string"), age, limit)
+    detail = F.when(latest.isNull(), "No bars are stored").otherwise(described)
     return _check("freshness", age, F.when(is_stale(age, limits), FAIL), detail, latest=latest, staleness_days=age)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from closebell.functions.barrier import fields_once
 from closebell.functions.dates import wall_clock
 from closebell.functions.text import plain_decimal
-from closebell.operators.validation import INVALID_PRICE, NULL_CLOSE, OHLC_INVALID, daily_move
+from closebell.operators.validation import INVALID_PRICE, NULL_CLOSE, OHLC_INVALID, daily_move, nan_to_null
 from closebell.schemas import BAR_KEY, DOUBLE, RAW_BAR_COLUMNS, STRING, declare
-from closebell.sources.feed import nan_to_null
 
 # The JSON payload of a rejected row, with one key for each raw bar column. Some writers give a volume as 100.0.
 PAYLOAD = declare(
@@ -46,6 +46,8 @@ def error_detail() -> Column:
 
 def error_records(rejects: DataFrame, run_id: int) -> DataFrame:
     """Rejects as rows for the error log, still without id and log time."""
+    if "prev_close" not in rejects.columns:
+        rejects = rejects.withColumn("prev_close", F.lit(None).cast(DOUBLE))
     return rejects.select(
         F.lit(run_id).cast("long").alias("run_id"),
         *BAR_KEY,
@@ -59,8 +61,7 @@ def quarantined_bars(errors: DataFrame) -> DataFrame:
     """The raw bars held in readable payloads. The ``error_id`` takes the place of ``feed_id`` as their order."""
     schema = declare(**{field.name: field.dataType for field in PAYLOAD}, _unreadable=STRING)
     options = {"columnNameOfCorruptRecord": "_unreadable", "allowSingleQuotes": "false"}
-    # A generator parses each payload once; filters on a projection would each parse it again.
-    parsed = errors.select("error_id", F.inline(F.array(F.from_json("raw_data", schema, options))))
+    parsed = errors.select("error_id", fields_once(F.from_json("raw_data", schema, options)))
     readable = parsed.where(F.col("_unreadable").isNull()).drop("_unreadable").dropna("all", subset=PAYLOAD.names)
     typed = {"trade_date": F.col("trade_date").try_cast("date"), "volume": F.col("volume").try_cast("long")}
     return nan_to_null(readable.toDF("feed_id", *RAW_BAR_COLUMNS).withColumns(typed))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.operators.skew import join_skewed
 from closebell.sources.scratch import materialize
 
 
@@ -38,5 +39,6 @@ def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
     placed = with_weight_before(counts, [F.col(group), F.col(value)], F.col("count"))
     first, last = F.col("weight_before"), F.col("weight_before") + F.col("count") - 1
     middles = placed.groupBy(group).agg(((F.min(first) + F.max(last)) / 2).alias("middle"))
-    central = placed.join(middles, group).where((first <= F.ceil("middle")) & (last >= F.floor("middle")))
+    is_central = (first <= F.ceil("middle")) & (last >= F.floor("middle"))
+    central = join_skewed(placed, middles, [group], spread_by=value, condition=is_central)
     return central.groupBy(group).agg(F.avg(value).alias("median"))

@@ -26,8 +26,9 @@ def screen(bars: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
     """
     signals = materialize(with_stock(_signals(bars, as_of), stocks.where("is_active"), "ticker"), "signals")
     change = F.col("return_30d_pct")
-    levels = with_weight_before(signals.where(change.isNotNull()).groupBy(change).count(), [change.desc()], F.col("count"))
-    ranks = levels.select(change, (F.col("weight_before") + 1).alias("return_rank"))
+    levels = signals.where(change.isNotNull()).groupBy(change).count()
+    placed = with_weight_before(levels, [change.desc()], F.col("count"))
+    ranks = placed.select(change, (F.col("weight_before") + 1).alias("return_rank"))
     selected = (change > 0) & (F.col("trend_vs_sma_50") == "above") & (F.col("anomaly_days") > 0)
     return join_skewed(signals, ranks, ["return_30d_pct"], "left", spread_by="ticker").select(
         "ticker",

@@ -1,43 +1,43 @@
 """Exponential moving averages.
 
-Each value depends on the one before it, which no window aggregate expresses. Spark gathers every stock's
-closes, and NumPy then advances a whole Arrow batch of stocks together, one bar at a time.
+Each value depends on the one before it, which no window aggregate expresses. Spark partitions and sorts the
+bars by stock, and NumPy then advances all series of an Arrow batch together, one bar at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.exact import TICKS_PER_UNIT, from_ticks
+from closebell.operators.indicators import closes
+from closebell.schemas import DATE, DOUBLE, LONG, declare
 from closebell.settings import SMA_LENGTHS
 
 
 def exponential_averages(bars: DataFrame, lengths: Sequence[int] = SMA_LENGTHS) -> DataFrame:
     """Every bar's ``ema_<n>``, which starts at the stock's first close and gives each new one weight 2/(n+1)."""
-    series = (
-        bars.where(F.col("close").isNotNull())
-        .repartition("stock_id")
-        .groupBy("stock_id")
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", "close"))).alias("bars"))
-    )
-    values = F.col("bars.close").cast("array<double>")
-    smoothed = series.select(
-        "stock_id", "bars.trade_date", "bars.close", *(_smooth(values, 2 / (n + 1)).alias(f"ema_{n}") for n in lengths)
-    )
-    return smoothed.select("stock_id", F.inline(F.arrays_zip(*smoothed.columns[1:])))
-
-
-def _smooth(values: Column, weight: float) -> Column:
-    @F.arrow_udf("array<double>")
-    def smooth(series: pa.Array) -> pa.Array:
-        lengths = series.value_lengths().to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(lengths)])
-        levels = series.flatten().to_numpy().copy()
-        for step in range(1, lengths.max(initial=0)):
-            at = offsets[:-1][lengths > step] + step
-            levels[at] = weight * levels[at] + (1 - weight) * levels[at - 1]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), levels)
-
-    return smooth(values)
+    names = [f"ema_{n}" for n in lengths]
+    weights = 2 / (np.array(lengths) + 1)
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_stock = open_levels = None
+        for batch in batches:
+            stock_ids = batch["stock_id"].to_numpy()
+            levels = np.outer(batch["ticks"].to_numpy() / TICKS_PER_UNIT, np.ones_like(weights))
+            if stock_ids[0] == open_stock:
+                levels[0] = weights * levels[0] + (1 - weights) * open_levels
+            has_next = np.append(stock_ids[:-1] == stock_ids[1:], False)
+            rows = np.flatnonzero(~np.roll(has_next, 1))
+            while len(rows := rows[has_next[rows]] + 1):
+                levels[rows] = weights * levels[rows] + (1 - weights) * levels[rows - 1]
+            open_stock, open_levels = stock_ids[-1], levels[-1]
+            yield pa.record_batch([*batch.columns, *levels.T], names=[*batch.schema.names, *names])
+
+    series = closes(bars).select("stock_id", "trade_date", "ticks")
+    ordered = series.repartition("stock_id").sortWithinPartitions("stock_id", "trade_date")
+    schema = declare(stock_id=LONG, trade_date=DATE, ticks=LONG, **dict.fromkeys(names, DOUBLE))
+    close = from_ticks(F.col("ticks")).alias("close")
+    return ordered.mapInArrow(smooth, schema).select("stock_id", "trade_date", close, *names)

@@ -12,7 +12,8 @@ def dated_bars(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     The calendar has one row per day however large the market is, so it is always broadcast.
     """
     days = calendar.select("date_id", F.col("full_date").alias("trade_date"), "year", "quarter", "month", "week_number")
-    return facts.join(F.broadcast(days), "date_id")
+    # Joins on the id imply this filter. With it on every branch of a plan, the branches can share one shuffle.
+    return facts.where(F.col("stock_id").isNotNull()).join(F.broadcast(days), "date_id")
 
 
 def with_stock(rows: DataFrame, stocks: DataFrame, *attributes: str) -> DataFrame:

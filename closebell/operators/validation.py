@@ -22,6 +22,12 @@ class Split(NamedTuple):
     rejects: DataFrame
 
 
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Turn NaN into null in every floating column. Spark would otherwise rank it above every price."""
+    floating = [(name, kind) for name, kind in rows.dtypes if kind in ("double", "float")]
+    return rows.withColumns({name: F.nanvl(rows[name], F.lit(None).cast(kind)) for name, kind in floating})
+
+
 def daily_move() -> Column:
     """The distance of the close from the row's own previous close, as a fraction; null if that is zero."""
     return F.abs(F.try_divide("close", "prev_close") - 1)
@@ -36,6 +42,7 @@ def with_error_type(raw: DataFrame, max_move: float = MAX_DAILY_MOVE) -> DataFra
     """Add ``error_type`` to raw bars: the first rule that a row breaks, or null.
 
     Apart from the close, a missing value breaks no rule. Without a ``prev_close`` column the move is not checked.
+    Bars from a source of your own must pass through :func:`nan_to_null` first, as the feed's do.
     """
     verdict = (
         F.when(F.col("close").isNull(), NULL_CLOSE)

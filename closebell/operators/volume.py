@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.barrier import fields_once
 from closebell.functions.exact import ticks
 from closebell.functions.moments import Moments, is_spike, square, whole_mean, z_score
 from closebell.functions.series import by_date, trailing_sum
@@ -37,7 +38,8 @@ def with_rolling_baseline(bars: DataFrame, days: int = MONTH_DAYS) -> DataFrame:
     terms = bars.withColumns({"counted": volume.isNotNull().cast("long"), "squared": square(volume)})
     sums = Moments(*(trailing_sum(term, days) for term in ("counted", "volume", "squared")))
     summed = terms.select(*bars.columns, sums.pack().alias("moments"))
-    return summed.select(*bars.columns, Moments.unpack(F.col("moments")).baseline().alias("baseline"))
+    baseline = Moments.unpack(F.col("moments")).baseline()
+    return summed.select(*bars.columns, fields_once(F.struct(baseline.alias("baseline"))))
 
 
 def rolling_anomalies(bars: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -47,17 +49,14 @@ def rolling_anomalies(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def returns_after_spikes(bars: DataFrame, stocks: DataFrame, horizon: int = RETURN_LAGS["return_1m_pct"]) -> DataFrame:
     """Per sector, the return over the next ``horizon`` bars after spike days and after ordinary days."""
-    traded = bars.where(F.col("close") > 0).select("stock_id", "trade_date", "volume", ticks("close").alias("ticks"))
-    outcomes = with_rolling_baseline(traded).select(
-        "stock_id",
-        F.coalesce(is_spike(F.col("volume"), F.col("baseline")), F.lit(False)).alias("is_anomaly"),
-        ((F.lead("ticks", horizon).over(by_date()) - F.col("ticks")) * 100 / F.col("ticks")).alias("forward_pct"),
-    )
-    forward = F.col("forward_pct")
-    return (
-        with_stock(outcomes.where(forward.isNotNull()), stocks, "sector")
-        .groupBy("sector", "is_anomaly")
-        .agg(F.count("*").alias("bars"), F.count_if(forward > 0).alias("gains"), F.avg(forward).alias("mean_forward_pct"))
+    close, forward = ticks("close"), F.col("forward_pct")
+    change = (F.lead(close, horizon).over(by_date()) - close) * 100 / close
+    traded = bars.where(F.col("close") > 0).select("stock_id", "trade_date", "volume", change.alias("forward_pct"))
+    is_anomaly = F.coalesce(is_spike(F.col("volume"), F.col("baseline")), F.lit(False)).alias("is_anomaly")
+    outcomes = with_rolling_baseline(traded).where(forward.isNotNull()).select("stock_id", is_anomaly, forward)
+    groups = with_stock(outcomes, stocks, "sector").groupBy("sector", "is_anomaly")
+    return groups.agg(
+        F.count("*").alias("bars"), F.count_if(forward > 0).alias("gains"), F.avg(forward).alias("mean_forward_pct")
     )
 
 
@@ -73,7 +72,7 @@ def clipped_baselines(recent_bars: DataFrame, stocks: DataFrame) -> DataFrame:
         .where(F.size("volumes") >= 2)
     )
     start = _clipping(F.lit(0), F.col("all"), F.col("all"))
-    clipped = per_stock.select("stock_id", "all", F.inline(F.array(F.aggregate("volumes", start, _clip))))
+    clipped = per_stock.select("stock_id", "all", fields_once(F.aggregate("volumes", start, _clip)))
     kept = Moments.unpack(F.col("kept"))
     described = clipped.select(
         "stock_id",
@@ -86,17 +85,18 @@ def clipped_baselines(recent_bars: DataFrame, stocks: DataFrame) -> DataFrame:
     return with_stock(described, stocks, "ticker")
 
 
-def _clipping(passes: Column, judge: Column, kept: Column) -> Column:
+def _clipping(passes: Column, basis: Column, kept: Column, done: bool = False) -> Column:
     """The state of the walk: passes that removed something, the moments this pass judges by, and those left."""
-    return F.struct(passes.alias("passes"), judge.alias("judge"), kept.alias("kept"))
+    return F.struct(passes.alias("passes"), basis.alias("basis"), kept.alias("kept"), F.lit(done).alias("done"))
 
 
 def _clip(state: Column, volume: Column) -> Column:
-    """Remove the next largest volume in the current pass, or else in a new one, or else keep it."""
-    passes, judge, kept = state["passes"], state["judge"], state["kept"]
+    """Remove the next largest volume in the current pass, or else in a new one, or else end the walk."""
+    passes, basis, kept = state["passes"], state["basis"], state["kept"]
     rest = Moments.unpack(kept).without(volume).pack()
     return (
-        F.when(is_spike(volume, Moments.unpack(judge).baseline()), _clipping(F.greatest(passes, F.lit(1)), judge, rest))
+        F.when(state["done"], state)
+        .when(is_spike(volume, Moments.unpack(basis).baseline()), _clipping(F.greatest(passes, F.lit(1)), basis, rest))
         .when(is_spike(volume, Moments.unpack(kept).baseline()), _clipping(passes + 1, kept, rest))
-        .otherwise(state)
+        .otherwise(_clipping(passes, basis, kept, done=True))
     )

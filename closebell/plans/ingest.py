@@ -7,7 +7,7 @@ readable tables and inserts exactly the bars that are still missing.
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from datetime import date, datetime
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,10 +24,14 @@ from closebell.plans.runs import Run, close_run, open_run
 from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, require_job_days
 from closebell.sources import feed_files
 from closebell.sources.feed import fetch, listed_tickers, raw_bars, watched_tickers
+from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Loads are given a way to read the feed and not a frame, so that each lists its files anew, within its audit.
+FeedReader = Callable[[], DataFrame]
+
 
 class Batch(NamedTuple):
     """Raw bars to load, and the tickers that were asked for. Without those, the batch's own tickers are counted."""
@@ -68,7 +72,7 @@ def run_ingest(
 
 def ingest_feed(
     warehouse: Warehouse,
-    read_feed: Callable[[], DataFrame],
+    read_feed: FeedReader,
     watchlist: DataFrame,
     today: date,
     lookback_days: int = LOOKBACK_DAYS,
@@ -89,7 +93,7 @@ def ingest_feed(
 
 
 def backfill(
-    warehouse: Warehouse, read_feed: Callable[[], DataFrame], watchlist: DataFrame, today: date, days: int = BACKFILL_DAYS
+    warehouse: Warehouse, read_feed: FeedReader, watchlist: DataFrame, today: date, days: int = BACKFILL_DAYS
 ) -> Run:
     """Fill the gaps of the last ``days`` for the whole watchlist, and raise if the run fails."""
     require_job_days(days, "a backfill")
@@ -103,7 +107,7 @@ def ingest_files(warehouse: Warehouse, files: DataFrame | str, today: date) -> R
 
     def read_batch() -> Batch:
         table = files if isinstance(files, DataFrame) else feed_files.read_folder(warehouse.spark, files)
-        lines = feed_files.parse_lines(table)
+        lines = materialize(feed_files.parse_lines(table), "parsed-lines")
         skipped = lines.agg(F.count_if(~F.col("readable")), F.count_if(~F.col("is_good"))).first()
         log.log(logging.WARNING if any(skipped) else logging.INFO, "skipped %d files and %d lines", *skipped)
         return Batch(raw_bars(feed_files.good_records(lines)))
@@ -124,12 +128,12 @@ def keyed_bars(tables: Tables, clean: DataFrame) -> DataFrame:
     return resolve_keys(first_deliveries(clean), tables.stocks(), tables.calendar(), repeats=False)
 
 
-def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: str, now: datetime | None = None) -> int:
+def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: str) -> int:
     """Append every reject to the error log, repeats included, and return how many."""
     errors = warehouse.table("error_log")
-    stamps = {"error_id": errors.unused_ids("error_id"), "logged_at": wall_clock(now or exchange_now())}
+    stamps = {"error_id": errors.unused_ids("error_id"), "logged_at": wall_clock(exchange_now())}
     # Rejects are a sliver of every scan task's rows, and would otherwise be written as that many tiny files.
-    appended = errors.append(error_records(rejects.hint("rebalance"), run_id).withColumns(stamps), label)
+    appended = errors.append(error_records(rejects.hint("rebalance"), run_id).withColumns(stamps), label).count()
     log.info("%d rejects logged for run %d", appended, run_id)
     return appended
 
@@ -144,7 +148,7 @@ def insert_bars(warehouse: Warehouse, keyed: DataFrame, label: str, date_ids: It
     new = fact_values(not_yet_stored(resolved(keyed), warehouse.facts(date_ids)))
     laid_out = new.hint("rebalance", "date_id").sortWithinPartitions("date_id", "stock_id")
     stamps = {"price_id": facts.unused_ids("price_id"), "created_at": wall_clock(exchange_now())}
-    return facts.append(laid_out.withColumns(stamps), label)
+    return facts.append(laid_out.withColumns(stamps), label).count()
 
 
 def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[[Run], None] | None) -> None:

@@ -15,11 +15,16 @@ from closebell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MAX_PARTS = 100
 
-def refresh_snapshot(warehouse: Warehouse, today: date) -> int:
-    """Recompute the per-stock snapshot, store it in place of the old one and return its size."""
+# The tables that every load appends to, and the order in which their readers can skip the most.
+_LAYOUTS = {"fact_prices": ("date_id", "stock_id"), "error_log": ("logged_at", "error_id"), "ingest_runs": ("run_id",)}
+
+
+def refresh_snapshot(warehouse: Warehouse, today: date) -> None:
+    """Recompute the per-stock snapshot and store it in place of the old one."""
     snapshot = stock_snapshot(warehouse.bars(), warehouse.stocks(), today)
-    return warehouse.table(SNAPSHOT_TABLE).replace(snapshot, today.isoformat())
+    warehouse.table(SNAPSHOT_TABLE).replace(snapshot, today.isoformat())
 
 
 def purge_errors(warehouse: Warehouse, now: datetime, retention_days: int = ERROR_RETENTION_DAYS) -> int:
@@ -41,6 +46,11 @@ def run_maintenance(warehouse: Warehouse, now: datetime, retention_days: int = E
     return purge_errors(warehouse, now, retention_days)
 
 
+def compact(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
+    """Rewrite the tables that many loads have left in more than ``max_parts`` parts, and return their names."""
+    return [name for name, order in _LAYOUTS.items() if warehouse.table(name).compact(*order, max_parts=max_parts)]
+
+
 def mark_holidays(warehouse: Warehouse) -> DataFrame:
     """Store as holidays the weekdays on which nothing traded. Returns the bars per day that this was judged by."""
     traded_days = materialize(bars_per_day(warehouse.facts()), "traded-days")

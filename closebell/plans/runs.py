@@ -53,8 +53,8 @@ class Run:
 def open_run(warehouse: Warehouse, label: str | None = None) -> Run:
     """Store a RUNNING row with the next run id. A ``label`` that was used before gives that run back instead."""
     trail = warehouse.table("ingest_runs")
-    if label and trail.has_written(label):
-        stored = trail.read_labelled(label).first().asDict()
+    if label and (opened := trail.read_labelled(label)) is not None:
+        stored = trail.read().where(F.col("run_id") == opened.first().run_id).first().asDict()
         return Run(label, **{name: value for name, value in stored.items() if value is not None})
     run_id = trail.highest("run_id") + 1
     run = Run(label or f"run-{run_id}", run_id, exchange_now())
@@ -68,10 +68,10 @@ def close_run(warehouse: Warehouse, run: Run) -> None:
     warehouse.table("ingest_runs").amend(_audit_row(warehouse, run, vars(run)), ["run_id"], run.label)
 
 
-def apply_reports(warehouse: Warehouse, reports: DataFrame) -> int:
-    """Merge closing reports into the stored audit trail and return how many runs it then holds."""
+def apply_reports(warehouse: Warehouse, reports: DataFrame) -> None:
+    """Merge closing reports into the stored audit trail."""
     trail = warehouse.table("ingest_runs")
-    return trail.replace(merge_reports(trail.read(), reports, trail.highest("run_id") + 1), "reports")
+    trail.replace(merge_reports(trail.read(), reports, trail.highest("run_id") + 1), "reports")
 
 
 def _audit_row(warehouse: Warehouse, run: Run, closing: dict) -> DataFrame:

@@ -40,11 +40,12 @@ def set_up(warehouse: Warehouse, watchlist: DataFrame, today: date) -> MergeCoun
     return counts
 
 
-def extend_calendar(warehouse: Warehouse, start: date = CALENDAR_START, end: date = CALENDAR_END) -> int:
-    """Append the days from ``start`` to ``end`` that the calendar lacks, and return how many."""
+def extend_calendar(warehouse: Warehouse, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
+    """Append the days from ``start`` to ``end`` that the calendar lacks, and return them as stored."""
     calendar = warehouse.table("dim_date")
     first_id = calendar.highest("date_id") + 1
-    return calendar.append(missing_days(calendar.read(), start, end, first_id), f"{start}-to-{end}-ids-{first_id}")
+    days = missing_days(calendar.read(), start, end, first_id)
+    return calendar.append(days, f"{start}-to-{end}-from-id-{first_id}")
 
 
 def merge_watchlist(warehouse: Warehouse, watchlist: DataFrame) -> MergeCounts:
@@ -52,7 +53,8 @@ def merge_watchlist(warehouse: Warehouse, watchlist: DataFrame) -> MergeCounts:
     stocks = warehouse.table("dim_stock")
     stocks.replace(merge_stocks(stocks.read(), watchlist, stocks.unused_ids("stock_id"), exchange_now()), "watchlist")
     complete = is_complete_entry()
-    counts = MergeCounts(*watchlist.agg(F.count_distinct(F.when(complete, F.col("symbol"))), F.count_if(~complete)).first())
+    accepted_symbol = F.when(complete, F.col("symbol"))
+    counts = MergeCounts(*watchlist.agg(F.count_distinct(accepted_symbol), F.count_if(~complete)).first())
     log.log(logging.WARNING if counts.refused else logging.INFO, "%d symbols merged, %d entries refused", *counts)
     return counts
 

@@ -17,7 +17,7 @@ _AVERAGES = ", ".join(
     for n in REPORT_AVERAGES
 )
 
-# The second branch has a row only for an unknown ticker, and evaluating that row raises the error.
+# The second branch never yields a row. It is there to raise an error for an unknown ticker.
 _TICKER_REPORT_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION fn_ticker_report(symbol STRING, from_date DATE, to_date DATE)
 RETURNS TABLE
@@ -26,9 +26,9 @@ RETURN
     FROM vw_bars
     WHERE ticker = symbol AND trade_date BETWEEN from_date AND to_date
     UNION ALL
-    SELECT raise_error(concat('unknown ticker: ', symbol)){", NULL" * (len(BAR_VALUES) + len(REPORT_AVERAGES))}
+    SELECT NULL{", NULL" * (len(BAR_VALUES) + len(REPORT_AVERAGES))}
     FROM (SELECT count(*) AS matches FROM vw_stocks WHERE ticker = symbol)
-    WHERE matches = 0
+    WHERE if(matches > 0, false, raise_error(concat('unknown ticker: ', symbol)))
     ORDER BY trade_date
 """
 

@@ -1,6 +1,6 @@
 """Whole working days: the sequences of jobs that a timer or an orchestrator starts."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import wall_clock
 from closebell.operators.snapshot import leaders
-from closebell.plans.ingest import backfill, ingest_feed
+from closebell.plans.ingest import FeedReader, backfill, ingest_feed
 from closebell.plans.monitoring import Alert, HealthReport, monitor_after_load, pass_gate
 from closebell.plans.runs import Run
 from closebell.plans.setup import set_up
@@ -17,8 +17,6 @@ from closebell.schemas import SNAPSHOT_TABLE
 from closebell.settings import MAX_JOB_DAYS
 from closebell.sources.warehouse import Warehouse
 
-FeedReader = Callable[[], DataFrame]
-
 
 def build_warehouse(warehouse: Warehouse, read_feed: FeedReader, watchlist: DataFrame, today: date) -> Run:
     """Set a warehouse up and load the longest history that a backfill allows."""

@@ -29,7 +29,7 @@ from closebell.sources.warehouse import Tables, Warehouse
 _COUNTERS = ("rows_fetched", "rows_inserted", "rows_rejected")
 
 
-def feed_and_watchlist(spark: SparkSession, data_dir: str) -> tuple[workflows.FeedReader, DataFrame]:
+def feed_and_watchlist(spark: SparkSession, data_dir: str) -> tuple[ingest.FeedReader, DataFrame]:
     """The two inputs of a load from the feed."""
     tables = Tables(spark, data_dir)
     return partial(tables.read, "price_feed"), tables.read("watchlist")

@@ -63,7 +63,7 @@ TRADE_DATE_CORRECTION_SQL = "SELECT feed_id, bar_ts, (bar_ts + INTERVAL 330 MINU
 
 def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as delivered, except that a NaN price is null."""
-    return feed.nan_to_null(Tables(spark, data_dir).read("price_feed"))
+    return validation.nan_to_null(Tables(spark, data_dir).read("price_feed"))
 
 
 NAN_TO_NULL_SQL = """

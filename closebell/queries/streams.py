@@ -5,10 +5,8 @@ The table lands as files in several deliveries. The job stops after each one and
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from closebell.functions.dates import event_time
 from closebell.operators.star import with_stock
 from closebell.operators.volume import baselines
 from closebell.queries.common import TODAY, inserted_bars, new_table, working_copy
@@ -34,7 +32,7 @@ from closebell.streaming.replay import Replay, run_replayed
 def stream_ingest(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Load the feed batch by batch, checking quality after each, and return the bars that were new."""
     warehouse = working_copy(spark, data_dir)
-    deliveries = _replay(spark, data_dir, "price_feed", F.col("feed_id"))
+    deliveries = _replay(spark, data_dir, "price_feed", "feed_id")
     run_replayed(feed.ingest(deliveries.stream, warehouse, lambda: today), deliveries)
     return inserted_bars(warehouse)
 
@@ -45,7 +43,7 @@ STREAM_INGEST_SQL = f"WITH {FEED} SELECT * EXCLUDE (stock_id, date_id) FROM {ins
 def stream_late_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each bar once if it lands within seven days. Repeats are ignored, and older bars need a backfill."""
     accepted = new_table(spark, feed.TIMELY_BARS)
-    deliveries = _replay(spark, data_dir, "price_feed", event_time(F.col("landed_at")))
+    deliveries = _replay(spark, data_dir, "price_feed", "landed_at")
     run_replayed(feed.timely_bars(deliveries.stream, accepted), deliveries)
     return accepted.read()
 
@@ -61,7 +59,7 @@ QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY landed_at, f
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of feed rows and of rejects by rule, over sliding seven-day windows of arrival time."""
     counts = new_table(spark, feed.REJECT_COUNTS)
-    deliveries = _replay(spark, data_dir, "price_feed", event_time(F.col("landed_at")))
+    deliveries = _replay(spark, data_dir, "price_feed", "landed_at")
     run_replayed(feed.reject_counts(deliveries.stream, counts), deliveries)
     return counts.read()
 
@@ -81,7 +79,7 @@ def stream_volume_alerts(spark: SparkSession, data_dir: str, today: date = TODAY
     """One alert for each delivered bar whose volume exceeds the warehouse's 30-day baseline by two deviations."""
     tables, alerts = Tables(spark, data_dir), new_table(spark, feed.VOLUME_ALERTS)
     usual = with_stock(baselines(tables.recent_bars(today, MONTH_DAYS)), tables.stocks(), "ticker")
-    deliveries = _replay(spark, data_dir, "price_feed", F.col("feed_id"))
+    deliveries = _replay(spark, data_dir, "price_feed", "feed_id")
     run_replayed(feed.volume_alerts(deliveries.stream, materialize(usual, "baselines"), alerts, today), deliveries)
     return alerts.read()
 
@@ -97,7 +95,7 @@ QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY feed_id) = 1
 def stream_snapshot(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The per-stock snapshot, kept current as bars arrive instead of being rebuilt after each load."""
     snapshot = new_table(spark, STOCK_SNAPSHOT)
-    facts = _replay(spark, data_dir, "fact_prices", F.col("price_id"))
+    facts = _replay(spark, data_dir, "fact_prices", "price_id")
     run_replayed(analytics.snapshot(facts.stream, Tables(spark, data_dir), snapshot, today), facts)
     return snapshot.read()
 
@@ -108,7 +106,7 @@ STREAM_SNAPSHOT_SQL = f"WITH {BARS}, {SNAPSHOT} SELECT * FROM snapshot WHERE lat
 def stream_sector_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sector performance, kept current as bars arrive, late ones included."""
     weeks = new_table(spark, analytics.SECTOR_WEEKS)
-    facts = _replay(spark, data_dir, "fact_prices", F.col("price_id"))
+    facts = _replay(spark, data_dir, "fact_prices", "price_id")
     run_replayed(analytics.sector_weeks(facts.stream, Tables(spark, data_dir), weeks), facts)
     return weeks.read()
 
@@ -116,7 +114,7 @@ def stream_sector_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_technicals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's indicators, kept current as bars arrive and corrected when an older bar comes late."""
     closes, latest = new_table(spark, analytics.CLOSES), new_table(spark, analytics.INDICATORS)
-    facts = _replay(spark, data_dir, "fact_prices", F.col("price_id"))
+    facts = _replay(spark, data_dir, "fact_prices", "price_id")
     run_replayed(analytics.indicators(facts.stream, Tables(spark, data_dir), closes, latest), facts)
     return latest.read()
 
@@ -130,8 +128,8 @@ SELECT ticker, trade_date AS as_of, data_points, {INDICATOR_COLUMNS} FROM {indic
 def stream_run_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open runs matched with their closing reports as both arrive; those not closed within an hour are overdue."""
     watched = new_table(spark, runs.WATCHED_RUNS)
-    opened = _replay(spark, data_dir, "ingest_runs", event_time(F.col("run_timestamp")))
-    reports = _replay(spark, data_dir, "run_reports", event_time(F.col("reported_at")))
+    opened = _replay(spark, data_dir, "ingest_runs", "run_timestamp")
+    reports = _replay(spark, data_dir, "run_reports", "reported_at")
     run_replayed(runs.watch(opened.stream, reports.stream, watched), opened, reports)
     return watched.read()
 
@@ -144,5 +142,5 @@ WHERE r.status = 'RUNNING' QUALIFY row_number() OVER (PARTITION BY r.run_id ORDE
 """
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, order: Column) -> Replay:
+def _replay(spark: SparkSession, data_dir: str, table: str, order: str) -> Replay:
     return Replay(Tables(spark, data_dir).read(table), order)

@@ -68,9 +68,7 @@ FROM dim_stock d FULL JOIN entries e USING (ticker)
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the stored calendar to the years 2020 to 2026, and return the days that were added."""
-    warehouse = working_copy(spark, data_dir)
-    setup.extend_calendar(warehouse)
-    added = warehouse.table("dim_date").read_added()
+    added = setup.extend_calendar(working_copy(spark, data_dir))
     return added.select("full_date", *added.drop("full_date").columns)
 
 

@@ -4,10 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles about as many classes as the default cache holds, and a stream repeats it every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(local_cores: int | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on ``local_cores`` threads if given, otherwise wherever spark-submit points."""
-    options = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    options = dict(_DEFAULTS)
     if local_cores:
         options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("closebell").config(map=options | dict(config or {})).getOrCreate()

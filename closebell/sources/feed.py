@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import trade_date, utc_start_of
 from closebell.operators.skew import join_skewed
+from closebell.operators.validation import nan_to_null
 from closebell.schemas import PRICE_FEED, RAW_BAR_COLUMNS
 from closebell.settings import EQUITY_SERIES
 
@@ -34,12 +35,6 @@ def read_feed(
     return spark.read.load(paths if isinstance(paths, str) else list(paths), file_format, PRICE_FEED, **options)
 
 
-def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every floating column. Spark would otherwise rank it above every price."""
-    floating = [(name, kind) for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: F.nanvl(rows[name], F.lit(None).cast(kind)) for name, kind in floating})
-
-
 def raw_bars(feed: DataFrame) -> DataFrame:
     """The feed's rows for ordinary shares as raw bars, repeats included."""
     named = feed.where(F.col("series") == EQUITY_SERIES).withColumns(

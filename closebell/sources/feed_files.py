@@ -6,10 +6,10 @@ resolved to field positions once, and its lines are then split and typed with bu
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
+from closebell.functions.barrier import fields_once
 from closebell.functions.dates import trade_date
-from closebell.schemas import DOUBLE, LONG, PRICE_FEED, STRING, TIMESTAMP
+from closebell.schemas import DOUBLE, LONG, PRICE_FEED, TIMESTAMP
 from closebell.settings import EQUITY_SERIES
 
 # The heading of each feed column in a delivered file.
@@ -29,10 +29,12 @@ OPTIONAL_COLUMNS = ("prev_close",)
 
 # How a value of each type must be written. Spark's casts alone would also accept "1d" or a bare year.
 _SPELLINGS = {
-    TIMESTAMP: r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z",
-    DOUBLE: r"\A([+-]?(\d+(\.\d*)?|\.\d+)|NaN)\z",
-    LONG: r"\A[+-]?\d+\z",
+    TIMESTAMP: r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z",
+    DOUBLE: r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)|NaN",
+    LONG: r"[+-]?\d+",
 }
+_TYPES = {name: PRICE_FEED[name].dataType for name in HEADINGS if PRICE_FEED[name].dataType in _SPELLINGS}
+_TYPED_FIELDS = r"\A" + ",".join(f"(?:{_SPELLINGS[data_type]})?" for data_type in _TYPES.values()) + r"\z"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,20 +54,17 @@ def parse_lines(files: DataFrame) -> DataFrame:
     ``readable`` tells whether the file has every required column. ``is_good`` tells whether the line is a
     well-formed record, and is null where there is no record: on a blank line or in an unreadable file.
     """
-    fields = [PRICE_FEED[name] for name in HEADINGS]
+    texts = (F.get("cells", F.col("at")[name] - 1).alias(name) for name in HEADINGS)
+    complete = F.when(F.col("line") != "", F.size("cells") == F.col("width")).alias("complete")
     cells = _lines(files).withColumn("cells", F.split("line", ","))
-    parsed = F.struct(
-        (F.size("cells") == F.col("width")).alias("complete"),
-        F.struct(*(_cell(field).isNotNull().alias(field.name) for field in fields)).alias("filled"),
-        *(_typed(field).alias(field.name) for field in fields),
-    )
-    # A generator evaluates the struct once; filters on a projection would each parse the line again.
-    typed = cells.select("file_id", "landed_at", "readable", "line_number", "line", F.inline(F.array(parsed)))
-    well_formed = F.col("complete")
-    for field in fields:
-        well_formed &= F.col(field.name).isNotNull() | ~F.col("filled")[field.name]
-    is_good = F.when(F.col("line") != "", well_formed)
-    return typed.select("file_id", "landed_at", "readable", "line_number", is_good.alias("is_good"), *HEADINGS)
+    named = cells.select("file_id", "landed_at", "readable", "line_number", fields_once(F.struct(complete, *texts)))
+    values = {name: F.when(F.col(name) != "", F.col(name).try_cast(data_type)) for name, data_type in _TYPES.items()}
+    well_formed = F.array_join(F.array(*_TYPES), ",", "").rlike(_TYPED_FIELDS)
+    # These two can be spelled correctly and still not exist: 30 February, or a number beyond 64 bits.
+    for name in ("bar_ts", "volume"):
+        well_formed &= (F.col(name) == "") | values[name].isNotNull()
+    is_good = F.when(F.col("complete"), well_formed).otherwise(F.col("complete"))
+    return named.withColumns({"is_good": is_good, **values}).drop("complete")
 
 
 def good_records(lines: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def _lines(files: DataFrame) -> DataFrame:
     header = F.split(F.regexp_extract("content", r"\A([^\n]*?)(\r?\n|\z)", 1), ",")
     positions = [F.array_position("header", heading).cast("int").alias(name) for name, heading in HEADINGS.items()]
     layout = F.struct(F.size("header").alias("width"), F.struct(*positions).alias("at"))
-    laid_out = files.withColumn("header", header).select("file_id", "landed_at", "content", F.inline(F.array(layout)))
+    laid_out = files.withColumn("header", header).select("file_id", "landed_at", "content", fields_once(layout))
     required = [F.col("at")[name] for name in HEADINGS if name not in OPTIONAL_COLUMNS]
     body = F.substring("content", F.nullif(F.instr("content", "\n"), F.lit(0)) + 1, F.length("content"))
     return laid_out.withColumn("readable", F.coalesce(F.least(*required) > 0, F.lit(False))).select(
@@ -105,16 +104,3 @@ def _lines(files: DataFrame) -> DataFrame:
         "at",
         F.posexplode_outer(F.when(F.col("readable"), F.split(body, r"\r?\n"))).alias("line_number", "line"),
     )
-
-
-def _cell(field: StructField) -> Column:
-    """The text of a line's field; null if it is empty or the file has no such column."""
-    text = F.get("cells", F.col("at")[field.name] - 1)
-    return F.when(text != "", text)
-
-
-def _typed(field: StructField) -> Column:
-    text = _cell(field)
-    if field.dataType == STRING:
-        return text
-    return F.when(text.rlike(_SPELLINGS[field.dataType]), text.try_cast(field.dataType))

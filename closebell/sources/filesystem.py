@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on whatever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,7 +44,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents where they are missing."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name under ``parent``, to be removed when this application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -3,7 +3,7 @@
 Each write is an ordinary Spark output in a new numbered subfolder, a *part*, and counts from the moment Spark
 marks it with ``_SUCCESS``. A job that stops halfway therefore leaves the table as it was::
 
-    fact_prices/00000001-all-setup/     every row of the table at that time
+    fact_prices/00000001-all-empty/     every row of the table at that time
     fact_prices/00000002-add-run-1/     rows added since, under the label "run-1"
 
 A table has one writer at a time. Parts that no longer count are listed by :meth:`StoredTable.superseded`.
@@ -13,7 +13,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,10 @@ _PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>all|add)-(?P<label>[\w-]+)"
 
 @dataclass(frozen=True)
 class _Part:
-    path: str
-    label: str
+    number: int
     whole: bool
+    label: str
+    path: str
 
 
 class StoredTable:
@@ -34,13 +35,13 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, origin: str | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self.schema = schema
         self.origin = origin
 
     def exists(self) -> bool:
         """Whether the table was ever written, with or without rows."""
-        return bool(self._finished_parts())
+        return self.origin is not None or any(map(self._is_finished, self._parts()))
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
@@ -50,13 +51,10 @@ class StoredTable:
         """The rows appended since the table was last written as a whole."""
         return self._scan([part for part in self._current_parts() if not part.whole])
 
-    def read_labelled(self, label: str) -> DataFrame:
-        """The rows last written under ``label``."""
-        return self._scan([part for part in self._finished_parts() if part.label == label][-1:])
-
-    def has_written(self, label: str) -> bool:
-        """Whether a write under ``label`` ever finished."""
-        return any(part.label == label for part in self._finished_parts())
+    def read_labelled(self, label: str) -> DataFrame | None:
+        """The rows last appended under ``label``, if any write under it ever finished."""
+        parts = [part for part in self._parts() if part.label == label and not part.whole and self._is_finished(part)]
+        return self._scan(parts[-1:]) if parts else None
 
     def create(self) -> None:
         """Store the table without rows, unless it exists."""
@@ -67,15 +65,14 @@ class StoredTable:
         """Store the table without rows."""
         self.replace(self._scan([]), "empty")
 
-    def append(self, rows: DataFrame, label: str) -> int:
-        """Add rows and return their number. A label is written once, so a repeated call adds nothing."""
-        if self.has_written(label):
-            return self.read_labelled(label).count()
-        return self._write(rows, "add", label)
+    def append(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add rows and return them as stored. A label is written once, so a repeated call adds nothing."""
+        earlier = self.read_labelled(label)
+        return self._scan([self._write(rows, label, whole=False)]) if earlier is None else earlier
 
-    def replace(self, rows: DataFrame, label: str) -> int:
-        """Make ``rows`` the whole table and return their number. They may be derived from the table itself."""
-        return self._write(rows, "all", label)
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        self._write(rows, label, whole=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
         """Store ``rows`` in place of those with the same keys, where null equals null, and keep the others."""
@@ -88,10 +85,17 @@ class StoredTable:
     def amend(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
         """Correct the rows appended under ``label``, rewriting only them while they are a part of their own."""
         if any(part.label == label and not part.whole for part in self._current_parts()):
-            self._write(rows, "add", label)
+            self._write(rows, label, whole=False)
         else:
             self.upsert(rows, keys, label)
 
+    def compact(self, *cluster_by: str, max_parts: int = 1) -> bool:
+        """Rewrite a table of more than ``max_parts`` parts as one, in files of even size. True if it did."""
+        if len(self._current_parts()) <= max_parts:
+            return False
+        self.replace(self.read().repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by), "compacted")
+        return True
+
     def highest(self, id_column: str) -> int:
         """The highest stored id, or 0. Ids rise from part to part, so only the newest rows are read."""
         for part in reversed(self._current_parts()):
@@ -105,42 +109,39 @@ class StoredTable:
         return F.monotonically_increasing_id() + (self.highest(id_column) + 1)
 
     def superseded(self) -> list[str]:
-        """Folders of parts that later writes have replaced."""
-        current = set(self._current_parts())
-        return [part.path for part in self._finished_parts() if part not in current and part.path != self.origin]
-
-    def _part_names(self) -> list[re.Match]:
-        matches = map(_PART_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [match for match in matches if match]
-
-    def _finished_parts(self) -> list[_Part]:
-        inherited = [_Part(self.origin, "", whole=True)] if self.origin else []
-        return inherited + [
-            _Part(f"{self.path}/{name.string}", name["label"], whole=name["kind"] == "all")
-            for name in self._part_names()
-            if filesystem.exists(self.spark, f"{self.path}/{name.string}/_SUCCESS")
-        ]
+        """Folders that later writes have replaced, or have left behind unfinished."""
+        current = self._current_parts()
+        newest = max((part.number for part in current), default=0)
+        return [part.path for part in self._parts() if part.number < newest and part not in current]
+
+    def _parts(self) -> list[_Part]:
+        names = filter(None, map(_PART_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
+        return [_Part(int(n["number"]), n["kind"] == "all", n["label"], f"{self.path}/{n.string}") for n in names]
+
+    def _is_finished(self, part: _Part) -> bool:
+        return filesystem.exists(self.spark, f"{part.path}/_SUCCESS")
 
     def _current_parts(self) -> list[_Part]:
-        base, added = [], {}
-        for part in self._finished_parts():
+        """The newest whole part and, in the order of their first writes, the last part of each label since."""
+        base, since = [_Part(0, True, "origin", self.origin)] if self.origin else [], []
+        for part in filter(self._is_finished, reversed(self._parts())):
             if part.whole:
-                base, added = [part], {}
-            else:
-                added[part.label] = part
-        return [*base, *added.values()]
+                base = [part]
+                break
+            since.append(part)
+        return [*base, *{part.label: part for part in reversed(since)}.values()]
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
         return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> int:
-        number = max((int(name["number"]) for name in self._part_names()), default=0) + 1
-        name = f"{number:08d}-{kind}-{label}"
+    def _write(self, rows: DataFrame, label: str, *, whole: bool) -> _Part:
+        number = max((part.number for part in self._parts()), default=0) + 1
+        name = f"{number:08d}-{'all' if whole else 'add'}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        written = Observation()
-        counted = rows.to(self.schema).observe(written, F.count("*").alias("rows"))
-        counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
-        return written.get["rows"]
+        part = _Part(number, whole, label, f"{self.path}/{name}")
+        writer = rows.selectExpr(*self.schema.names).to(self.schema).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.path)
+        return part

@@ -85,7 +85,10 @@ class Warehouse(Tables):
         return f"{self.location}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        table = self.table(name)
+        if not table.exists():
+            raise FileNotFoundError(f"{self.location} has no table {name}; set the warehouse up first")
+        return table.read()
 
     def table(self, name: str) -> StoredTable:
         """A table for reading and writing."""

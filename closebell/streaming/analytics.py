@@ -73,8 +73,7 @@ def indicators(facts: DataFrame, dimensions: Tables, closes: StoredTable, target
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        closes.append(batch, label)
-        touched = closes.read_labelled(label).select("stock_id").distinct()
+        touched = closes.append(batch, label).select("stock_id").distinct()
         series = closes.read().join(touched, "stock_id", "left_semi")
         fresh = with_stock(technicals(series), dimensions.stocks(), "ticker").persist()
         try:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import event_time, exchange_now
+from closebell.functions.dates import event_day, exchange_now
 from closebell.operators.loading import first_deliveries, valid_deliveries
 from closebell.operators.quality import PASS, WARN
 from closebell.operators.skew import join_skewed
@@ -47,7 +47,11 @@ def ingest(
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        run_ingest(warehouse, lambda: Batch(batch), today(), label=label).raise_if_failed()
+        # A load reads its batch three times, and a stream's batch cannot prune columns or skip files.
+        try:
+            run_ingest(warehouse, lambda: Batch(batch.persist()), today(), label=label).raise_if_failed()
+        finally:
+            batch.unpersist()
         monitor_after_load(warehouse, today(), alert)
 
     return StreamJob(raw_bars(feed).drop("landed_at"), load)
@@ -64,7 +68,7 @@ def timely_bars(feed: DataFrame, target: StoredTable, lookback_days: int = LOOKB
     seen = (
         valid_deliveries(raw_bars(feed))
         .where(delay.between(0, lookback_days))
-        .withColumns({"traded": event_time(F.col("trade_date")), "batch_time": F.current_timestamp()})
+        .withColumns({"traded": event_day(F.col("trade_date")), "batch_time": F.current_timestamp()})
         .withWatermark("traded", f"{lookback_days + 1} days")
         .groupBy("ticker", "traded")
         .agg(

@@ -1,7 +1,8 @@
 """What all streaming jobs share: reading a landing folder, and handing each batch to a writer exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,19 @@ class StreamJob:
     output_mode: str = "append"
     stateful: bool = False
 
-    def start(self, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Resume from ``checkpoint``: at an interval such as '5 minutes', or until what has landed is done."""
+    def start(self, checkpoint: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Resume from ``checkpoint``: at an interval such as '5 minutes', or until what has landed is done.
+
+        The number of ``state_partitions`` defaults to the session's shuffle partitions and is fixed by the first start.
+        """
+        # No job here waits for the watermark to produce output, so old state can go with the next real batch.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.stateful and state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(lambda batch, number: self._handle(batch, number, checkpoint))
-        return writer.trigger(**trigger).start(outputMode=self.output_mode, checkpointLocation=checkpoint)
-
-    def drain(self, checkpoint: str) -> None:
-        """Process everything that has landed, then stop."""
-        self.start(checkpoint).awaitTermination()
+        with _session_settings(self.rows.sparkSession, settings):
+            return writer.trigger(**trigger).start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def _handle(self, batch: DataFrame, number: int, checkpoint: str) -> None:
         # Batch numbers start again with every new checkpoint, so the label also holds the checkpoint's id.
@@ -52,3 +57,16 @@ class StreamJob:
                 self.store(batch, label)
         finally:
             batch.unpersist()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A stream takes a copy of the session as it starts, and keeps them."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

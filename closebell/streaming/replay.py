@@ -1,43 +1,60 @@
 """Replaying a stored table through a streaming job, to build up the job's state and output from history."""
 
-from itertools import pairwise
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.sources import filesystem
-from closebell.sources.scratch import scratch_path
+from closebell.functions.dates import wall_clock
+from closebell.operators.skew import estimated_bytes
+from closebell.sources.scratch import scratch_path, temporary_folder
 from closebell.streaming.job import StreamJob, read_landing
 
 DELIVERIES = 3
 
+_INPUT_BYTES_PER_PARTITION = 4 * 2**20
+_MIN_PARTITIONS = 4
+
 
 class Replay:
-    """All of ``rows``, unchanged, landing in deliveries of about equal size in the order of a non-null number."""
+    """All of ``rows``, unchanged, landing in deliveries of about equal size in the order of a non-null column."""
 
-    def __init__(self, rows: DataFrame, order: Column, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES):
         spark = rows.sparkSession
-        self._folder = scratch_path(spark, "landing")
-        filesystem.make_folder(spark, self._folder)
-        position = order.cast("double")
-        shares = [n / deliveries for n in range(1, deliveries)]
-        cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01) if shares else []
-        bounds = pairwise([float("-inf"), *cuts, float("inf")])
-        self._pending = [rows.where((position > F.lit(low)) & (position <= F.lit(high))) for low, high in bounds]
+        self._folder = temporary_folder(spark, "landing")
+        self._deliveries = _cut(rows, order, deliveries)
         self._landed = 0
+        self.size_in_bytes = estimated_bytes(rows)
         self.stream = read_landing(spark, self._folder, rows.schema)
 
     def land_next(self) -> bool:
         """Write the next delivery into the landing folder. False if there was none left."""
-        if self._landed == len(self._pending):
+        if self._landed == len(self._deliveries):
             return False
-        self._pending[self._landed].write.parquet(f"{self._folder}/delivery-{self._landed:04d}")
+        self._deliveries[self._landed].write.parquet(f"{self._folder}/delivery-{self._landed:04d}")
         self._landed += 1
         return True
 
 
 def run_replayed(job: StreamJob, *replays: Replay) -> None:
-    """Run a job over all deliveries of its inputs. It stops after each one and resumes from its checkpoint."""
-    checkpoint = scratch_path(job.rows.sparkSession, "checkpoint")
+    """Run a job over all deliveries of its inputs. It stops after each one and resumes from its checkpoint.
+
+    Spark does not merge small partitions of state, and each writes files in every batch. A small input is
+    therefore given fewer than the session's shuffle partitions.
+    """
+    spark = job.rows.sparkSession
+    needed = sum(replay.size_in_bytes for replay in replays) // _INPUT_BYTES_PER_PARTITION
+    partitions = min(max(needed, _MIN_PARTITIONS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    checkpoint = scratch_path(spark, "checkpoint")
     while sum(replay.land_next() for replay in replays):
-        job.drain(checkpoint)
+        job.start(checkpoint, state_partitions=partitions).awaitTermination()
+
+
+def _cut(rows: DataFrame, order: str, pieces: int) -> list[DataFrame]:
+    ends = rows.agg(F.percentile_approx(order, [(n + 1) / pieces for n in range(pieces)], 100)).first()[0] or []
+    earlier, rest = [], rows
+    for end in ends[:-1]:
+        reached = F.col(order) <= (wall_clock(end) if isinstance(end, datetime) else F.lit(end))
+        earlier.append(rest.where(reached))
+        rest = rows.where(~reached)
+    return [*earlier, rest]

@@ -29,11 +29,13 @@ def watch(runs: DataFrame, reports: DataFrame, target: StoredTable, minutes: int
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .withWatermark("opened", patience)
     )
+    # Declared never null, or a batch without reports would give the state another schema than one with reports.
+    lane = F.coalesce(F.pmod(F.hash("report_id", F.spark_partition_id()), F.lit(lanes)), F.lit(0))
     closing = (
         reports.where(F.col("run_id").isNotNull())
         .select("run_id", "report_id", "reported_at", F.col("status").alias("reported_status"))
         .withColumn("closed", event_time(F.col("reported_at")))
-        .withColumn("lane", F.pmod(F.hash("report_id", F.spark_partition_id()), F.lit(lanes)))
+        .withColumn("lane", lane)
         .withWatermark("closed", patience)
     )
     in_time = F.col("closed").between(F.col("opened"), F.col("opened") + F.expr(f"INTERVAL {patience}"))
