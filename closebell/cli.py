@@ -50,33 +50,35 @@ def _setup(warehouse: Warehouse, args: Arguments) -> None:
 
 def _ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Load the last days of the feed."""
-    _finish(ingest.ingest_feed(warehouse, *_feed_inputs(warehouse, args), args.days, args.tickers))
+    _finish(ingest.ingest_feed(warehouse, *_prepare_load(warehouse, args), args.days, args.tickers))
 
 
 def _backfill(warehouse: Warehouse, args: Arguments) -> None:
     """Fill the gaps of a longer stretch of history."""
-    _finish(ingest.backfill(warehouse, *_feed_inputs(warehouse, args), args.days))
+    _finish(ingest.backfill(warehouse, *_prepare_load(warehouse, args), args.days))
 
 
 def _ingest_files(warehouse: Warehouse, args: Arguments) -> None:
     """Load a folder of delivered text files."""
+    setup.keep_calendar_ahead(warehouse, args.today)
     _finish(ingest.ingest_files(warehouse, args.folder, args.today))
 
 
 def _ingest_and_report(warehouse: Warehouse, args: Arguments) -> None:
     """Load, pass the gate and print the leaders."""
-    _print(workflows.ingest_then_report(warehouse, *_feed_inputs(warehouse, args)))
+    _print(workflows.ingest_then_report(warehouse, *_prepare_load(warehouse, args)))
 
 
 def _ingest_and_check(warehouse: Warehouse, args: Arguments) -> None:
     """Load and print the health report; a failed check does not fail the command."""
-    run, report = workflows.ingest_then_check(warehouse, *_feed_inputs(warehouse, args))
+    run, report = workflows.ingest_then_check(warehouse, *_prepare_load(warehouse, args))
     print(report or "The health checks could not run")
     _finish(run)
 
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Load feed files as they land."""
+    setup.keep_calendar_ahead(warehouse, args.today)
     job = feed_streams.ingest(read_landing(warehouse.spark, args.landing, PRICE_FEED), warehouse)
     job.start(args.checkpoint, args.every).awaitTermination()
 
@@ -138,7 +140,9 @@ def _watchlist(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.spark.read.schema(WATCHLIST).parquet(args.watchlist)
 
 
-def _feed_inputs(warehouse: Warehouse, args: Arguments) -> tuple[ingest.FeedReader, DataFrame, date]:
+def _prepare_load(warehouse: Warehouse, args: Arguments) -> tuple[ingest.FeedReader, DataFrame, date]:
+    """Make the warehouse ready for today's bars, and return the arguments that every feed load takes."""
+    setup.keep_calendar_ahead(warehouse, args.today)
     reader = partial(read_feed, warehouse.spark, args.feed, args.format, skip_broken_files=args.skip_broken_files)
     return reader, _watchlist(warehouse, args), args.today
 

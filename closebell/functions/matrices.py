@@ -32,9 +32,9 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > _NEGLIGIBLE)
 
 
-def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest node that the edges from ``left`` to ``right`` connect it to."""
-    roots = np.arange(size)
+def connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Update ``roots``, the lowest node connected to each node, for new edges from ``left`` to ``right``."""
+    roots = roots.copy()
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

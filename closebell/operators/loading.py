@@ -34,3 +34,13 @@ def fact_values(keyed: DataFrame) -> DataFrame:
     """Keyed bars narrowed to the fact columns, with prices rounded to four places."""
     prices = (stored_price(name).alias(name) for name in PRICE_COLUMNS)
     return keyed.select("stock_id", "date_id", *prices, F.col("volume").cast("long"))
+
+
+def in_storage_order(bars: DataFrame) -> DataFrame:
+    """Bars arranged for writing: in files of even size, by month and within a month by stock.
+
+    A read of some dates then skips the other months' files, and an aggregate per stock shrinks a month of bars
+    to one row before it shuffles them.
+    """
+    layout = (F.trunc("trade_date", "month"), F.col("stock_id"))
+    return bars.repartitionByRange(*layout).sortWithinPartitions(*layout, "trade_date")

@@ -6,7 +6,7 @@ multiplies two blocks as matrices and passes on only the products that reach the
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,19 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closebell.functions.matrices import lowest_connected, to_matrix, to_vectors
+from closebell.functions.matrices import connect, to_matrix, to_vectors
 from closebell.operators.skew import join_skewed
 from closebell.schemas import DOUBLE, declare
 from closebell.sources.scratch import materialize
 
-# The product of two full blocks takes 32 MB. Few vectors are cut finer, to give every core a share.
-MAX_BLOCK_ROWS = 2048
+# A full block of year-long vectors takes 32 MB, and so does its product with one strip of another block.
+# Few vectors are cut into smaller blocks, to give every core a share.
+MAX_BLOCK_ROWS = 16_384
 MIN_BLOCK_ROWS = 256
+_STRIP_ROWS = 256
 
-# About how similar two unrelated stocks are, since both follow the market. It affects cost, not results.
+# These only weigh one hashing against another and never affect what is found: about how similar two unrelated
+# stocks are, and how many dot products cost as much as shuffling one vector.
 _BACKGROUND_SIMILARITY = 0.25
+_PRODUCTS_PER_SHUFFLE = 4096
 _MAX_BITS = 40
 
+# The matches of one strip: the positions in its tile of both vectors of each pair, and their dot products.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Hashing(NamedTuple):
     """``tables`` independent sortings into buckets by ``bits`` hyperplanes each. No bits means one bucket."""
@@ -46,7 +53,7 @@ class Search:
     max_block_rows: int = MAX_BLOCK_ROWS
 
     def hashing(self, vectors: int) -> Hashing:
-        """The hashing that keeps to the miss chance and shuffles the fewest copies of each vector."""
+        """The hashing that keeps to the miss chance at the lowest cost per vector."""
 
         def same_side(similarity: float) -> float:
             return 1 - math.acos(similarity) / math.pi
@@ -54,11 +61,11 @@ class Search:
         def with_bits(bits: int) -> Hashing:
             return Hashing(bits, math.ceil(-math.log(self.miss_chance) / same_side(self.threshold) ** bits))
 
-        def copies(hashing: Hashing) -> float:
+        def cost(hashing: Hashing) -> float:
             bucket_rows = vectors * same_side(_BACKGROUND_SIMILARITY) ** hashing.bits
-            return hashing.tables * (1 + bucket_rows / self.max_block_rows)
+            return hashing.tables * (1 + bucket_rows / self.max_block_rows + bucket_rows / _PRODUCTS_PER_SHUFFLE)
 
-        return min([Hashing(0, 1), *map(with_bits, range(1, _MAX_BITS + 1))], key=copies)
+        return min([Hashing(0, 1), *map(with_bits, range(1, _MAX_BITS + 1))], key=cost)
 
 
 def similar_pairs(vectors: DataFrame, search: Search) -> DataFrame:
@@ -67,8 +74,9 @@ def similar_pairs(vectors: DataFrame, search: Search) -> DataFrame:
     ``vectors`` has a unique ``id``, a non-null ``group`` and a unit ``vector``. Every returned pair is a true one.
     """
 
-    def pairs(ids: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, products: np.ndarray) -> pa.Table:
-        return pa.table({"a": ids.take(left), "b": ids.take(right), "similarity": np.minimum(products, 1.0)})
+    def pairs(ids: pa.Array, strips: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
+        for left, right, products in strips:
+            yield pa.record_batch({"a": ids.take(left), "b": ids.take(right), "similarity": np.minimum(products, 1.0)})
 
     id_type = vectors.schema["id"].dataType
     found = _compare_blocks(vectors, search, pairs, declare(a=id_type, b=id_type, similarity=DOUBLE))
@@ -82,30 +90,36 @@ def spanning_links(vectors: DataFrame, search: Search) -> DataFrame:
     A task emits fewer edges than it has vectors, even where all of them are similar to each other.
     """
 
-    def links(ids: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-        roots = lowest_connected(len(ids), left, right)
+    def links(ids: pa.Array, strips: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
+        roots = np.arange(len(ids))
+        for left, right, _ in strips:
+            roots = connect(roots, left, right)
         attached = np.flatnonzero(roots != np.arange(len(ids)))
-        return pa.table({"a": ids.take(attached), "b": ids.take(roots[attached])})
+        yield pa.record_batch({"a": ids.take(attached), "b": ids.take(roots[attached])})
 
     id_type = vectors.schema["id"].dataType
     return _compare_blocks(vectors, search, links, declare(a=id_type, b=id_type))
 
 
-def _compare_blocks(vectors: DataFrame, search: Search, emit: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+def _compare_blocks(vectors: DataFrame, search: Search, emit: Callable, schema: StructType) -> DataFrame:
     """Call ``emit`` with the matches of every tile: two blocks of one bucket, or one block with itself."""
     total, largest = vectors.groupBy("group").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
     even_share = total // math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
     block_rows = min(search.max_block_rows, max(MIN_BLOCK_ROWS, even_share))
     threshold = search.threshold
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
-        matrix, blocks = to_matrix(tile["vector"]), tile["block"].to_numpy()
-        rows, columns = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
-        products = matrix[rows] @ matrix[columns].T
-        close = products >= threshold
-        i, j = np.nonzero(np.triu(close, 1) if blocks.min() == blocks.max() else close)
-        return emit(tile["id"], rows[i], columns[j], products[i, j])
+    def matches(matrix: np.ndarray, blocks: np.ndarray) -> Iterator[Matches]:
+        first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+        others = matrix[second].T
+        for strip in np.split(first, range(_STRIP_ROWS, len(first), _STRIP_ROWS)):
+            products = matrix[strip] @ others
+            i, j = np.nonzero(products >= threshold)
+            once = (blocks[strip[i]] != blocks[second[j]]) | (strip[i] < second[j])
+            yield strip[i][once], second[j][once], products[i, j][once]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).sort_by("id")
+        yield from emit(tile["id"].combine_chunks(), matches(to_matrix(tile["vector"]), tile["block"].to_numpy()))
 
     bucketed = _in_buckets(vectors, search.hashing(largest))
     if largest > block_rows:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import exchange_now, trailing_days, wall_clock
 from closebell.operators.audit import FAILED, PARTIAL, SUCCESS
-from closebell.operators.loading import fact_values, first_deliveries, not_yet_stored
+from closebell.operators.loading import fact_values, first_deliveries, in_storage_order, not_yet_stored
 from closebell.operators.quarantine import error_records, quarantined_bars
 from closebell.operators.star import resolve_keys, resolved
 from closebell.operators.validation import validate
@@ -141,14 +141,12 @@ def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: st
 def insert_bars(warehouse: Warehouse, keyed: DataFrame, label: str, date_ids: Iterable[int] | None = None) -> int:
     """Append the resolved bars that are not stored yet, and return how many.
 
-    Given the ``date_ids`` of the bars, only those days' stored keys are read. New files are laid out by day,
-    which is what lets later reads of a date range skip the rest.
+    Given the ``date_ids`` of the bars, only those days' stored keys are read.
     """
     facts = warehouse.table("fact_prices")
-    new = fact_values(not_yet_stored(resolved(keyed), warehouse.facts(date_ids)))
-    laid_out = new.hint("rebalance", "date_id").sortWithinPartitions("date_id", "stock_id")
+    new = in_storage_order(not_yet_stored(resolved(keyed), warehouse.facts(date_ids)))
     stamps = {"price_id": facts.unused_ids("price_id"), "created_at": wall_clock(exchange_now())}
-    return facts.append(laid_out.withColumns(stamps), label).count()
+    return facts.append(fact_values(new).withColumns(stamps), label).count()
 
 
 def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[[Run], None] | None) -> None:
@@ -156,7 +154,7 @@ def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[
     tickers = batch.raw.select("ticker").dropna().distinct() if batch.tickers is None else batch.tickers
     run.tickers_fetched = tickers.count()
     clean, rejects = validate(batch.raw)
-    keyed = keyed_bars(warehouse, clean).drop("ticker", "trade_date").persist()
+    keyed = keyed_bars(warehouse, clean).drop("ticker").persist()
     try:
         delivered, unknown = F.col("delivered_rows"), F.col("stock_id").isNull() | F.col("date_id").isNull()
         clean_rows, unresolved_rows, date_ids = keyed.agg(

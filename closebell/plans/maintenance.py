@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 
 from closebell.operators.dimensions import bars_per_day, with_holidays
+from closebell.operators.loading import in_storage_order
 from closebell.operators.quarantine import is_expired
 from closebell.operators.snapshot import stock_snapshot
+from closebell.operators.star import dated_bars
 from closebell.schemas import SNAPSHOT_TABLE
 from closebell.settings import ERROR_RETENTION_DAYS, require_job_days
 from closebell.sources.scratch import materialize
@@ -17,9 +19,6 @@ log = logging.getLogger(__name__)
 
 MAX_PARTS = 100
 
-# The tables that every load appends to, and the order in which their readers can skip the most.
-_LAYOUTS = {"fact_prices": ("date_id", "stock_id"), "error_log": ("logged_at", "error_id"), "ingest_runs": ("run_id",)}
-
 
 def refresh_snapshot(warehouse: Warehouse, today: date) -> None:
     """Recompute the per-stock snapshot and store it in place of the old one."""
@@ -48,7 +47,12 @@ def run_maintenance(warehouse: Warehouse, now: datetime, retention_days: int = E
 
 def compact(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
     """Rewrite the tables that many loads have left in more than ``max_parts`` parts, and return their names."""
-    return [name for name, order in _LAYOUTS.items() if warehouse.table(name).compact(*order, max_parts=max_parts)]
+    layouts = {
+        "fact_prices": lambda facts: in_storage_order(dated_bars(facts, warehouse.calendar())),
+        "error_log": lambda errors: errors.orderBy("logged_at", "error_id"),
+        "ingest_runs": lambda runs: runs.orderBy("run_id"),
+    }
+    return [name for name, arrange in layouts.items() if warehouse.table(name).compact(arrange, max_parts)]
 
 
 def mark_holidays(warehouse: Warehouse) -> DataFrame:

@@ -48,6 +48,12 @@ def extend_calendar(warehouse: Warehouse, start: date = CALENDAR_START, end: dat
     return calendar.append(days, f"{start}-to-{end}-from-id-{first_id}")
 
 
+def keep_calendar_ahead(warehouse: Warehouse, today: date) -> None:
+    """Extend a calendar that has run out to the end of the current year. Loads would drop every later bar."""
+    if warehouse.calendar().where(F.col("full_date") >= today).isEmpty():
+        extend_calendar(warehouse, CALENDAR_START, date(today.year, 12, 31))
+
+
 def merge_watchlist(warehouse: Warehouse, watchlist: DataFrame) -> MergeCounts:
     """Store the stock dimension with the watchlist merged in. Incomplete entries are counted and refused."""
     stocks = warehouse.table("dim_stock")

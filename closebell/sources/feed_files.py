@@ -58,7 +58,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     complete = F.when(F.col("line") != "", F.size("cells") == F.col("width")).alias("complete")
     cells = _lines(files).withColumn("cells", F.split("line", ","))
     named = cells.select("file_id", "landed_at", "readable", "line_number", fields_once(F.struct(complete, *texts)))
-    values = {name: F.when(F.col(name) != "", F.col(name).try_cast(data_type)) for name, data_type in _TYPES.items()}
+    values = {name: F.when(F.col(name) != "", F.col(name).try_cast(PRICE_FEED[name].dataType)) for name in HEADINGS}
     well_formed = F.array_join(F.array(*_TYPES), ",", "").rlike(_TYPED_FIELDS)
     # These two can be spelled correctly and still not exist: 30 February, or a number beyond 64 bits.
     for name in ("bar_ts", "volume"):

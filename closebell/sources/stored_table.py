@@ -10,7 +10,7 @@ A table has one writer at a time. Parts that no longer count are listed by :meth
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,11 +89,11 @@ class StoredTable:
         else:
             self.upsert(rows, keys, label)
 
-    def compact(self, *cluster_by: str, max_parts: int = 1) -> bool:
-        """Rewrite a table of more than ``max_parts`` parts as one, in files of even size. True if it did."""
+    def compact(self, arrange: Callable[[DataFrame], DataFrame], max_parts: int = 1) -> bool:
+        """Rewrite a table of more than ``max_parts`` parts as one, laid out by ``arrange``. True if it did."""
         if len(self._current_parts()) <= max_parts:
             return False
-        self.replace(self.read().repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by), "compacted")
+        self.replace(arrange(self.read()), "compacted")
         return True
 
     def highest(self, id_column: str) -> int:

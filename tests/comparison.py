@@ -44,15 +44,18 @@ def running(
 def assert_same_rows(actual: pa.Table, expected: duckdb.DuckDBPyRelation) -> None:
     """The two hold the same rows in the columns of ``expected``, in any order; doubles may differ by noise."""
 
-    def order(row: tuple) -> list:
-        return [(value is None, float(f"{value:.8g}") if isinstance(value, float) else value) for value in row]
+    def in_order(rows: Iterable[tuple]) -> list[tuple]:
+        def rank(value: object) -> tuple:
+            return value is None, f"{value + 0.0:.8g}" if isinstance(value, float) else value
+
+        return sorted(rows, key=lambda row: list(map(rank, row)))
 
     def same(left: object, right: object) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-12)
+            return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
         return left == right
 
-    got = sorted(zip(*(actual[name].to_pylist() for name in expected.columns), strict=True), key=order)
-    wanted = sorted(expected.fetchall(), key=order)
+    got = in_order(zip(*(actual[name].to_pylist() for name in expected.columns), strict=True))
+    wanted = in_order(expected.fetchall())
     assert len(got) == len(wanted)
     assert [(g, w) for g, w in zip(got, wanted, strict=True) if not all(map(same, g, w))][:3] == []

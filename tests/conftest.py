@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from closebell.session import build_session
 
+pytest.register_assert_rewrite("tests.comparison")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

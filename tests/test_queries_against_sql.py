@@ -7,6 +7,7 @@ import pytest
 from closebell.queries import feed, health, learning, loads, market, measures, series, serving, stages, streams, upkeep
 from closebell.queries.sql_parts import FEED
 from tests.comparison import assert_same_rows, connect, running
+from tests.hostile_tables import write_hostile_tables
 
 MODULES = (loads, streams, upkeep, feed, health, market, series, serving, learning, stages, measures)
 
@@ -35,18 +36,21 @@ STATEMENTS = NAMED_ALIKE | {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    selected = [item.callspec.params["query"] for item in request.session.items if "results" in item.fixturenames]
-    with running(spark, data_dir, selected) as pending:
-        yield pending
+@pytest.fixture(scope="module", params=["sample", "hostile"])
+def results(request, spark, data_dir, tmp_path_factory):
+    """A folder of tables, and the pending result on it of each query that is selected for testing."""
+    folder = data_dir if request.param == "sample" else write_hostile_tables(tmp_path_factory.mktemp("hostile"))
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    with running(spark, folder, [case["query"] for case in cases if case["results"] == request.param]) as pending:
+        yield folder, pending
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(query, results, data_dir):
-    actual = results[query].result()
+def test_query_matches_its_sql(query, results):
+    folder, pending = results
+    actual = pending[query].result()
     assert actual.num_rows > 0
-    assert_same_rows(actual, connect(data_dir).sql(STATEMENTS[query]))
+    assert_same_rows(actual, connect(folder).sql(STATEMENTS[query]))
 
 
 @pytest.mark.parametrize("records", [loads.error_log_append, stages.error_records, stages.reject_payload_json])

@@ -27,6 +27,10 @@ def rows(table, *pairs):
     return frame(table.spark, SCHEMA, [{"id": key, "note": note} for key, note in pairs])
 
 
+def by_id(stored):
+    return stored.orderBy("id")
+
+
 def test_creating_leaves_an_existing_table_alone(table):
     table.create()
     assert (table.exists(), table.read().collect(), table.highest("id")) == (True, [], 0)
@@ -38,7 +42,7 @@ def test_creating_leaves_an_existing_table_alone(table):
 def test_a_label_is_appended_once_even_after_compaction(table):
     table.append(rows(table, (1, "a")), "first")
     table.append(rows(table, (2, "b")), "second")
-    assert table.compact("id") and not table.compact("id")
+    assert table.compact(by_id) and not table.compact(by_id)
     assert unordered(table.append(rows(table, (9, "again")), "first")) == [(1, "a")]
     assert unordered(table.read()) == [(1, "a"), (2, "b")]
     assert [Path(folder).name for folder in table.superseded()] == ["00000001-add-first", "00000002-add-second"]
@@ -80,7 +84,7 @@ def test_amending_keeps_one_row_per_key(table, compacted):
     table.append(rows(table, (1, "open")), "first")
     table.append(rows(table, (2, "open")), "second")
     if compacted:
-        table.compact("id")
+        table.compact(by_id)
     table.amend(rows(table, (1, "closed")), ["id"], "first")
     assert (unordered(table.read()), table.highest("id")) == ([(1, "closed"), (2, "open")], 2)
 

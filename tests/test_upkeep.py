@@ -61,6 +61,13 @@ def test_the_calendar_gains_only_missing_days(spark, tmp_path):
     assert setup.extend_calendar(warehouse, date(2020, 12, 31), date(2021, 1, 2)).collect() == []
 
 
+def test_a_calendar_that_has_run_out_is_extended_to_the_end_of_the_year(spark, tmp_path):
+    warehouse = copy_with(spark, tmp_path)
+    for today, last_day in ((TODAY, TODAY), (date(2027, 1, 4), date(2027, 12, 31))):
+        setup.keep_calendar_ahead(warehouse, today)
+        assert max(values(warehouse.calendar(), "full_date")) == last_day
+
+
 def test_holidays_are_idle_weekdays_within_the_traded_span(spark, tmp_path):
     flags = {24: None, 25: True, 26: False, 27: True, 29: None, 30: True}
     days = [calendar_day(date(2026, 6, day), is_holiday=flag) for day, flag in flags.items()]
