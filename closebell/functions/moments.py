@@ -50,7 +50,7 @@ class Moments(NamedTuple):
         return Moments(self.size - 1, self.total - volume, self.squares - square(volume))
 
     def baseline(self) -> Column:
-        """A struct to judge volumes by. Its ``deviation`` (of a sample) is null under two volumes."""
+        """A struct to compare volumes with. Its ``deviation`` (of a sample) is null under two volumes."""
         scatter = self.squares * self.size - square(self.total)
         return F.struct(
             self.size.alias("size"),

@@ -20,7 +20,7 @@ GRAINS = ("month", "quarter", "year", "sector", "market")
 
 def intraday_return_pct() -> Column:
     """A bar's change from open to close in percent; null if the open is null or zero."""
-    return F.try_divide((ticks("close") - ticks("open")) * 100, ticks("open"))
+    return F.try_divide((ticks("close") - ticks("open")) * 100.0, ticks("open"))
 
 
 def performance_sums() -> list[Column]:

@@ -30,7 +30,7 @@ _STRIP_ROWS = 256
 # These only weigh one hashing against another and never affect what is found: about how similar two unrelated
 # stocks are, and how many dot products cost as much as shuffling one vector.
 _BACKGROUND_SIMILARITY = 0.25
-_PRODUCTS_PER_SHUFFLE = 4096
+_PRODUCTS_PER_SHUFFLE = 2048
 _MAX_BITS = 40
 
 # The matches of one strip: the positions in its tile of both vectors of each pair, and their dot products.

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 500_000
+ROWS_PER_LANE = 100_000
+
+# Lanes are hashed to shuffle partitions. This many for each fill them evenly, and more would gain nothing.
+_LANES_PER_PARTITION = 4
 
 # The list of hot keys is broadcast, so its length is fixed. A key that misses it joins in a single lane,
 # and has no more than one in this many rows.
@@ -59,7 +62,8 @@ def join_skewed(
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame:
     frequent = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane)
     hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    lanes = F.ceil(F.col("count") / rows_per_lane).alias("_lanes")
+    useful = _LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(useful)).alias("_lanes")
     return hottest.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), lanes)
 
 

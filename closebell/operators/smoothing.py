@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from closebell.functions.exact import TICKS_PER_UNIT, from_ticks
 from closebell.operators.indicators import closes
-from closebell.schemas import DATE, DOUBLE, LONG, declare
+from closebell.schemas import DATE, DOUBLE, LONG, STRING, declare
 from closebell.settings import SMA_LENGTHS
 
 
-def exponential_averages(bars: DataFrame, lengths: Sequence[int] = SMA_LENGTHS) -> DataFrame:
+def exponential_averages(bars: DataFrame, stocks: DataFrame, lengths: Sequence[int] = SMA_LENGTHS) -> DataFrame:
     """Every bar's ``ema_<n>``, which starts at the stock's first close and gives each new one weight 2/(n+1)."""
     names = [f"ema_{n}" for n in lengths]
     weights = 2 / (np.array(lengths) + 1)
@@ -36,8 +36,9 @@ def exponential_averages(bars: DataFrame, lengths: Sequence[int] = SMA_LENGTHS)
             open_stock, open_levels = stock_ids[-1], levels[-1]
             yield pa.record_batch([*batch.columns, *levels.T], names=[*batch.schema.names, *names])
 
-    series = closes(bars).select("stock_id", "trade_date", "ticks")
-    ordered = series.repartition("stock_id").sortWithinPartitions("stock_id", "trade_date")
-    schema = declare(stock_id=LONG, trade_date=DATE, ticks=LONG, **dict.fromkeys(names, DOUBLE))
+    # The ticker is joined first, since Spark no longer knows how rows are partitioned once Python returns them.
+    series = closes(bars).repartition("stock_id").join(stocks.select("stock_id", "ticker"), "stock_id")
+    ordered = series.select("stock_id", "ticker", "trade_date", "ticks").sortWithinPartitions("stock_id", "trade_date")
+    schema = declare(stock_id=LONG, ticker=STRING, trade_date=DATE, ticks=LONG, **dict.fromkeys(names, DOUBLE))
     close = from_ticks(F.col("ticks")).alias("close")
-    return ordered.mapInArrow(smooth, schema).select("stock_id", "trade_date", close, *names)
+    return ordered.mapInArrow(smooth, schema).select("ticker", "trade_date", close, *names)

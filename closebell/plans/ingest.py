@@ -23,8 +23,8 @@ from closebell.plans.maintenance import refresh_snapshot
 from closebell.plans.runs import Run, close_run, open_run
 from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, require_job_days
 from closebell.sources import feed_files
-from closebell.sources.feed import fetch, listed_tickers, raw_bars, watched_tickers
-from closebell.sources.scratch import materialize
+from closebell.sources.feed import dated_between, listed_tickers, of_tickers, raw_bars, watched_tickers
+from closebell.sources.scratch import cached, materialize
 from closebell.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ FeedReader = Callable[[], DataFrame]
 
 
 class Batch(NamedTuple):
-    """Raw bars to load, and the tickers that were asked for. Without those, the batch's own tickers are counted."""
+    """Raw bars, and the distinct tickers to load from them. Without those, all of the bars are loaded."""
 
     raw: DataFrame
     tickers: DataFrame | None = None
@@ -64,7 +64,7 @@ def run_ingest(
         log.error("run %d stopped: %s", run.run_id, run.error_message.partition("\n")[0])
     else:
         run.status, run.error_message = PARTIAL if run.rows_rejected else SUCCESS, None
-        _try_refresh(warehouse, today)
+        run.snapshot_refreshed = _try_refresh(warehouse, today)
     close_run(warehouse, run)
     log.info("%s", run)
     return run
@@ -87,7 +87,7 @@ def ingest_feed(
 
     def read_batch() -> Batch:
         wanted = watched_tickers(watchlist) if tickers is None else listed_tickers(warehouse.spark, tickers)
-        return Batch(fetch(read_feed(), wanted, *trailing_days(today, lookback_days)), wanted)
+        return Batch(dated_between(read_feed(), *trailing_days(today, lookback_days)), wanted)
 
     return run_ingest(warehouse, read_batch, today, before_insert=before_insert)
 
@@ -123,19 +123,24 @@ def replay_quarantine(warehouse: Warehouse, max_move: float) -> int:
     return inserted
 
 
-def keyed_bars(tables: Tables, clean: DataFrame) -> DataFrame:
-    """The first clean delivery of each bar, with its ids in the dimensions where they exist."""
-    return resolve_keys(first_deliveries(clean), tables.stocks(), tables.calendar(), repeats=False)
+def keyed_bars(tables: Tables, clean: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+    """The first clean delivery of each bar of ``tickers``, or of all, with its ids where the dimensions have them.
+
+    Repeats are collapsed before any join, which leaves no ticker more rows than it has dates.
+    """
+    bars = first_deliveries(clean)
+    if tickers is not None:
+        # An inner join, because Spark would move a semi join back below the aggregate.
+        bars = bars.join(tickers, "ticker")
+    return resolve_keys(bars, tables.stocks(), tables.calendar(), repeats=False)
 
 
-def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: str) -> int:
-    """Append every reject to the error log, repeats included, and return how many."""
+def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: str) -> DataFrame:
+    """Append every reject to the error log, repeats included, and return the new rows as stored."""
     errors = warehouse.table("error_log")
     stamps = {"error_id": errors.unused_ids("error_id"), "logged_at": wall_clock(exchange_now())}
     # Rejects are a sliver of every scan task's rows, and would otherwise be written as that many tiny files.
-    appended = errors.append(error_records(rejects.hint("rebalance"), run_id).withColumns(stamps), label).count()
-    log.info("%d rejects logged for run %d", appended, run_id)
-    return appended
+    return errors.append(error_records(rejects.hint("rebalance"), run_id).withColumns(stamps), label)
 
 
 def insert_bars(warehouse: Warehouse, keyed: DataFrame, label: str, date_ids: Iterable[int] | None = None) -> int:
@@ -151,28 +156,30 @@ def insert_bars(warehouse: Warehouse, keyed: DataFrame, label: str, date_ids: It
 
 def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[[Run], None] | None) -> None:
     """Do a run's writes, filling in its counters as they become known."""
-    tickers = batch.raw.select("ticker").dropna().distinct() if batch.tickers is None else batch.tickers
-    run.tickers_fetched = tickers.count()
-    clean, rejects = validate(batch.raw)
-    keyed = keyed_bars(warehouse, clean).drop("ticker").persist()
-    try:
+    raw, tickers = batch
+    clean, rejects = validate(raw)
+    if tickers is not None:
+        run.tickers_fetched = tickers.count()
+        rejects = of_tickers(rejects, tickers)
+    with cached(keyed_bars(warehouse, clean, tickers)) as keyed:
         delivered, unknown = F.col("delivered_rows"), F.col("stock_id").isNull() | F.col("date_id").isNull()
-        clean_rows, unresolved_rows, date_ids = keyed.agg(
-            F.sum(delivered), F.sum(F.when(unknown, delivered)), F.collect_set("date_id")
-        ).first()
-        run.rows_rejected = log_rejects(warehouse, rejects, run.run_id, run.label)
+        tally = keyed.agg(F.sum(delivered), F.sum(F.when(unknown, delivered)), F.collect_set("date_id"))
+        clean_rows, unresolved_rows, date_ids = tally.first()
+        logged = log_rejects(warehouse, rejects, run.run_id, run.label)
+        run.rows_rejected, run.rows_unresolved = logged.count(), unresolved_rows or 0
         run.rows_fetched = (clean_rows or 0) + run.rows_rejected
-        run.rows_unresolved = unresolved_rows or 0
+        if tickers is None:
+            run.tickers_fetched = keyed.select("ticker").union(logged.select("ticker")).dropna().distinct().count()
         if before_insert:
             before_insert(run)
         run.rows_inserted = insert_bars(warehouse, keyed, run.label, date_ids)
-    finally:
-        keyed.unpersist()
 
 
-def _try_refresh(warehouse: Warehouse, today: date) -> None:
+def _try_refresh(warehouse: Warehouse, today: date) -> bool:
     """The bars are stored by now, so a snapshot that cannot be rebuilt must not fail the run."""
     try:
         refresh_snapshot(warehouse, today)
     except Exception:
         log.warning("the snapshot was not refreshed", exc_info=True)
+        return False
+    return True

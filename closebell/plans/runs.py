@@ -34,6 +34,7 @@ class Run:
     rows_inserted: int = 0
     rows_rejected: int = 0
     rows_unresolved: int = 0
+    snapshot_refreshed: bool = False
     duration_seconds: float | None = None
     error_message: str | None = None
     started: float = field(default_factory=time.monotonic, repr=False)

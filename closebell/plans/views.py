@@ -36,11 +36,12 @@ _SECTOR_OVERVIEW = """
 WITH anomalies AS (SELECT ticker, count(*) AS days FROM vw_volume_anomalies GROUP BY ticker)
 SELECT sector, sum(stocks) AS stocks, sum(gainers) AS gainers, sum(anomaly_days) AS anomaly_days, sum(weeks) AS weeks
 FROM (
-    SELECT sector, 1, 0, coalesce(days, 0), 0 FROM mv_stock_snapshot LEFT JOIN anomalies USING (ticker)
+    SELECT sector, count(*), 0, coalesce(sum(days), 0), 0
+    FROM mv_stock_snapshot LEFT JOIN anomalies USING (ticker) GROUP BY sector
     UNION ALL
-    SELECT sector, 0, 1, 0, 0 FROM vw_top_movers_30d WHERE return_30d_pct > 0
+    SELECT sector, 0, count(*), 0, 0 FROM vw_top_movers_30d WHERE return_30d_pct > 0 GROUP BY sector
     UNION ALL
-    SELECT sector, 0, 0, 0, 1 FROM vw_sector_weekly_performance
+    SELECT sector, 0, 0, 0, count(*) FROM vw_sector_weekly_performance GROUP BY sector
 ) AS counted(sector, stocks, gainers, anomaly_days, weeks)
 GROUP BY sector
 """

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import wall_clock
 from closebell.operators.snapshot import leaders
 from closebell.plans.ingest import FeedReader, backfill, ingest_feed
+from closebell.plans.maintenance import refresh_snapshot
 from closebell.plans.monitoring import Alert, HealthReport, monitor_after_load, pass_gate
 from closebell.plans.runs import Run
 from closebell.plans.setup import set_up
@@ -26,8 +27,12 @@ def build_warehouse(warehouse: Warehouse, read_feed: FeedReader, watchlist: Data
 
 def ingest_then_report(warehouse: Warehouse, read_feed: FeedReader, watchlist: DataFrame, today: date) -> DataFrame:
     """Load the day, pass the gate and return the stored snapshot's leaders. A failure raises and stops the rest."""
-    ingest_feed(warehouse, read_feed, watchlist, today).raise_if_failed()
+    run = ingest_feed(warehouse, read_feed, watchlist, today)
+    run.raise_if_failed()
     pass_gate(warehouse)
+    if not run.snapshot_refreshed:
+        # A load tolerates a stale snapshot, but a report from it would be wrong.
+        refresh_snapshot(warehouse, today)
     return leaders(warehouse.read(SNAPSHOT_TABLE))
 
 

@@ -81,7 +81,10 @@ GROUP BY file_id
 
 
 def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row with the first rule that it breaks; clean rows have no ``error_type``."""
+    """Every feed row with the first rule that it breaks; clean rows have no ``error_type``.
+
+    These are the two outputs of :func:`closebell.operators.validation.validate` together, from a single scan.
+    """
     return with_error_type(raw_bars(Tables(spark, data_dir).read("price_feed"))).drop("landed_at")
 
 

@@ -1,5 +1,6 @@
 """Queries that load bars into a warehouse of their own and return what they stored."""
 
+import logging
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -26,6 +27,8 @@ from closebell.settings import BACKFILL_DAYS
 from closebell.sources.feed import raw_bars
 from closebell.sources.warehouse import Tables, Warehouse
 
+log = logging.getLogger(__name__)
+
 _COUNTERS = ("rows_fetched", "rows_inserted", "rows_rejected")
 
 
@@ -206,8 +209,9 @@ def error_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     run_id = warehouse.table("ingest_runs").highest("run_id") + 1
     rejects = validate(raw_bars(Tables(spark, data_dir).read("price_feed"))).rejects
-    ingest.log_rejects(warehouse, rejects, run_id, f"run-{run_id}")
-    return warehouse.table("error_log").read_added().drop("error_id", "logged_at")
+    logged = ingest.log_rejects(warehouse, rejects, run_id, f"run-{run_id}")
+    log.info("%d rejects appended to the error log", logged.count())
+    return logged.drop("error_id", "logged_at")
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, max_move: float = 1.0) -> DataFrame:

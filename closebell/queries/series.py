@@ -76,7 +76,8 @@ FROM {_ALL_INDICATORS}
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-, 50- and 200-bar exponential moving averages of every bar."""
-    return by_ticker(spark, data_dir, smoothing.exponential_averages)
+    tables = Tables(spark, data_dir)
+    return smoothing.exponential_averages(tables.bars(), tables.stocks())
 
 
 EXPONENTIAL_AVERAGES_SQL = f"""

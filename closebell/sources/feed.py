@@ -23,6 +23,8 @@ FEED_FORMATS = {
     "csv": {"mode": "DROPMALFORMED", "header": "true"},
 }
 
+_SHORT_RANGE = timedelta(days=31)
+
 
 def read_feed(
     spark: SparkSession, paths: str | Sequence[str], file_format: str = "parquet", *, skip_broken_files: bool = False
@@ -54,14 +56,28 @@ def listed_tickers(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(names).alias("ticker"))
 
 
-def fetch(feed: DataFrame, tickers: DataFrame, start: date, end: date) -> DataFrame:
-    """The raw bars of some tickers with a trade date from ``start`` to ``end``.
+def dated_between(feed: DataFrame, start: date, end: date) -> DataFrame:
+    """The raw bars with a trade date from ``start`` to ``end``.
 
-    The range is stated on the feed's own stamp, not on the derived date, so that it reaches the file scan.
+    Spark cannot skip Parquet data by a zoneless timestamp. For a short range, one narrow scan therefore finds
+    the span of landing numbers that holds its rows. Every later scan skips the rest of the feed by that span.
     """
     stamp = F.col("bar_ts")
     in_range = feed.where((stamp >= utc_start_of(start)) & (stamp < utc_start_of(end + timedelta(days=1))))
-    return join_skewed(raw_bars(in_range), tickers, ["ticker"], "left_semi", spread_by="feed_id")
+    if end - start <= _SHORT_RANGE:
+        first_id, last_id = in_range.agg(F.min("feed_id"), F.max("feed_id")).first()
+        in_range = in_range.where(F.col("feed_id").between(F.lit(first_id), F.lit(last_id)))
+    return raw_bars(in_range)
+
+
+def of_tickers(raw: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The raw bars whose ticker is among ``tickers``, compared verbatim."""
+    return join_skewed(raw, tickers, ["ticker"], "left_semi", spread_by="feed_id")
+
+
+def fetch(feed: DataFrame, tickers: DataFrame, start: date, end: date) -> DataFrame:
+    """The raw bars of some tickers over a range of trade dates, repeats included."""
+    return of_tickers(dated_between(feed, start, end), tickers)
 
 
 def union_batches(spark: SparkSession, batches: Sequence[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ Layouts differ from file to file, which Spark's CSV reader cannot follow in one
 resolved to field positions once, and its lines are then split and typed with built-in expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.barrier import fields_once
@@ -27,6 +27,8 @@ HEADINGS = {
 }
 OPTIONAL_COLUMNS = ("prev_close",)
 
+_LINES_PER_CHUNK = 10_000
+
 # How a value of each type must be written. Spark's casts alone would also accept "1d" or a bare year.
 _SPELLINGS = {
     TIMESTAMP: r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z",
@@ -56,7 +58,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """
     texts = (F.get("cells", F.col("at")[name] - 1).alias(name) for name in HEADINGS)
     complete = F.when(F.col("line") != "", F.size("cells") == F.col("width")).alias("complete")
-    cells = _lines(files).withColumn("cells", F.split("line", ","))
+    # Parsing costs far more than moving a line, and one task should not be left with all of a very long file.
+    dealt = _lines(files).repartition("file_id", F.floor(F.col("line_number") / _LINES_PER_CHUNK))
+    cells = dealt.withColumn("cells", F.split("line", ","))
     named = cells.select("file_id", "landed_at", "readable", "line_number", fields_once(F.struct(complete, *texts)))
     values = {name: F.when(F.col(name) != "", F.col(name).try_cast(PRICE_FEED[name].dataType)) for name in HEADINGS}
     well_formed = F.array_join(F.array(*_TYPES), ",", "").rlike(_TYPED_FIELDS)

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebell.session import temporary_settings
 from closebell.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,3 +41,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{temporary_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. The lineage stays, so lost partitions are computed again."""
+    # By default Spark does not merge the small partitions of a result that it caches.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -11,6 +11,7 @@ from closebell.operators.snapshot import STOCK_ATTRIBUTES, stock_measures
 from closebell.operators.star import dated_bars, with_stock
 from closebell.schemas import DATE, DOUBLE, INT, LONG, PRICE, STRING, declare
 from closebell.settings import RETURN_LAGS, SMA_LENGTHS
+from closebell.sources.scratch import cached
 from closebell.sources.stored_table import StoredTable
 from closebell.sources.warehouse import Tables
 from closebell.streaming.job import StreamJob
@@ -75,10 +76,7 @@ def indicators(facts: DataFrame, dimensions: Tables, closes: StoredTable, target
     def store(batch: DataFrame, label: str) -> None:
         touched = closes.append(batch, label).select("stock_id").distinct()
         series = closes.read().join(touched, "stock_id", "left_semi")
-        fresh = with_stock(technicals(series), dimensions.stocks(), "ticker").persist()
-        try:
+        with cached(with_stock(technicals(series), dimensions.stocks(), "ticker")) as fresh:
             target.upsert(fresh, ["ticker"], label)
-        finally:
-            fresh.unpersist()
 
     return StreamJob(dated_bars(facts, dimensions.calendar()).select(*CLOSES.names), store)

@@ -1,15 +1,16 @@
 """What all streaming jobs share: reading a landing folder, and handing each batch to a writer exactly once."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from closebell.session import temporary_settings
 from closebell.sources import filesystem
+from closebell.sources.scratch import cached
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
@@ -41,7 +42,8 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(lambda batch, number: self._handle(batch, number, checkpoint))
-        with _session_settings(self.rows.sparkSession, settings):
+        # A stream takes a copy of the session as it starts, and so keeps these settings.
+        with temporary_settings(self.rows.sparkSession, settings):
             return writer.trigger(**trigger).start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def _handle(self, batch: DataFrame, number: int, checkpoint: str) -> None:
@@ -52,21 +54,6 @@ class StreamJob:
             self.store(batch, label)
             return
         # State advances only when a batch is computed, so that must happen once and in full, whatever is stored.
-        try:
-            if batch.persist().count():
+        with cached(batch):
+            if batch.count():
                 self.store(batch, label)
-        finally:
-            batch.unpersist()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream takes a copy of the session as it starts, and keeps them."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

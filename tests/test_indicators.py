@@ -77,7 +77,8 @@ def test_exponential_averages_carry_on_across_arrow_batches(spark):
         level = prices[0]
         expected += [level := 0.4 * close + 0.6 * level for close in prices]
     rows = [row for stock_id, prices in closes.items() for row in series(prices, stock_id)]
-    smoothed = smoothing.exponential_averages(bars(session, rows), [4]).orderBy("stock_id", "trade_date")
+    listed = stocks(session, [stock(n, f"T{n}") for n in closes])
+    smoothed = smoothing.exponential_averages(bars(session, rows), listed, [4]).orderBy("ticker", "trade_date")
     assert values(smoothed, "ema_4") == pytest.approx(expected)
 
 

@@ -72,6 +72,17 @@ def test_a_run_is_open_while_it_works_and_a_snapshot_error_does_not_fail_it(ware
     assert audited(warehouse, *COUNTERS) == [(8, "SUCCESS", 1, 1, 1, 0)]
 
 
+def test_the_report_is_never_read_from_a_stale_snapshot(warehouse, monkeypatch):
+    monkeypatch.setattr(ingest, "refresh_snapshot", fail)
+    leaders = workflows.ingest_then_report(*inputs(warehouse, delivery(close=99.0)))
+    assert values(leaders)[0] == (1, "AAA", 10.0)
+
+
+def test_a_load_survives_the_loss_of_its_cached_rows(warehouse):
+    ingest.ingest_feed(*inputs(warehouse, delivery()), before_insert=lambda run: warehouse.spark.catalog.clearCache())
+    assert audited(warehouse, *COUNTERS) == [(8, "SUCCESS", 3, 1, 1, 0)]
+
+
 def test_an_empty_ticker_list_loads_nothing(warehouse):
     ingest.ingest_feed(*inputs(warehouse, delivery()), tickers=[])
     assert audited(warehouse, *COUNTERS) == [(8, "SUCCESS", 0, 0, 0, 0)]

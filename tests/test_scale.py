@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell.operators import ranking
 from closebell.operators.components import component_roots
 from closebell.operators.skew import join_skewed
-from closebell.queries import feed, health, market, series, serving
+from closebell.queries import feed, health, market, series, serving, stages
 from closebell.schemas import DOUBLE, LONG, declare
 from tests.builders import frame, unordered, values
 
@@ -104,8 +104,9 @@ def test_ranges_and_totals_need_no_cross_join(no_broadcast, data_dir, query):
 
 
 def test_date_ranges_and_columns_reach_the_scans(no_broadcast, data_dir):
-    movers, scan = plan(market.movers_30d, no_broadcast, data_dir), plan(feed.feed_scan, no_broadcast, data_dir)
+    movers, scan = (plan(query, no_broadcast, data_dir) for query in (market.movers_30d, stages.watchlist_scan))
     assert "In(date_id" in movers and "ReadSchema: struct<stock_id:bigint,date_id:bigint,close:decimal(12,4)>" in movers
+    assert "GreaterThanOrEqual(feed_id" in scan and "LessThanOrEqual(feed_id" in scan
     assert "GreaterThanOrEqual(bar_ts" in scan and "EqualTo(series,EQ)" in scan and "remark" not in scan
 
 
