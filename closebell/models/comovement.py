@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from closebell.functions.matrices import to_matrix
 from closebell.models.return_series import ReturnSeries
 from closebell.operators.components import component_roots
+from closebell.operators.joins import join_skewed
 from closebell.operators.similarity import Search, similar_pairs, spanning_links
-from closebell.operators.skew import join_skewed
 
 PAIR_SEARCH = Search(threshold=0.8, miss_chance=0.02)
 

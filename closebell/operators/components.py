@@ -6,7 +6,7 @@ Chains of any length collapse in about a logarithmic number of steps, and no ste
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import join_skewed
+from closebell.operators.joins import join_skewed
 from closebell.sources.scratch import materialize
 
 

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds a large share of the rows."""
+"""Joins that check the size of what they broadcast, and stay balanced when one key holds much of the rows."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def prefiltered(rows: DataFrame, keys: DataFrame, *, bounded_by: DataFrame) -> DataFrame:
+    """Ahead of a join with ``keys``, drop the ``rows`` that cannot match, if that can be done without a shuffle.
+
+    ``keys`` has no more rows than the table ``bounded_by``. Spark cannot tell so after a join, and would shuffle
+    all of ``rows`` for a handful of keys. If that table is too large to broadcast, nothing is dropped.
+    """
+    if fits_broadcast(bounded_by) and not fits_broadcast(rows):
+        return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    return rows
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,

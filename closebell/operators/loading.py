@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.exact import stored_price
+from closebell.operators.joins import prefiltered
 from closebell.operators.validation import validate
 from closebell.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 
@@ -27,7 +28,9 @@ def valid_deliveries(raw: DataFrame) -> DataFrame:
 
 def not_yet_stored(keyed: DataFrame, facts: DataFrame) -> DataFrame:
     """The bars whose stock and day the fact table lacks."""
-    return keyed.join(facts.select("stock_id", "date_id"), ["stock_id", "date_id"], "left_anti")
+    key = ["stock_id", "date_id"]
+    stored = prefiltered(facts.select(*key), keyed.select(*key), bounded_by=keyed.select(*key))
+    return keyed.join(stored, key, "left_anti")
 
 
 def fact_values(keyed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.operators.indicators import technicals, with_report_averages
-from closebell.operators.skew import ROWS_PER_LANE, join_skewed
+from closebell.operators.joins import ROWS_PER_LANE, join_skewed, prefiltered
 from closebell.schemas import BAR_VALUES
 from closebell.settings import BARS_PER_YEAR, HISTORY_DAYS, TECHNICALS_DAYS
 
@@ -53,7 +53,8 @@ def histories(requests: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFr
     asked = _for_known_stocks(requests, "history", stocks).select(
         "request_id", "ticker", "stock_id", first_day.alias("first_day"), last_day.alias("last_day")
     )
-    matched = _bars_in_ranges(asked, bars.select("stock_id", "trade_date", *BAR_VALUES), spread_by="request_id")
+    needed = prefiltered(bars, asked.select("stock_id"), bounded_by=requests)
+    matched = _bars_in_ranges(asked, needed.select("stock_id", "trade_date", *BAR_VALUES), spread_by="request_id")
     return with_report_averages(matched.select("request_id", "ticker", "trade_date", *BAR_VALUES), key="request_id")
 
 
@@ -69,7 +70,7 @@ def indicators(requests: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataF
         (last_day.cast("long") - lookback).alias("first_day"),
         last_day.alias("last_day"),
     )
-    closes = bars.select("stock_id", "trade_date", "close")
+    closes = prefiltered(bars, asked.select("stock_id"), bounded_by=requests).select("stock_id", "trade_date", "close")
     matched = _bars_in_ranges(asked.select(*question).distinct(), closes, spread_by="first_day")
     answers = technicals(matched.select(F.struct(*question).alias("question"), "trade_date", "close"), key="question")
     answers = answers.select("question.*", *answers.columns[1:])
@@ -82,15 +83,16 @@ def point_in_time_quotes(requests: DataFrame, bars: DataFrame, stocks: DataFrame
     A bar is the answer from its load time until a newer bar is loaded. Those periods do not overlap, so each
     request matches one at most.
     """
+    known = _for_known_stocks(requests, "quote", stocks)
     newer = Window.partitionBy("stock_id").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     shown_from, shown_until = F.col("created_at"), F.col("shown_until")
     first_request = requests.agg(F.min("requested_at")).scalar()
     periods = (
-        bars.where(shown_from.isNotNull())
+        prefiltered(bars, known.select("stock_id"), bounded_by=requests)
+        .where(shown_from.isNotNull())
         .select("stock_id", "trade_date", "close", shown_from, F.min(shown_from).over(newer).alias("shown_until"))
         .where(shown_until.isNull() | ((shown_from < shown_until) & (first_request < shown_until)))
     )
-    known = _for_known_stocks(requests, "quote", stocks).drop("kind", "from_date", "to_date", "lookback_days")
     moment = F.col("requested_at")
     shown = (shown_from <= moment) & (shown_until.isNull() | (moment < shown_until))
     answered = join_skewed(

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from closebell.functions.barrier import fields_once
 from closebell.functions.dates import wall_clock
 from closebell.functions.text import plain_decimal
+from closebell.operators.joins import prefiltered
 from closebell.operators.validation import INVALID_PRICE, NULL_CLOSE, OHLC_INVALID, daily_move, nan_to_null
 from closebell.schemas import BAR_KEY, DOUBLE, RAW_BAR_COLUMNS, STRING, declare
 
@@ -91,9 +92,11 @@ def reject_recovery(errors: DataFrame, bars: DataFrame, stocks: DataFrame) -> Da
         F.min("first_logged_at").alias("first_logged_at"),
         F.max("last_logged_at").alias("last_logged_at"),
     )
-    stored = bars.select("stock_id", "trade_date", F.col("close").alias("stored_close"))
+    key, ids = ["stock_id", "trade_date"], stocks.select("ticker", "stock_id")
+    logged = errors.select(*BAR_KEY)
+    stored = prefiltered(bars, logged.join(ids, "ticker").select(*key), bounded_by=logged)
     return (
-        per_bar.join(stocks.select("ticker", "stock_id"), "ticker", "left")
-        .join(stored, ["stock_id", "trade_date"], "left")
+        per_bar.join(ids, "ticker", "left")
+        .join(stored.select(*key, F.col("close").alias("stored_close")), key, "left")
         .select(*per_bar.columns, F.col("stored_close").isNotNull().alias("recovered"), "stored_close")
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import join_skewed
+from closebell.operators.joins import join_skewed
 from closebell.sources.scratch import materialize
 
 

@@ -10,8 +10,8 @@ from closebell.functions.exact import percent_change, ticks
 from closebell.functions.moments import Moments, is_spike
 from closebell.functions.series import whole_series
 from closebell.operators.indicators import positive_returns, with_trend
+from closebell.operators.joins import join_skewed
 from closebell.operators.ranking import with_weight_before
-from closebell.operators.skew import join_skewed
 from closebell.operators.star import with_stock
 from closebell.settings import MONTH_DAYS, YEAR_DAYS
 from closebell.sources.scratch import materialize

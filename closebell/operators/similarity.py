@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.functions.matrices import connect, to_matrix, to_vectors
-from closebell.operators.skew import join_skewed
+from closebell.operators.joins import join_skewed
 from closebell.schemas import DOUBLE, declare
 from closebell.sources.scratch import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import join_skewed
+from closebell.operators.joins import join_skewed
 
 
 def dated_bars(facts: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -40,6 +40,14 @@ class Batch(NamedTuple):
     tickers: DataFrame | None = None
 
 
+class _Tally(NamedTuple):
+    """The clean rows behind some keyed bars, how many of those are unresolved, and the days that they fall on."""
+
+    rows: int
+    unresolved_rows: int
+    date_ids: list[int]
+
+
 def run_ingest(
     warehouse: Warehouse,
     read_batch: Callable[[], Batch],
@@ -63,7 +71,8 @@ def run_ingest(
         run.status, run.error_message = FAILED, str(error)
         log.error("run %d stopped: %s", run.run_id, run.error_message.partition("\n")[0])
     else:
-        run.status, run.error_message = PARTIAL if run.rows_rejected else SUCCESS, None
+        run.status = PARTIAL if run.rows_rejected else SUCCESS
+        run.error_message = None
         run.snapshot_refreshed = _try_refresh(warehouse, today)
     close_run(warehouse, run)
     log.info("%s", run)
@@ -118,20 +127,25 @@ def ingest_files(warehouse: Warehouse, files: DataFrame | str, today: date) -> R
 def replay_quarantine(warehouse: Warehouse, max_move: float) -> int:
     """Insert the quarantined bars that pass under another move limit, and return how many. The log is kept."""
     clean = validate(quarantined_bars(warehouse.read("error_log")), max_move).clean
-    inserted = insert_bars(warehouse, keyed_bars(warehouse, clean), f"replay-{uuid.uuid4().hex}")
+    inserted = load_clean_rows(warehouse, clean, f"replay-{uuid.uuid4().hex}")
     log.info("%d bars recovered from the error log", inserted)
     return inserted
 
 
+def load_clean_rows(warehouse: Warehouse, clean: DataFrame, label: str) -> int:
+    """Insert the new bars among rows that are validated already, outside any run, and return how many."""
+    with cached(keyed_bars(warehouse, clean)) as keyed:
+        return insert_bars(warehouse, keyed, _tally(keyed).date_ids, label)
+
+
 def keyed_bars(tables: Tables, clean: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
     """The first clean delivery of each bar of ``tickers``, or of all, with its ids where the dimensions have them.
 
-    Repeats are collapsed before any join, which leaves no ticker more rows than it has dates.
+    Repeats are collapsed before any join that shuffles, which leaves no ticker more rows than it has dates.
     """
     bars = first_deliveries(clean)
     if tickers is not None:
-        # An inner join, because Spark would move a semi join back below the aggregate.
-        bars = bars.join(tickers, "ticker")
+        bars = bars.join(tickers, "ticker", "left_semi")
     return resolve_keys(bars, tables.stocks(), tables.calendar(), repeats=False)
 
 
@@ -143,11 +157,8 @@ def log_rejects(warehouse: Warehouse, rejects: DataFrame, run_id: int, label: st
     return errors.append(error_records(rejects.hint("rebalance"), run_id).withColumns(stamps), label)
 
 
-def insert_bars(warehouse: Warehouse, keyed: DataFrame, label: str, date_ids: Iterable[int] | None = None) -> int:
-    """Append the resolved bars that are not stored yet, and return how many.
-
-    Given the ``date_ids`` of the bars, only those days' stored keys are read.
-    """
+def insert_bars(warehouse: Warehouse, keyed: DataFrame, date_ids: Iterable[int], label: str) -> int:
+    """Append the resolved bars that are not stored yet, and return how many. Only their days' keys are read."""
     facts = warehouse.table("fact_prices")
     new = in_storage_order(not_yet_stored(resolved(keyed), warehouse.facts(date_ids)))
     stamps = {"price_id": facts.unused_ids("price_id"), "created_at": wall_clock(exchange_now())}
@@ -162,17 +173,22 @@ def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[
         run.tickers_fetched = tickers.count()
         rejects = of_tickers(rejects, tickers)
     with cached(keyed_bars(warehouse, clean, tickers)) as keyed:
-        delivered, unknown = F.col("delivered_rows"), F.col("stock_id").isNull() | F.col("date_id").isNull()
-        tally = keyed.agg(F.sum(delivered), F.sum(F.when(unknown, delivered)), F.collect_set("date_id"))
-        clean_rows, unresolved_rows, date_ids = tally.first()
+        tally = _tally(keyed)
         logged = log_rejects(warehouse, rejects, run.run_id, run.label)
-        run.rows_rejected, run.rows_unresolved = logged.count(), unresolved_rows or 0
-        run.rows_fetched = (clean_rows or 0) + run.rows_rejected
+        run.rows_rejected = logged.count()
+        run.rows_fetched = tally.rows + run.rows_rejected
+        run.rows_unresolved = tally.unresolved_rows
         if tickers is None:
             run.tickers_fetched = keyed.select("ticker").union(logged.select("ticker")).dropna().distinct().count()
         if before_insert:
             before_insert(run)
-        run.rows_inserted = insert_bars(warehouse, keyed, run.label, date_ids)
+        run.rows_inserted = insert_bars(warehouse, keyed, tally.date_ids, run.label)
+
+
+def _tally(keyed: DataFrame) -> _Tally:
+    rows, unknown = F.col("delivered_rows"), F.col("stock_id").isNull() | F.col("date_id").isNull()
+    totals = keyed.agg(F.sum(rows), F.sum(F.when(unknown, rows)), F.collect_set("date_id")).toDF(*_Tally._fields)
+    return _Tally(*totals.fillna(0).first())
 
 
 def _try_refresh(warehouse: Warehouse, today: date) -> bool:

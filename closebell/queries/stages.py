@@ -150,8 +150,7 @@ FROM feed_bars JOIN dim_stock USING (ticker) JOIN dim_date ON full_date = trade_
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert every clean bar of the feed that is not stored yet, and return those bars."""
     warehouse = working_copy(spark, data_dir)
-    keyed = ingest.keyed_bars(warehouse, validation.validate(_raw(spark, data_dir)).clean)
-    ingest.insert_bars(warehouse, keyed, "whole-feed")
+    ingest.load_clean_rows(warehouse, validation.validate(_raw(spark, data_dir)).clean, "whole-feed")
     return inserted_bars(warehouse)
 
 

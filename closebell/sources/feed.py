@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import trade_date, utc_start_of
-from closebell.operators.skew import join_skewed
+from closebell.operators.joins import join_skewed
 from closebell.operators.validation import nan_to_null
 from closebell.schemas import PRICE_FEED, RAW_BAR_COLUMNS
 from closebell.settings import EQUITY_SERIES

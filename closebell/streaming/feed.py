@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import event_day, exchange_now
+from closebell.operators.joins import join_skewed
 from closebell.operators.loading import first_deliveries, valid_deliveries
 from closebell.operators.quality import PASS, WARN
-from closebell.operators.skew import join_skewed
 from closebell.operators.validation import ERROR_TYPES, with_error_type
 from closebell.operators.volume import spikes
 from closebell.plans.ingest import Batch, run_ingest

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import wall_clock
-from closebell.operators.skew import estimated_bytes
+from closebell.operators.joins import estimated_bytes
 from closebell.sources.scratch import scratch_path, temporary_folder
 from closebell.streaming.job import StreamJob, read_landing
 

@@ -12,8 +12,9 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries a failed task once, in a zone with daylight saving to expose any use of it."""
     config = {
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

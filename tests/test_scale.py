@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from closebell.operators import ranking
 from closebell.operators.components import component_roots
-from closebell.operators.skew import join_skewed
+from closebell.operators.joins import join_skewed, prefiltered
+from closebell.operators.loading import not_yet_stored
+from closebell.plans.ingest import keyed_bars
 from closebell.queries import feed, health, market, series, serving, stages
 from closebell.schemas import DOUBLE, LONG, declare
+from closebell.sources.feed import raw_bars, watched_tickers
+from closebell.sources.warehouse import Tables
 from tests.builders import frame, unordered, values
 
 
@@ -41,6 +45,17 @@ def test_a_hot_key_is_dealt_over_several_tasks_even_as_exact_copies(no_broadcast
     assert max(per_task) <= sum(per_task) / 2
 
 
+@pytest.mark.parametrize(("bound", "remaining"), [(10, 2), (10**9, 2_000_000)])
+def test_a_prefilter_is_broadcast_only_under_a_small_bound(spark, bound, remaining):
+    assert prefiltered(spark.range(2_000_000), spark.range(2), bounded_by=spark.range(bound)).count() == remaining
+
+
+def test_a_small_batch_is_checked_against_a_large_fact_table(spark):
+    facts = spark.range(2_000_000).selectExpr("id div 100 AS stock_id", "id % 100 AS date_id")
+    batch = spark.range(98, 102).selectExpr("7L AS stock_id", "id AS date_id")
+    assert unordered(not_yet_stored(batch, facts)) == [(7, 100), (7, 101)]
+
+
 @pytest.fixture
 def many_ranges(spark):
     session = spark.newSession()
@@ -110,5 +125,14 @@ def test_date_ranges_and_columns_reach_the_scans(no_broadcast, data_dir):
     assert "GreaterThanOrEqual(bar_ts" in scan and "EqualTo(series,EQ)" in scan and "remark" not in scan
 
 
+def test_a_load_collapses_repeats_before_its_first_shuffle(no_broadcast, data_dir):
+    def keyed(spark, folder):
+        tables = Tables(spark, folder)
+        return keyed_bars(tables, raw_bars(tables.read("price_feed")), watched_tickers(tables.read("watchlist")))
+
+    above_the_feed = plan(keyed, no_broadcast, data_dir).partition("price_feed.parquet")[0]
+    assert "partial_min_by" in above_the_feed.rpartition("Exchange")[2]
+
+
 def test_sector_movers_are_cut_down_before_they_are_shuffled_by_sector(no_broadcast, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan(market.sector_movers, no_broadcast, data_dir))

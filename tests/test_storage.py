@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -97,6 +98,19 @@ def test_new_ids_are_distinct_and_above_the_stored_ones(spark, table):
     assert len(set(ids)) == 50 and ids[0] > 70
 
 
+def test_tasks_that_die_while_writing_neither_lose_nor_double_rows_or_ids(spark, table):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    notes = spark.range(100).select(F.col("id").cast("string").alias("note"))
+    flaky = notes.mapInArrow(die_on_first_attempt, notes.schema).withColumn("id", table.unused_ids("id"))
+    stored = table.append(flaky, "first")
+    assert unordered(stored, "note") == sorted(map(str, range(100)))
+    assert len(set(unordered(stored, "id"))) == 100
+
+
 def test_a_label_cannot_leave_the_table_folder(table):
     with pytest.raises(ValueError, match="label"):
         table.append(rows(table), "../elsewhere")
