@@ -44,6 +44,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    file_system, origin = _resolve(spark, source)
+    _, destination = _resolve(spark, target)
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new name under ``parent``, to be removed when this application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

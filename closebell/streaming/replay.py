@@ -2,11 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import wall_clock
 from closebell.operators.joins import estimated_bytes
+from closebell.session import temporary_settings
+from closebell.sources import filesystem
 from closebell.sources.scratch import scratch_path, temporary_folder
 from closebell.streaming.job import StreamJob, read_landing
 
@@ -20,19 +22,24 @@ class Replay:
     """All of ``rows``, unchanged, landing in deliveries of about equal size in the order of a non-null column."""
 
     def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES):
-        spark = rows.sparkSession
-        self._folder = temporary_folder(spark, "landing")
-        self._deliveries = _cut(rows, order, deliveries)
-        self._landed = 0
+        self._spark = spark = rows.sparkSession
+        self._landing = temporary_folder(spark, "landing")
+        self._waiting = f"{temporary_folder(spark, 'deliveries')}/waiting"
+        numbered = rows.withColumn("delivery", _delivery_number(rows, order, deliveries))
+        # With a file open for each delivery, a task need not sort its rows by delivery first.
+        with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+            numbered.write.partitionBy("delivery").parquet(self._waiting)
+        written = filesystem.list_names(spark, self._waiting)
+        self._to_land = [name for n in range(deliveries) if (name := f"delivery={n}") in written]
         self.size_in_bytes = estimated_bytes(rows)
-        self.stream = read_landing(spark, self._folder, rows.schema)
+        self.stream = read_landing(spark, self._landing, rows.schema)
 
     def land_next(self) -> bool:
-        """Write the next delivery into the landing folder. False if there was none left."""
-        if self._landed == len(self._deliveries):
+        """Put the next delivery into the landing folder. False if there was none left."""
+        if not self._to_land:
             return False
-        self._deliveries[self._landed].write.parquet(f"{self._folder}/delivery-{self._landed:04d}")
-        self._landed += 1
+        name = self._to_land.pop(0)
+        filesystem.move(self._spark, f"{self._waiting}/{name}", f"{self._landing}/{name}")
         return True
 
 
@@ -50,11 +57,8 @@ def run_replayed(job: StreamJob, *replays: Replay) -> None:
         job.start(checkpoint, state_partitions=partitions).awaitTermination()
 
 
-def _cut(rows: DataFrame, order: str, pieces: int) -> list[DataFrame]:
-    ends = rows.agg(F.percentile_approx(order, [(n + 1) / pieces for n in range(pieces)], 100)).first()[0] or []
-    earlier, rest = [], rows
-    for end in ends[:-1]:
-        reached = F.col(order) <= (wall_clock(end) if isinstance(end, datetime) else F.lit(end))
-        earlier.append(rest.where(reached))
-        rest = rows.where(~reached)
-    return [*earlier, rest]
+def _delivery_number(rows: DataFrame, order: str, deliveries: int) -> Column:
+    shares = [(n + 1) / deliveries for n in range(deliveries)]
+    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    cuts = (wall_clock(end) if isinstance(end, datetime) else F.lit(end) for end in ends[:-1])
+    return sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))

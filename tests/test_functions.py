@@ -1,7 +1,7 @@
 """Column expressions, checked against exact arithmetic and Python's own formatting."""
 
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -80,3 +80,11 @@ def test_the_trading_day_turns_at_half_past_six_utc(spark):
     stamps = [datetime(2026, 6, 11, 18, 30), datetime(2026, 6, 11, 18, 29, 59), datetime(2026, 6, 7, 18, 30), None]
     days = [date(2026, 6, 12), date(2026, 6, 11), date(2026, 6, 8), None]
     assert evaluate(spark, TIMESTAMP, stamps, dates.trade_date(F.col("x"))) == days
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.datetimes(datetime(1700, 1, 1), datetime(2200, 1, 1)), min_size=100, max_size=100))
+def test_a_trade_date_is_the_date_five_and_a_half_hours_later(spark, stamps):
+    stamps = [*stamps, *MOMENTS]
+    days = [(stamp + timedelta(hours=5, minutes=30)).date() for stamp in stamps]
+    assert evaluate(spark, TIMESTAMP, stamps, dates.trade_date(F.col("x"))) == days

@@ -13,8 +13,9 @@ from closebell.plans import ingest
 from closebell.sources.stored_table import StoredTable
 from closebell.sources.warehouse import Tables, Warehouse
 from closebell.streaming import analytics, feed, runs
-from closebell.streaming.job import read_landing
-from tests.builders import TODAY, ago, at, bar, bars, delivery, stocks, traded, unordered, write, write_tables
+from closebell.streaming.job import StreamJob, read_landing
+from closebell.streaming.replay import Replay, run_replayed
+from tests.builders import TODAY, ago, at, bar, bars, delivery, frame, stocks, traded, unordered, write, write_tables
 
 
 class Rig:
@@ -116,6 +117,14 @@ def test_a_bar_alerts_once_with_its_first_qualifying_delivery(rig):
     assert unordered(alerts.read(), "feed_id", "z_score") == [(2, 3.0), (6, pytest.approx(2**63 / 10))]
 
 
+def test_a_replay_delivers_every_row_once_and_in_order(spark):
+    rows = frame(spark, schemas.PRICE_FEED, [delivery(n, day=ago(n // 2)) for n in range(30)])
+    replay, batches = Replay(rows, "landed_at"), []
+    run_replayed(StreamJob(replay.stream, lambda batch, _: batches.append(unordered(batch, "landed_at"))), replay)
+    assert len(batches) == 3
+    assert sum(batches, []) == unordered(rows, "landed_at")
+
+
 EARLY = [bar(ago(1), 12, open=10), bar(TODAY, 5, stock_id=2), bar(ago(9), 8, stock_id=3)]
 LATE = [bar(ago(20), 30), bar(TODAY, 11, volume=None), bar(ago(10), 4, stock_id=3)]
 
