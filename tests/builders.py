@@ -16,6 +16,7 @@ from closebell.schemas import DATE, INT, LONG, PRICE, PRICE_COLUMNS, TIMESTAMP,
 
 TODAY = date(2026, 6, 30)
 NAN = float("nan")
+INPUT_TABLES = schemas.TABLE_SCHEMAS.keys() - {schemas.SNAPSHOT_TABLE}
 
 BARS = declare(
     stock_id=LONG,
@@ -130,8 +131,8 @@ def watchlist(spark: SparkSession, *symbols: str | None) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
-    """A folder with the five stored tables: three stocks, a calendar up to today and otherwise what is given."""
+    """A folder with every input table: three stocks, a calendar up to today and otherwise only what is given."""
     defaults = {"dim_stock": STOCKS, "dim_date": [calendar_day(ago(days)) for days in range(500)]}
-    for name, rows in (dict.fromkeys(schemas.CORE_TABLES, ()) | defaults | tables).items():
+    for name, rows in (dict.fromkeys(INPUT_TABLES, ()) | defaults | tables).items():
         write(folder / f"{name}.parquet", schemas.TABLE_SCHEMAS[name], rows)
     return str(folder)

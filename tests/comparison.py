@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.schemas import SNAPSHOT_TABLE, TABLE_SCHEMAS
+from tests.builders import INPUT_TABLES
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -17,7 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each of the folder's tables."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS.keys() - {SNAPSHOT_TABLE}:
+    for name in INPUT_TABLES:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
 

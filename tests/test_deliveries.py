@@ -50,3 +50,15 @@ def test_coverage_estimates_are_close_to_the_exact_counts(spark, data_dir):
     estimated = unordered(feed_queries.approx_feed_coverage(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2:] for row in estimated] == [pytest.approx(row[2:], rel=0.03, abs=1) for row in exact]
+
+
+def test_coverage_reaches_seven_days_back_and_skips_only_rows_without_a_key(spark):
+    rows = [
+        delivery(1, day=ago(8)),
+        *[delivery(2, "", ago(7), close=None)] * 3,
+        delivery(3, ""),
+        delivery(4, None, ago(3)),
+        delivery(5, bar_ts=None),
+    ]
+    coverage = deliveries.approx_coverage(raw_bars(feed(spark, rows)))
+    assert unordered(coverage) == [(ago(8), 1, 1, 1), (ago(7), 4, 2, 2), (TODAY, 4, 1, 2)]

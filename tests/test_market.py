@@ -7,6 +7,7 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebell.operators import movers, screening, sectors, snapshot, volume
 from closebell.queries import market
@@ -156,3 +157,12 @@ def test_volume_percentiles_are_volumes_of_nearly_the_right_rank(spark, data_dir
             assert value in volumes
             assert bisect_left(volumes, value) <= (share + 0.002) * len(volumes) + 1
             assert bisect_right(volumes, value) >= (share - 0.002) * len(volumes) - 1
+
+
+def test_volume_percentiles_of_a_group_far_larger_than_its_summary(spark):
+    count = 300_000
+    shuffled = F.when(F.col("id") < count, F.col("id") * 7919 % count).alias("volume")
+    rows = spark.range(count + 50).select(F.lit(3).alias("stock_id"), F.lit(TODAY).alias("trade_date"), shuffled)
+    [found] = sectors.volume_percentiles(rows, stocks(spark)).collect()
+    assert found[:3] == (None, date(2026, 6, 1), count)
+    assert found[3:] == pytest.approx([share * count for share in (0.5, 0.9, 0.99)], abs=0.002 * count)

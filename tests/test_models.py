@@ -18,11 +18,17 @@ from closebell.queries.sql_parts import BARS, BY_DATE, LAST_365_DAYS, LAST_400_D
 from closebell.sources.warehouse import Tables
 from tests.builders import TODAY, ago, bar, bars, series, stock, stocks, traded, unordered, values
 from tests.comparison import assert_same_rows, connect
+from tests.planted_market import write_planted_market
+
+
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def folder(request, data_dir, tmp_path_factory):
+    return data_dir if request.param == "sample" else write_planted_market(tmp_path_factory.mktemp("planted"))
 
 
 @pytest.fixture(scope="module")
-def tables(spark, data_dir):
-    return Tables(spark, data_dir)
+def tables(spark, folder):
+    return Tables(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +37,9 @@ def market(tables):
 
 
 @pytest.fixture(scope="module")
-def correlations(data_dir):
+def correlations(folder):
     """The correlation of every two stocks, computed directly."""
-    returns = connect(data_dir).sql(f"WITH {BARS}, {RETURNS} SELECT * FROM returns WHERE {LAST_365_DAYS}").df()
+    returns = connect(folder).sql(f"WITH {BARS}, {RETURNS} SELECT * FROM returns WHERE {LAST_365_DAYS}").df()
     wide = returns.pivot(index="trade_date", columns="ticker", values="r")
     wide = wide.loc[:, wide.count() >= 120].fillna(0)
     return wide.loc[:, wide.nunique() > 1].corr()
@@ -67,9 +73,9 @@ def test_hash_tables_grow_far_slower_than_the_market():
     assert search.hashing(10**8).tables < 10 * search.hashing(10**6).tables
 
 
-def test_groups_do_not_depend_on_how_sectors_are_cut_into_blocks(market, data_dir):
+def test_groups_do_not_depend_on_how_sectors_are_cut_into_blocks(market, folder):
     groups = comovement.comovement_groups(market, replace(comovement.LINK_SEARCH, max_block_rows=2))
-    assert_same_rows(groups.toArrow(), connect(data_dir).sql(learning.COMOVEMENT_GROUPS_SQL))
+    assert_same_rows(groups.toArrow(), connect(folder).sql(learning.COMOVEMENT_GROUPS_SQL))
 
 
 def test_the_market_factor_is_the_first_principal_component(market, correlations):
@@ -99,9 +105,9 @@ def test_flat_and_lonely_stocks(spark):
     assert comovement.correlated_pairs(odd).collect() == []
 
 
-def test_risk_clusters_are_tight_and_stocks_sit_in_their_nearest(spark, data_dir):
-    clustered = learning.stock_risk_clusters(spark, data_dir).toArrow()
-    features = connect(data_dir).sql(f"""
+def test_risk_clusters_are_tight_and_stocks_sit_in_their_nearest(spark, folder):
+    clustered = learning.stock_risk_clusters(spark, folder).toArrow()
+    features = connect(folder).sql(f"""
         WITH {BARS}, moves AS (
             SELECT ticker, trade_date, close / lag(close) OVER w - 1 AS r, close / max(close) OVER w - 1 AS fall,
                    close / lag(close, 126) OVER w - 1 AS gain
@@ -125,9 +131,9 @@ def test_fewer_distinct_stocks_than_clusters(spark, last_closes):
     assert len(set(values(risk_clusters(bars(spark, rows), stocks(spark)), "cluster_id"))) == len(set(last_closes))
 
 
-def test_the_volume_forecast_beats_both_baselines(tables, data_dir):
+def test_the_volume_forecast_beats_both_baselines(tables, folder):
     rows, errors = forecasts.forecast_volume(tables.bars(), tables.stocks(), date(2026, 4, 1))
-    expected = connect(data_dir).sql(f"""
+    expected = connect(folder).sql(f"""
         WITH {BARS}
         SELECT ticker, trade_date, ln(volume) AS log_volume, lag(ln(volume)) OVER w AS previous,
                avg(ln(volume)) OVER (w ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS mean_30
@@ -152,9 +158,9 @@ def test_a_volume_never_changes_its_own_or_earlier_forecasts(spark):
     assert len(before) == 5 and before[:-1] == after[:-1] and before[-1] != after[-1]
 
 
-def test_the_volatility_forecast_beats_the_trailing_volatility(tables, data_dir):
+def test_the_volatility_forecast_beats_the_trailing_volatility(tables, folder):
     rows, errors = forecasts.forecast_volatility(tables.bars(), tables.stocks(), date(2026, 1, 1))
-    expected = connect(data_dir).sql(f"""
+    expected = connect(folder).sql(f"""
         WITH {BARS}, {RETURNS}
         SELECT ticker, trade_date, stddev_samp(r) OVER (w ROWS 20 PRECEDING) * sqrt(252) * 100 AS trailing_pct,
                stddev_samp(r) OVER (w ROWS BETWEEN 1 FOLLOWING AND 21 FOLLOWING) * sqrt(252) * 100 AS realized_pct
