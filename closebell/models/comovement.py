@@ -1,10 +1,11 @@
 """Which stocks move together: close pairs, linked groups, and the movement that all of them share."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.matrices import to_matrix
@@ -12,6 +13,7 @@ from closebell.models.return_series import ReturnSeries
 from closebell.operators.components import component_roots
 from closebell.operators.joins import join_skewed
 from closebell.operators.similarity import Search, similar_pairs, spanning_links
+from closebell.sources.scratch import materialize
 
 PAIR_SEARCH = Search(threshold=0.8, miss_chance=0.02)
 
@@ -26,15 +28,17 @@ def correlated_pairs(series: ReturnSeries, search: Search = PAIR_SEARCH) -> Data
 
 
 def comovement_groups(series: ReturnSeries, search: Search = LINK_SEARCH) -> DataFrame:
-    """Each stock's group: the stocks of its sector that a chain of high correlations leads to."""
-    # As JSON, a null sector is a value like any other and still differs from every name.
-    sector = F.to_json(F.struct("sector")).alias("group")
-    vectors = series.standardized().select(F.col("ticker").alias("id"), sector, "vector")
-    roots = component_roots(spanning_links(vectors, search))
+    """Each stock's group: the stocks of its sector that a chain of high correlations leads to.
+
+    Stocks with the very same series are linked directly, and only one of them takes part in the search.
+    """
+    copies = _copies(series.varying())
+    originals = replace(series, stocks=series.stocks.join(copies, F.col("ticker") == F.col("a"), "left_anti"))
+    vectors = originals.standardized().select(F.col("ticker").alias("id"), _sector_key().alias("group"), "vector")
+    roots = component_roots(spanning_links(vectors, search).unionByName(copies))
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
-    members = vectors.join(roots, F.col("id") == F.col("node"), "left").select(
-        F.col("id").alias("ticker"), F.coalesce("root", "id").alias("group_ticker")
-    )
+    placed = series.varying().join(roots, F.col("ticker") == F.col("node"), "left")
+    members = placed.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))
     return join_skewed(members, sizes, ["group_ticker"], "left", spread_by="ticker").fillna({"group_size": 1})
 
 
@@ -54,6 +58,21 @@ def market_factor(series: ReturnSeries) -> DataFrame:
     return vectors.select("ticker", loading("vector").alias("loading"), F.lit(explained_share).alias("explained_share"))
 
 
+def _sector_key() -> Column:
+    """The sector as JSON, in which a null sector is a value like any other and still differs from every name."""
+    return F.to_json(F.struct("sector"))
+
+
+def _copies(stocks: DataFrame) -> DataFrame:
+    """An edge from each stock ``a`` to the first stock ``b`` of its sector with the same series, if that is another."""
+    halves = (F.xxhash64(F.lit(seed), _sector_key(), "days", "returns") for seed in (0, 1))
+    marked = stocks.select(F.col("ticker").alias("a"), F.array(*halves).alias("fingerprint"))
+    firsts = marked.groupBy("fingerprint").agg(F.min("a").alias("b"), F.count("*").alias("alike"))
+    repeated = materialize(firsts.where(F.col("alike") > 1), "repeated-series")
+    linked = join_skewed(marked, repeated, ["fingerprint"], spread_by="a")
+    return linked.where(F.col("a") != F.col("b")).select("a", "b")
+
+
 def _first_component(vectors: DataFrame, days: int) -> tuple[np.ndarray, float]:
     """The component, signed so that the loadings sum to a positive number, and the mean squared loading."""
 

@@ -29,13 +29,16 @@ class ReturnSeries:
     stocks: DataFrame
     days: list[int]
 
-    def standardized(self) -> DataFrame:
-        """``ticker``, ``sector`` and a ``vector`` whose dot products are correlations. Constant series are left out."""
+    def varying(self) -> DataFrame:
+        """The stocks whose series is not constant, counting the zeros of their missing days."""
         lowest, highest = F.array_min("returns"), F.array_max("returns")
         padded = F.size("returns") < len(self.days)
-        varies = (lowest < highest) | (padded & (highest != 0))
+        return self.stocks.where((lowest < highest) | (padded & (highest != 0)))
+
+    def standardized(self) -> DataFrame:
+        """``ticker``, ``sector`` and a ``vector`` whose dot products are correlations. Constant series are left out."""
         vector = self._vector(lambda matrix: matrix - matrix.mean(axis=1, keepdims=True))
-        return self.stocks.where(varies).select("ticker", "sector", vector)
+        return self.varying().select("ticker", "sector", vector)
 
     def damped(self) -> DataFrame:
         """``ticker``, ``sector`` and a unit ``vector`` in which no single day, such as a split, can dominate."""

@@ -1,8 +1,9 @@
 """Finding the pairs of unit vectors that point the same way, without a join of all pairs.
 
 Random hyperplanes (Charikar, 2002) sort the vectors into buckets, several times over, so that a close pair
-very probably shares one. Buckets are cut into blocks of bounded size, however crowded they are. A task
-multiplies two blocks as matrices and passes on only the products that reach the threshold.
+very probably shares one. Where there are too few vectors for that to pay, a group is a single bucket and
+nothing can be missed. Buckets are cut into blocks of bounded size, however crowded they are. A task multiplies
+two blocks as matrices and passes on only the products that reach the threshold.
 """
 
 import math
@@ -27,7 +28,7 @@ MAX_BLOCK_ROWS = 16_384
 MIN_BLOCK_ROWS = 256
 _STRIP_ROWS = 256
 
-# These only weigh one hashing against another and never affect what is found: about how similar two unrelated
+# These only choose among hashings that all keep to the miss chance: about how similar two unrelated
 # stocks are, and how many dot products cost as much as shuffling one vector.
 _BACKGROUND_SIMILARITY = 0.25
 _PRODUCTS_PER_SHUFFLE = 2048
