@@ -7,9 +7,11 @@ readable tables and inserts exactly the bars that are still missing.
 import logging
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,10 +174,12 @@ def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[
     if tickers is not None:
         run.tickers_fetched = tickers.count()
         rejects = of_tickers(rejects, tickers)
-    with cached(keyed_bars(warehouse, clean, tickers)) as keyed:
-        tally = _tally(keyed)
+    with cached(keyed_bars(warehouse, clean, tickers)) as keyed, ThreadPoolExecutor(max_workers=1) as pool:
+        # Clean rows and rejects do not depend on each other, so their two scans share the cluster.
+        counting = pool.submit(inheritable_thread_target(warehouse.spark)(_tally), keyed)
         logged = log_rejects(warehouse, rejects, run.run_id, run.label)
         run.rows_rejected = logged.count()
+        tally = counting.result()
         run.rows_fetched = tally.rows + run.rows_rejected
         run.rows_unresolved = tally.unresolved_rows
         if tickers is None:
