@@ -30,8 +30,9 @@ def from_ticks(count: Column) -> Column:
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The whole number nearest to the quotient of two integers; null if the divisor is zero."""
-    half_step = F.when(dividend < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    return F.when(divisor != 0, F.call_function("div", dividend * 2 + half_step, divisor * 2))
+    half = F.shiftright(F.abs(divisor), 1)
+    outwards = dividend + F.when(dividend < 0, -half).otherwise(half)
+    return F.when(divisor != 0, F.call_function("div", outwards, divisor))
 
 
 def percent_change(old_ticks: Column, new_ticks: Column) -> Column:

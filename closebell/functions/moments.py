@@ -1,8 +1,9 @@
 """The mean and deviation of a set of volumes, kept as exact sums.
 
 Sums can be added and subtracted, so a sliding or shrinking baseline costs one step per bar. They also decide
-without rounding error whether a volume that lies right on the limit is above it. The 38 digits of a decimal
-hold the squares of baselines with up to 10**16 shares a day.
+without rounding error whether a volume that lies right on the limit is above it. If the volumes' sum fits 64
+bits, the sum of their squares fits a decimal. Products of those sums may not, beyond some 10**16 shares a day;
+doubles then take over.
 """
 
 from typing import NamedTuple, Self
@@ -20,8 +21,8 @@ _TOO_CLOSE_TO_CALL = 1e-12
 
 
 def square(number: Column) -> Column:
-    """The exact square of a whole number."""
-    return number.cast(WIDE) * number.cast(WIDE)
+    """The exact square of a whole number; null if it has more than 38 digits, which no 64-bit number's has."""
+    return F.try_multiply(number.cast(WIDE), number.cast(WIDE))
 
 
 class Moments(NamedTuple):
@@ -51,13 +52,15 @@ class Moments(NamedTuple):
 
     def baseline(self) -> Column:
         """A struct to compare volumes with. Its ``deviation`` (of a sample) is null under two volumes."""
-        scatter = self.squares * self.size - square(self.total)
+        scatter = F.try_multiply(self.squares, self.size) - square(self.total)
+        roughly = self.squares.cast("double") * self.size - self.total.cast("double") ** 2
+        variance = F.try_divide(F.coalesce(scatter.cast("double"), roughly), self.size * (self.size - 1))
         return F.struct(
             self.size.alias("size"),
             self.total.alias("total"),
             scatter.alias("scatter"),
             F.try_divide(self.total, self.size).alias("mean"),
-            F.sqrt(F.try_divide(scatter.cast("double"), self.size * (self.size - 1))).alias("deviation"),
+            F.sqrt(variance).alias("deviation"),
         )
 
 
@@ -66,8 +69,9 @@ def is_spike(volume: Column, baseline: Column, deviations: float = VOLUME_DEVIAT
     limit = baseline["mean"] + baseline["deviation"] * deviations
     size = baseline["size"]
     excess = volume.cast(WIDE) * size - baseline["total"]
-    exactly = (excess > 0) & (square(excess) * (size - 1) > baseline["scatter"] * size * deviations**2)
-    return F.when(F.abs(volume - limit) <= F.abs(limit) * _TOO_CLOSE_TO_CALL, exactly).otherwise(volume > limit)
+    beyond = F.try_multiply(square(excess), size - 1) > F.try_multiply(baseline["scatter"], size * deviations**2)
+    exactly = F.when(F.abs(volume - limit) <= F.abs(limit) * _TOO_CLOSE_TO_CALL, (excess > 0) & beyond)
+    return F.coalesce(exactly, volume > limit)
 
 
 def z_score(volume: Column, baseline: Column) -> Column:

@@ -107,6 +107,16 @@ def test_a_volume_exactly_on_the_limit_is_no_spike(spark):
     assert anomalies(spark, [mean - step, mean, mean + step], limit, limit + 1) == [(limit + 1, mean, 2.0)]
 
 
+def test_one_absurd_volume_breaks_no_baseline(spark):
+    absurd = 9 * 10**18
+    prices, listed = bars(spark, traded([0] * 8 + [absurd])), stocks(spark)
+    spike = [(absurd, 10**18, 2.67)]
+    assert values(volume.anomalies(prices, prices, listed), "volume", "avg_vol_30d", "z_score") == spike
+    assert values(volume.rolling_anomalies(prices, listed), "volume", "avg_vol_30d", "z_score") == spike
+    assert values(volume.clipped_baselines(prices, listed)) == [("AAA", 1, 8, 1, 0, 0)]
+    assert values(snapshot.stock_measures(prices, TODAY), "avg_vol_30d") == [10**18]
+
+
 def test_the_rolling_baseline_reaches_thirty_calendar_days_back(spark):
     def with_oldest(days, stock_id):
         return [bar(ago(days), stock_id=stock_id, volume=100), *traded([100] * 4 + [700], stock_id)]
