@@ -1,6 +1,7 @@
 """The command line: ``python -m closebell WAREHOUSE COMMAND``, or the same arguments to spark-submit.
 
-A command ends with exit code 1 if its run FAILED, the gate is closed or, for ``check``, any check fails.
+A command ends with exit code 1 if the warehouse is not set up, its run FAILED, the gate is closed or, for
+``check``, any check fails.
 """
 
 import argparse
@@ -16,8 +17,8 @@ from closebell.api import Market
 from closebell.functions.dates import exchange_now
 from closebell.operators.quality import Thresholds
 from closebell.plans import ingest, maintenance, monitoring, setup, views, workflows
-from closebell.plans.runs import IngestFailed, Run
-from closebell.schemas import CORE_TABLES, PRICE_FEED, SNAPSHOT_TABLE, WATCHLIST
+from closebell.plans.runs import IngestFailed, Run, apply_reports
+from closebell.schemas import CORE_TABLES, PRICE_FEED, RUN_REPORTS, SNAPSHOT_TABLE, WATCHLIST
 from closebell.session import build_session
 from closebell.sources.export import export_json, json_lines
 from closebell.sources.feed import FEED_FORMATS, read_feed
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("closebell").setLevel(logging.INFO)
     try:
         return args.command(Warehouse(spark or build_session(), args.warehouse), args) or 0
-    except (IngestFailed, monitoring.GateClosed) as failure:
+    except (IngestFailed, monitoring.GateClosed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
 
@@ -77,9 +78,11 @@ def _ingest_and_check(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
-    """Load feed files as they land."""
+    """Load feed files as they land. The day starts as --today and moves on with the clock."""
     setup.keep_calendar_ahead(warehouse, args.today)
-    job = feed_streams.ingest(read_landing(warehouse.spark, args.landing, PRICE_FEED), warehouse)
+    behind = exchange_now().date() - args.today
+    landing = read_landing(warehouse.spark, args.landing, PRICE_FEED)
+    job = feed_streams.ingest(landing, warehouse, lambda: exchange_now().date() - behind)
     job.start(args.checkpoint, args.every).awaitTermination()
 
 
@@ -102,6 +105,24 @@ def _maintain(warehouse: Warehouse, args: Arguments) -> None:
     print(f"{maintenance.run_maintenance(warehouse, now, args.retention_days)} errors deleted")
 
 
+def _replay_errors(warehouse: Warehouse, args: Arguments) -> None:
+    """Load the quarantined bars that pass under a wider limit on the daily move."""
+    recovered = ingest.replay_quarantine(warehouse, args.max_move)
+    if recovered:
+        maintenance.refresh_snapshot(warehouse, args.today)
+    print(f"{recovered} bars recovered")
+
+
+def _merge_reports(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge late closing reports into the audit trail."""
+    apply_reports(warehouse, warehouse.spark.read.schema(RUN_REPORTS).parquet(args.reports))
+
+
+def _mark_holidays(warehouse: Warehouse, args: Arguments) -> None:
+    """Flag the weekdays on which nothing traded."""
+    maintenance.mark_holidays(warehouse)
+
+
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Merge the parts of much-appended tables, and list the folders that are no longer read."""
     maintenance.compact(warehouse, args.max_parts)
@@ -206,6 +227,9 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--error-warn-rows", type=int, default=settings.ERROR_WARN_ROWS)
     command(_gate)
     command(_maintain).add_argument("--retention-days", type=_job_days, default=settings.ERROR_RETENTION_DAYS)
+    command(_replay_errors).add_argument("--max-move", type=float, required=True, help="a fraction; 1.0 allows 100%%")
+    command(_merge_reports).add_argument("reports", help="the closing reports as Parquet")
+    command(_mark_holidays)
     command(_compact).add_argument("--max-parts", type=int, default=maintenance.MAX_PARTS)
 
     command(_quote).add_argument("ticker")

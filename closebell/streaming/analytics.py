@@ -34,7 +34,10 @@ INDICATORS = declare(
 
 
 def snapshot(facts: DataFrame, dimensions: Tables, target: StoredTable, as_of: date) -> StreamJob:
-    """Keep the snapshot of the stocks with bars current. The state is one fixed-size row per stock."""
+    """Keep the snapshot of the stocks with bars current.
+
+    The state is one fixed-size row per stock. It holds for this ``as_of`` only: another day needs a new checkpoint.
+    """
 
     def store(changed: DataFrame, label: str) -> None:
         target.upsert(with_stock(changed, dimensions.stocks(), *STOCK_ATTRIBUTES), ["ticker"], label)

@@ -6,16 +6,25 @@ import pytest
 
 from closebell import schemas
 from closebell.cli import main
-from tests.builders import ago, delivery, entry, write
+from closebell.sources.warehouse import Warehouse
+from tests.builders import TODAY, ago, at, delivery, entry, values, write, write_tables
 
 
-def test_set_up_load_check_and_ask(spark, tmp_path, capsys):
-    def run(*arguments):
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command on the test's warehouse, and return its exit code and output."""
+
+    def run_command(*arguments):
         code = main([str(tmp_path / "warehouse"), *arguments, "--today", "2026-06-30"], spark)
         return code, capsys.readouterr().out
 
+    return run_command
+
+
+def test_set_up_load_check_and_ask(run, tmp_path):
     listed = ("--watchlist", write(tmp_path / "watchlist.parquet", schemas.WATCHLIST, [entry(1, "AAA")]))
     feed = write(tmp_path / "feed.parquet", schemas.PRICE_FEED, [delivery(1, day=ago(20), close=76.0), delivery(2)])
+    assert run("check")[0] == 1
     assert run("setup", *listed)[0] == 0
     assert run("gate")[0] == 1
     assert run("ingest", "--feed", str(tmp_path / "nowhere"), *listed)[0] == 1
@@ -31,6 +40,21 @@ def test_set_up_load_check_and_ask(spark, tmp_path, capsys):
     assert [json.loads(line)["ma_7d"] for line in run("history", "AAA")[1].splitlines()] == [76.0, 85.5]
 
 
+def test_stream_recover_and_export(run, spark, tmp_path):
+    warehouse = Warehouse.copy_of(spark, write_tables(tmp_path / "tables"), tmp_path / "warehouse")
+    write(tmp_path / "landing" / "1.parquet", schemas.PRICE_FEED, [delivery(1, day=ago(4)), delivery(2, close=171.0)])
+    report = {"report_id": 1, "run_id": 1, "reported_at": at(TODAY), "status": "SUCCESS"}
+    assert run("stream", str(tmp_path / "landing"), "--checkpoint", str(tmp_path / "checkpoint"))[0] == 0
+    assert run("replay-errors", "--max-move", "1.0") == (0, "1 bars recovered\n")
+    assert run("merge-reports", write(tmp_path / "reports.parquet", schemas.RUN_REPORTS, [report]))[0] == 0
+    assert values(warehouse.read("ingest_runs"), "run_id", "status") == [(1, "SUCCESS")]
+    assert run("mark-holidays")[0] == 0
+    assert values(warehouse.calendar().where("is_holiday"), "full_date") == [ago(1)]
+    statement = "SELECT return_30d_pct FROM mv_stock_snapshot WHERE ticker = 'AAA'"
+    assert run("sql", statement, "--output", str(tmp_path / "answer"))[0] == 0
+    assert values(spark.read.json(str(tmp_path / "answer"))) == [(80.0,)]
+
+
 def test_a_retention_out_of_range_is_refused_before_anything_runs(capsys):
     with pytest.raises(SystemExit):
         main(["anywhere", "maintain", "--retention-days", "3651"])
