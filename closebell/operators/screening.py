@@ -18,6 +18,9 @@ from closebell.sources.scratch import materialize
 
 MIN_BETA_RETURNS = 21
 
+# Means of returns that are equal can still differ by this much as doubles.
+_RETURN_NOISE = 1e-14
+
 
 def screen(bars: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
     """Return, rank, trend and spike days of each active stock that traded in the last 30 days.
@@ -46,7 +49,7 @@ def betas(bars: DataFrame, stocks: DataFrame, as_of: date, min_returns: int = MI
     # One row per day of the year.
     market = F.broadcast(returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return")))
     own, common = F.col("daily_return"), F.col("market_return")
-    own_varies, market_varies = (F.max(side) > F.min(side) for side in (own, common))
+    own_varies, market_varies = (F.max(side) - F.min(side) > _RETURN_NOISE for side in (own, common))
     covariance = F.covar_pop(own, common)
     correlation = F.try_divide(covariance, F.sqrt(F.var_pop(own) * F.var_pop(common)))
     fitted = (

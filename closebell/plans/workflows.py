@@ -47,7 +47,10 @@ def ingest_then_check(
 def catch_up(
     warehouse: Warehouse, read_feed: FeedReader, watchlist: DataFrame, first: date, last: date
 ) -> Iterator[tuple[date, Run]]:
-    """Run the daily load for each weekday of a range in turn, each on what had landed by the end of that day."""
+    """Run the daily load for each weekday of a range in turn, each on what had landed by the end of that day.
+
+    A day is loaded as the iterator reaches it, so the caller can look at the warehouse, or stop, between days.
+    """
     for offset in range((last - first).days + 1):
         day = first + timedelta(days=offset)
         if day.isoweekday() <= 5:

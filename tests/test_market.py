@@ -154,6 +154,12 @@ def test_a_flat_stock_has_a_beta_of_zero_and_no_correlation(spark):
     assert fitted == [("AAA", 21, 0, None), pytest.approx(("BBB", 21, 2, 1))]
 
 
+def test_a_market_whose_moves_cancel_out_gives_no_beta(spark):
+    rows = [*series([100, 110, 143, 100.1], 1), *series([100, 90, 63, 81.9], 2)]
+    fitted = screening.betas(bars(spark, rows), stocks(spark), TODAY, min_returns=3)
+    assert unordered(fitted) == [("AAA", 3, None, None), ("BBB", 3, None, None)]
+
+
 def test_volume_percentiles_are_volumes_of_nearly_the_right_rank(spark, data_dir):
     groups = connect(data_dir).sql(f"""
         WITH {BARS} SELECT (sector, date_trunc('month', trade_date)::DATE), list(volume ORDER BY volume)
