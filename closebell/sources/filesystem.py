@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +61,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a new name under ``parent``, and remove that folder when the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +37,26 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, which also cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{temporary_folder(spark, purpose)}/rows"
+    return _write_and_read(rows, f"{temporary_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new, empty folder in the shared folder that lasts as long as a block."""
+    with filesystem.short_lived_folder(spark, shared_folder(spark), f"closebell-{purpose}") as folder:
+        yield folder
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` for bulky results that are needed only within a block."""
+    with working_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
