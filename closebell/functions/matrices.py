@@ -1,6 +1,8 @@
 """NumPy steps that run inside tasks, on one Arrow batch or one bounded tile of vectors at a time."""
 
 import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A vector shorter than this is rounding noise around zero and has no direction.
 _NEGLIGIBLE = 1e-12
 
+_STRIP_ROWS = 256
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long vectors, as the rows of a matrix."""
@@ -41,3 +45,36 @@ def connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
         while (roots != roots[roots]).any():
             roots = roots[roots]
     return roots
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str], shortest: int) -> Iterator[pa.RecordBatch]:
+    """The runs of at least ``shortest`` consecutive rows that agree in the integer columns ``keys``."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            values = np.column_stack([batch[key] for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+                yield values[start].tolist(), batch.slice(start, end - start)
+
+    for _, run in groupby(pieces(), key=lambda piece: piece[0]):
+        parts = [part for _, part in run]
+        if sum(map(len, parts)) >= shortest:
+            yield pa.concat_batches(parts)
+
+
+def tile_matches(tile: pa.Table | pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Both positions and the dot product of the pairs of a tile that reach the threshold, a strip at a time.
+
+    Each row has a ``vector``, its ``block``, and the ``partner`` block whose rows it is to be compared with.
+    """
+    matrix, blocks, partners = to_matrix(tile["vector"]), tile["block"].to_numpy(), tile["partner"].to_numpy()
+    first, second = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
+    others = matrix[second].T
+    for start in range(0, len(first), _STRIP_ROWS):
+        strip = first[start : start + _STRIP_ROWS]
+        products = matrix[strip] @ others
+        i, j = np.nonzero(products >= threshold)
+        once = (blocks[0] != partners[0]) | (strip[i] < second[j])
+        if once.any():
+            yield strip[i][once], second[j][once], products[i, j][once]

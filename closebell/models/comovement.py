@@ -12,22 +12,30 @@ from closebell.functions.matrices import to_matrix
 from closebell.models.return_series import ReturnSeries
 from closebell.operators.components import component_roots
 from closebell.operators.joins import join_skewed
-from closebell.operators.similarity import Search, similar_pairs, spanning_links
+from closebell.operators.similarity import BLOCK_ROWS, Hashing, similar_pairs, spanning_links
 from closebell.sources.scratch import materialize
 
-PAIR_SEARCH = Search(threshold=0.8, miss_chance=0.02)
+PAIR_CORRELATION = 0.8
+LINK_CORRELATION = 0.7
 
-# One overlooked link can split a group, so this search allows itself no more doubt than a double's rounding.
-LINK_SEARCH = Search(threshold=0.7, miss_chance=1e-16)
+# This overlooks 2% of the pairs that correlate by just 0.8, and one in 25,000 of those at 0.9.
+PAIR_HASHING = Hashing(bits=12, tables=60)
 
 
-def correlated_pairs(series: ReturnSeries, search: Search = PAIR_SEARCH) -> DataFrame:
-    """Pairs of stocks, of any sectors, whose returns have a ``correlation`` of at least the search's threshold."""
-    vectors = series.standardized().select(F.col("ticker").alias("id"), F.lit("market").alias("group"), "vector")
-    return similar_pairs(vectors, search).toDF("ticker_a", "ticker_b", "correlation")
+def correlated_pairs(
+    series: ReturnSeries,
+    threshold: float = PAIR_CORRELATION,
+    hashing: Hashing = PAIR_HASHING,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Pairs of stocks, of any sectors, whose returns have a ``correlation`` of at least ``threshold``."""
+    vectors = series.standardized().select(F.col("ticker").alias("id"), "vector")
+    return similar_pairs(vectors, threshold, hashing, block_rows).toDF("ticker_a", "ticker_b", "correlation")
 
 
-def comovement_groups(series: ReturnSeries, search: Search = LINK_SEARCH) -> DataFrame:
+def comovement_groups(
+    series: ReturnSeries, threshold: float = LINK_CORRELATION, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Each stock's group: the stocks of its sector that a chain of high correlations leads to.
 
     Stocks with the very same series are linked directly, and only one of them takes part in the search.
@@ -35,7 +43,7 @@ def comovement_groups(series: ReturnSeries, search: Search = LINK_SEARCH) -> Dat
     copies = _copies(series.varying())
     originals = replace(series, stocks=series.stocks.join(copies, F.col("ticker") == F.col("a"), "left_anti"))
     vectors = originals.standardized().select(F.col("ticker").alias("id"), _sector_key().alias("group"), "vector")
-    roots = component_roots(spanning_links(vectors, search).unionByName(copies))
+    roots = component_roots(spanning_links(vectors, threshold, block_rows).unionByName(copies))
     sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
     placed = series.varying().join(roots, F.col("ticker") == F.col("node"), "left")
     members = placed.select("ticker", F.coalesce("root", "ticker").alias("group_ticker"))

@@ -1,149 +1,141 @@
-"""Finding the pairs of unit vectors that point the same way, without a join of all pairs.
+"""Finding the unit vectors that point the same way. Each search has one method, whatever the number of vectors.
 
-Random hyperplanes (Charikar, 2002) sort the vectors into buckets, several times over, so that a close pair
-very probably shares one. Where there are too few vectors for that to pay, a group is a single bucket and
-nothing can be missed. Buckets are cut into blocks of bounded size, however crowded they are. A task multiplies
-two blocks as matrices and passes on only the products that reach the threshold.
+:func:`similar_pairs` hashes and then verifies, and so may overlook a few pairs. :func:`spanning_links` overlooks
+none, and skips only what a bound rules out. Both cut their vectors into blocks of bounded size. A task multiplies a
+*tile*, two blocks or one with itself, and passes on only the products that reach the threshold.
 """
 
+import logging
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from closebell.functions.matrices import connect, to_matrix, to_vectors
+from closebell.functions.matrices import connect, runs_of, tile_matches, to_matrix, to_vectors, unit_rows
 from closebell.operators.joins import join_skewed
+from closebell.operators.ranking import with_weight_before
 from closebell.schemas import DOUBLE, declare
 from closebell.sources.scratch import materialize
 
-# A full block of year-long vectors takes 32 MB, and so does its product with one strip of another block.
-# Few vectors are cut into smaller blocks, to give every core a share.
-MAX_BLOCK_ROWS = 16_384
-MIN_BLOCK_ROWS = 256
-_STRIP_ROWS = 256
+log = logging.getLogger(__name__)
 
-# These only choose among hashings that all keep to the miss chance: about how similar two unrelated
-# stocks are, and how many dot products cost as much as shuffling one vector.
-_BACKGROUND_SIMILARITY = 0.25
-_PRODUCTS_PER_SHUFFLE = 2048
-_MAX_BITS = 40
+# A full block of year-long vectors takes 32 MB.
+BLOCK_ROWS = 16_384
 
-# The matches of one strip: the positions in its tile of both vectors of each pair, and their dot products.
-Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+_ORDERING_BITS = 48
+
+# Far more than the rounding error of an angle, so that no tile is skipped on the strength of one.
+_ANGLE_MARGIN = 1e-6
 
 
 class Hashing(NamedTuple):
-    """``tables`` independent sortings into buckets by ``bits`` hyperplanes each. No bits means one bucket."""
+    """``tables`` independent sortings into buckets by ``bits`` fixed random hyperplanes each (Charikar, 2002).
+
+    Each further bit nearly halves the comparisons per table, and needs about a quarter more tables to find as much.
+    """
 
     bits: int
     tables: int
 
+    def miss_chance(self, similarity: float) -> float:
+        """The chance that two vectors with this dot product share no bucket."""
+        return (1 - (1 - math.acos(similarity) / math.pi) ** self.bits) ** self.tables
 
-@dataclass(frozen=True)
-class Search:
-    """The dot product that a pair must reach, and the chance with which such a pair may be overlooked."""
-
-    threshold: float
-    miss_chance: float
-    max_block_rows: int = MAX_BLOCK_ROWS
-
-    def hashing(self, vectors: int) -> Hashing:
-        """The hashing that keeps to the miss chance at the lowest cost per vector."""
-
-        def same_side(similarity: float) -> float:
-            return 1 - math.acos(similarity) / math.pi
-
-        def with_bits(bits: int) -> Hashing:
-            return Hashing(bits, math.ceil(-math.log(self.miss_chance) / same_side(self.threshold) ** bits))
 
-        def cost(hashing: Hashing) -> float:
-            bucket_rows = vectors * same_side(_BACKGROUND_SIMILARITY) ** hashing.bits
-            return hashing.tables * (1 + bucket_rows / self.max_block_rows + bucket_rows / _PRODUCTS_PER_SHUFFLE)
+def similar_pairs(vectors: DataFrame, threshold: float, hashing: Hashing, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The pairs ``low`` < ``high`` that share a bucket and whose ``similarity``, or dot product, reaches the threshold.
 
-        return min([Hashing(0, 1), *map(with_bits, range(1, _MAX_BITS + 1))], key=cost)
+    ``vectors`` has a unique ``id`` and a unit ``vector``. Whether a pair is found depends on its two vectors alone,
+    and it is emitted once, from the first table in which they meet.
+    """
+    bits = hashing.bits
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in runs_of(batches, ("bucket", "tile"), shortest=2):
+            ids, buckets = tile["id"], to_matrix(tile["buckets"])
+            earlier = buckets[:, : tile["bucket"][0].as_py() >> bits]
+            for left, right, products in tile_matches(tile, threshold):
+                for table in earlier.T:
+                    apart = table[left] != table[right]
+                    left, right, products = left[apart], right[apart], products[apart]
+                yield pa.record_batch({"a": ids.take(left), "b": ids.take(right), "similarity": products.clip(max=1)})
+
+    signed = materialize(vectors.select("id", "vector", _signatures(hashing).alias("buckets")), "signatures")
+    bucketed = signed.withColumn("bucket", F.explode("buckets"))
+    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded = materialize(sizes.where(F.col("blocks") > 1), "crowded-buckets")
+    tiled = (
+        join_skewed(bucketed, crowded, ["bucket"], "left", spread_by="id")
+        .fillna({"blocks": 1})
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("tile", F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner"))
+    )
+    id_type = vectors.schema["id"].dataType
+    schema = declare(a=id_type, b=id_type, similarity=DOUBLE)
+    found = tiled.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "id").mapInArrow(pairs, schema)
+    return found.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"), "similarity")
 
 
-def similar_pairs(vectors: DataFrame, search: Search) -> DataFrame:
-    """The pairs ``low`` < ``high`` of a group whose dot product, their ``similarity``, reaches the threshold.
+def spanning_links(vectors: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Edges from ``a`` to ``b`` that connect the ids just as all pairs of a group that reach the threshold would.
 
-    ``vectors`` has a unique ``id``, a non-null ``group`` and a unit ``vector``. Every returned pair is a true one.
+    ``vectors`` has a unique ``id``, a non-null ``group`` and a unit ``vector``. A task emits fewer edges than it has
+    vectors. Where a group has no tight clusters, no tile can be skipped and the arithmetic is quadratic in its size.
     """
 
-    def pairs(ids: pa.Array, strips: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
-        for left, right, products in strips:
-            yield pa.record_batch({"a": ids.take(left), "b": ids.take(right), "similarity": np.minimum(products, 1.0)})
-
+    def links(tile: pa.Table) -> pa.Table:
+        roots = np.arange(len(tile))
+        for left, right, _ in tile_matches(tile, threshold):
+            roots = connect(roots, left, right)
+        attached = np.flatnonzero(roots != np.arange(len(tile)))
+        return pa.table({"a": tile["id"].take(attached), "b": tile["id"].take(roots[attached])})
+
+    blocked = nearby_blocks(vectors, block_rows)
+    partners = materialize(block_partners(blocked, threshold), "block-partners")
+    counts = partners.where("block <= partner").agg(F.count_if(~F.col("in_reach")), F.count("*")).first()
+    log.info("%d of %d tiles are skipped", *counts)
+    tiled = blocked.join(partners.where("in_reach"), ["group", "block"])
     id_type = vectors.schema["id"].dataType
-    found = _compare_blocks(vectors, search, pairs, declare(a=id_type, b=id_type, similarity=DOUBLE))
-    ordered = found.groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    return ordered.agg(F.max("similarity").alias("similarity"))
+    tiles = tiled.groupBy("group", F.least("block", "partner"), F.greatest("block", "partner"))
+    return tiles.applyInArrow(links, declare(a=id_type, b=id_type))
 
 
-def spanning_links(vectors: DataFrame, search: Search) -> DataFrame:
-    """Edges from ``a`` to ``b`` that connect the same ids as :func:`similar_pairs` does.
+def nearby_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """Add a ``block`` of at most ``block_rows``, cut from an order in which close vectors tend to be neighbours."""
+    signed = materialize(vectors.withColumn("side", _signatures(Hashing(_ORDERING_BITS, 1))[0]), "signatures")
+    ranked = with_weight_before(signed, [F.col("group"), F.col("side"), F.col("id")], F.lit(1))
+    return ranked.select(*vectors.columns, F.floor(F.col("weight_before") / block_rows).alias("block"))
 
-    A task emits fewer edges than it has vectors, even where all of them are similar to each other.
-    """
 
-    def links(ids: pa.Array, strips: Iterator[Matches]) -> Iterator[pa.RecordBatch]:
-        roots = np.arange(len(ids))
-        for left, right, _ in strips:
-            roots = connect(roots, left, right)
-        attached = np.flatnonzero(roots != np.arange(len(ids)))
-        yield pa.record_batch({"a": ids.take(attached), "b": ids.take(roots[attached])})
+def block_partners(blocked: DataFrame, threshold: float) -> DataFrame:
+    """For each ``block`` and ``partner`` of a group, whether any two of their vectors can be ``in_reach``.
 
-    id_type = vectors.schema["id"].dataType
-    return _compare_blocks(vectors, search, links, declare(a=id_type, b=id_type))
-
-
-def _compare_blocks(vectors: DataFrame, search: Search, emit: Callable, schema: StructType) -> DataFrame:
-    """Call ``emit`` with the matches of every tile: two blocks of one bucket, or one block with itself."""
-    total, largest = vectors.groupBy("group").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-    even_share = total // math.isqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
-    block_rows = min(search.max_block_rows, max(MIN_BLOCK_ROWS, even_share))
-    threshold = search.threshold
-
-    def matches(matrix: np.ndarray, blocks: np.ndarray) -> Iterator[Matches]:
-        first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
-        others = matrix[second].T
-        for strip in np.split(first, range(_STRIP_ROWS, len(first), _STRIP_ROWS)):
-            products = matrix[strip] @ others
-            i, j = np.nonzero(products >= threshold)
-            once = (blocks[strip[i]] != blocks[second[j]]) | (strip[i] < second[j])
-            yield strip[i][once], second[j][once], products[i, j][once]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches).sort_by("id")
-        yield from emit(tile["id"].combine_chunks(), matches(to_matrix(tile["vector"]), tile["block"].to_numpy()))
-
-    bucketed = _in_buckets(vectors, search.hashing(largest))
-    if largest > block_rows:
-        bucketed = _with_block_count(bucketed, block_rows)
-    else:
-        bucketed = bucketed.withColumn("blocks", F.lit(1))
-    tiled = (
-        bucketed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("tile", F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner"))
-    )
-    return tiled.groupBy("group", "bucket", "tile").applyInArrow(compare, schema)
+    No two are closer than the angle between the blocks' centres less both blocks' radii.
+    """
 
+    def enclose(block: pa.Table) -> pa.Table:
+        matrix = to_matrix(block["vector"])
+        centre = unit_rows(matrix.mean(axis=0, keepdims=True))
+        radius = np.arccos(np.clip((matrix @ centre.T).min(axis=0), -1, 1))
+        named = block.select(["group", "block"])[:1]
+        return named.append_column("centre", to_vectors(centre)).append_column("radius", pa.array(radius))
 
-def _in_buckets(vectors: DataFrame, hashing: Hashing) -> DataFrame:
-    """Each vector once per hash table, with its ``bucket``. Signatures are stored, so counting them is cheap."""
-    if hashing.bits == 0:
-        return vectors.withColumn("bucket", F.lit(0))
-    signed = materialize(vectors.withColumn("bucket", _signatures(F.col("vector"), hashing)), "signatures")
-    return signed.withColumn("bucket", F.explode("bucket"))
+    schema = blocked.select("group", "block", F.col("vector").alias("centre"), F.lit(0.0).alias("radius")).schema
+    caps = materialize(blocked.groupBy("group", "block").applyInArrow(enclose, schema.toNullable()), "block-caps")
+    others = caps.toDF("group", "partner", "other_centre", "other_radius")
+    cosine = F.aggregate(F.zip_with("centre", "other_centre", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    gap = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))) - F.col("radius") - F.col("other_radius")
+    in_reach = gap <= math.acos(threshold) + _ANGLE_MARGIN
+    return caps.join(others, "group").select("group", "block", "partner", in_reach.alias("in_reach"))
 
 
-def _signatures(vector: Column, hashing: Hashing) -> Column:
+def _signatures(hashing: Hashing) -> Column:
+    """The bucket of ``vector`` in each table. The table's number stands above the bits."""
     bits, tables = hashing
 
     @F.arrow_udf("array<long>")
@@ -155,10 +147,4 @@ def _signatures(vector: Column, hashing: Hashing) -> Column:
             buckets[:, table] = (matrix @ planes > 0) @ (1 << np.arange(bits)) + (table << bits)
         return to_vectors(buckets)
 
-    return sign(vector)
-
-
-def _with_block_count(bucketed: DataFrame, block_rows: int) -> DataFrame:
-    sizes = bucketed.groupBy("group", "bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = materialize(sizes.where(F.col("blocks") > 1), "crowded-buckets")
-    return join_skewed(bucketed, crowded, ["group", "bucket"], "left", spread_by="id").fillna({"blocks": 1})
+    return sign("vector")

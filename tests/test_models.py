@@ -4,15 +4,17 @@ from dataclasses import replace
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.functions.matrices import connect, to_vectors, unit_rows
 from closebell.models import comovement, forecasts
 from closebell.models.return_series import return_series
 from closebell.models.risk_profiles import FEATURES, risk_clusters
 from closebell.models.sector_inference import accuracy, infer_sectors
 from closebell.models.suspect_bars import score_bars
-from closebell.operators.similarity import Hashing, Search
+from closebell.operators.similarity import Hashing, similar_pairs, spanning_links
 from closebell.queries import learning
 from closebell.queries.sql_parts import BARS, BY_DATE, LAST_365_DAYS, LAST_400_DAYS, RETURNS
 from closebell.sources.warehouse import Tables
@@ -45,36 +47,46 @@ def correlations(folder):
     return wide.loc[:, wide.nunique() > 1].corr()
 
 
-class AlwaysHashed(Search):
-    def hashing(self, vectors):
-        return super().hashing(10**6)
-
-
 def true_pairs(correlations):
     return {(a, b): value for (a, b), value in correlations.unstack().items() if a < b and value >= 0.8}
 
 
-def test_a_small_market_is_searched_exhaustively_across_blocks(market, correlations):
-    found = comovement.correlated_pairs(market, Search(0.8, 0.02, max_block_rows=16))
-    assert {(a, b): value for a, b, value in found.collect()} == pytest.approx(true_pairs(correlations))
-
-
-def test_hashing_finds_nearly_all_pairs_and_only_true_ones(market, correlations):
+def test_hashing_finds_nearly_all_pairs_once_however_buckets_are_cut(market, correlations):
     expected = true_pairs(correlations)
-    found = comovement.correlated_pairs(market, AlwaysHashed(0.8, 0.02)).collect()
+    found = comovement.correlated_pairs(market).collect()
     assert [row.correlation for row in found] == pytest.approx([expected[row[:2]] for row in found])
     assert len({row[:2] for row in found}) == len(found) >= 0.9 * len(expected) > 0
+    in_small_blocks = comovement.correlated_pairs(market, block_rows=2)
+    assert unordered(in_small_blocks, "ticker_a", "ticker_b") == sorted(row[:2] for row in found)
+
+
+def vector_frame(spark, matrix):
+    table = pa.table({"id": np.arange(len(matrix)), "vector": to_vectors(unit_rows(matrix))})
+    return spark.createDataFrame(table).withColumn("group", F.lit(0))
+
+
+def test_unrelated_vectors_never_change_whether_a_pair_is_found(spark):
+    matrix = np.random.default_rng(1).standard_normal((2000, 100))
+    matrix[100:200] = matrix[:100] + 0.6 * matrix[100:200]
+    weak = Hashing(bits=8, tables=3)
+    markets = (vector_frame(spark, matrix[:size]) for size in (200, 2000))
+    alone, among_others = (unordered(similar_pairs(vectors, 0.8, weak), "low") for vectors in markets)
+    assert alone == among_others and 20 < len(alone) < 80
+    assert comovement.PAIR_HASHING.miss_chance(0.8) < 0.02 < weak.miss_chance(0.8)
 
 
-def test_hash_tables_grow_far_slower_than_the_market():
-    search = comovement.PAIR_SEARCH
-    assert search.hashing(1000) == Hashing(0, 1)
-    assert 0 < search.hashing(10**6).bits < search.hashing(10**8).bits
-    assert search.hashing(10**8).tables < 10 * search.hashing(10**6).tables
+def test_distant_blocks_are_skipped_and_no_link_is_lost(spark, caplog):
+    chance = np.random.default_rng(2)
+    matrix = np.repeat(chance.standard_normal((6, 50)), 40, axis=0) + chance.normal(0, 0.01, (240, 50))
+    with caplog.at_level("INFO", "closebell"):
+        links = np.array(values(spanning_links(vector_frame(spark, matrix), 0.7, block_rows=20)))
+    assert connect(np.arange(240), *links.T).tolist() == [n - n % 40 for n in range(240)]
+    skipped, tiles = caplog.records[0].args
+    assert tiles == 78 and skipped > tiles / 2
 
 
 def test_groups_do_not_depend_on_how_sectors_are_cut_into_blocks(market, folder):
-    groups = comovement.comovement_groups(market, replace(comovement.LINK_SEARCH, max_block_rows=2))
+    groups = comovement.comovement_groups(market, block_rows=2)
     assert_same_rows(groups.toArrow(), connect(folder).sql(learning.COMOVEMENT_GROUPS_SQL))
 
 

@@ -11,7 +11,7 @@ from closebell.operators import ranking
 from closebell.operators.components import component_roots
 from closebell.operators.joins import join_skewed, prefiltered
 from closebell.operators.loading import not_yet_stored
-from closebell.operators.similarity import Search, spanning_links
+from closebell.operators.similarity import spanning_links
 from closebell.plans.ingest import keyed_bars
 from closebell.queries import feed, health, market, series, serving, stages
 from closebell.schemas import DOUBLE, LONG, declare
@@ -86,7 +86,7 @@ def test_components_of_a_chain_and_a_hub(spark):
 def test_a_crowd_of_similar_vectors_is_linked_without_emitting_its_pairs(spark):
     angle = F.col("id") / 10_000
     crowd = spark.range(3000).withColumns({"group": F.lit(0), "vector": F.array(F.cos(angle), F.sin(angle))})
-    links = spanning_links(crowd, Search(0.7, 1e-16))
+    links = spanning_links(crowd, 0.7, block_rows=1000)
     assert links.count() < 5 * 3000
     assert unordered(component_roots(links)) == [(n, 0) for n in range(1, 3000)]
 
