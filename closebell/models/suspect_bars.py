@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from closebell.functions.barrier import fields_once
 from closebell.functions.series import by_date, whole_series
 from closebell.operators.star import with_stock
-from closebell.operators.validation import validate
 from closebell.schemas import PRICE_COLUMNS
 from closebell.sources.scratch import materialize
 
@@ -27,7 +26,11 @@ _BIN_WIDTH = 0.01
 
 
 def symptoms(bars: DataFrame) -> DataFrame:
-    """A column per symptom for each bar that passes validation against its stock's previous positive close."""
+    """A column per symptom for each bar with a positive close and no high below its low.
+
+    The rule on the daily move needs the feed's own previous close, which is not stored. However far a bar lies from
+    the stored close before it, that is a symptom and no reason to leave the bar out.
+    """
     prices = bars.where(F.col("close") > 0).select(
         "stock_id",
         "trade_date",
@@ -45,7 +48,8 @@ def symptoms(bars: DataFrame) -> DataFrame:
         "usual_move": F.greatest(F.avg(capped_move).over(whole_series()), F.lit(_SMALLEST_USUAL_MOVE)),
         "usual_volume": F.avg("log_volume").over(whole_series()),
     }
-    passing = validate(prices.withColumns(neighbours).withColumns(usual)).clean
+    inverted = (F.col("high") < F.col("low")).eqNullSafe(True)
+    passing = prices.withColumns(neighbours).withColumns(usual).where(~inverted)
 
     def in_moves(distance: Column) -> Column:
         return distance / F.col("close") / F.col("usual_move")
@@ -63,6 +67,7 @@ def symptoms(bars: DataFrame) -> DataFrame:
         *(outside_range(name).alias(f"{name}_outside_range") for name in ("open", "close", "vwap")),
         in_moves(F.col("high") - F.col("low")).alias("wide_range"),
         F.when(overnight & (outside_range("open") == 0), gap).alias("opening_gap"),
+        (F.abs(move_in) / F.col("usual_move")).alias("large_move"),
         (undone / F.col("usual_move")).alias("jump_undone_next_day"),
         F.abs(F.col("log_volume") - F.col("usual_volume")).alias("unusual_volume"),
     )

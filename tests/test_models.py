@@ -216,3 +216,11 @@ def test_planted_faults_get_the_highest_suspect_scores(spark):
         ("T4", ago(150), "jump_undone_next_day"),
     ]
     assert suspects[4:] == [("T4", ago(149), "opening_gap")]
+
+
+@pytest.mark.parametrize("place", [150, 299])
+def test_a_tenfold_close_is_scored_and_flagged(spark, place):
+    # A made-up fault in an otherwise calm series.
+    closes = [(100 + n % 3) * (10 if n == place else 1) for n in range(300)]
+    scored = values(score_bars(bars(spark, series(closes)), stocks(spark)).orderBy("trade_date"), "is_suspect")
+    assert len(scored) == 300 and scored[place] and not any(scored[:place])
