@@ -1,10 +1,11 @@
 """Grouping stocks into risk profiles with k-means."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.series import by_date, so_far
@@ -21,6 +22,16 @@ FEATURES = ("volatility", "drawdown", "return_6m")
 _GOOD_FIT = 0.35
 _MAX_STARTS = 8
 
+# A result is poor if more of the variance is left, or if more stocks lie nearer to another cluster than to their own.
+MAX_UNEXPLAINED = 0.4
+MAX_MISPLACED = 0.02
+
+
+class _Fit(NamedTuple):
+    is_poor: bool
+    unexplained: float
+    misplaced: float
+
 
 def risk_features(bars: DataFrame) -> DataFrame:
     """Volatility, worst drawdown and six-month return, as fractions, of each stock with enough positive closes."""
@@ -40,19 +51,42 @@ def risk_features(bars: DataFrame) -> DataFrame:
 
 
 def risk_clusters(bars: DataFrame, stocks: DataFrame, clusters: int = 5) -> DataFrame:
-    """Each stock's risk features and ``cluster_id``. Features are standardised, so each weighs the same."""
+    """Each stock's risk features and ``cluster_id``. Features are standardised, so each weighs the same.
+
+    If even the best of several starts is poor, it is returned with a warning in the log.
+    """
     features = materialize(with_stock(risk_features(bars), stocks, "ticker"), "risk-features")
     spreads = (F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")) for name in FEATURES)
-    count, *scales = features.agg(F.count("*"), *spreads).first()
+    scales = features.agg(*spreads).first()
     scaled = [(F.col(name) - s.mean) / s.deviation for name, s in zip(FEATURES, scales, strict=True) if s.deviation]
     if not scaled:
         return features.withColumn("cluster_id", F.lit(0))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = {}
+    fits = []
     for seed in range(_MAX_STARTS):
         model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster_id").fit(points)
-        fits[model.summary.trainingCost / (count * len(scaled))] = model
-        if min(fits) <= _GOOD_FIT:
+        clustered = model.transform(points).drop("features")
+        fits.append((_measure(clustered, scaled), clustered))
+        fit, best = min(fits, key=lambda tried: tried[0])
+        if not fit.is_poor and fit.unexplained <= _GOOD_FIT:
             break
-    log.info("%d risk profiles leave %.1f%% of the variance unexplained", clusters, 100 * min(fits))
-    return fits[min(fits)].transform(points).drop("features")
+    log.log(
+        logging.WARNING if fit.is_poor else logging.INFO,
+        "%d risk profiles leave %.1f%% of the variance (limit %.0f%%) and misplace %.1f%% of the stocks (limit %.0f%%)",
+        clusters,
+        *(100 * share for share in (fit.unexplained, MAX_UNEXPLAINED, fit.misplaced, MAX_MISPLACED)),
+    )
+    return best
+
+
+def _measure(clustered: DataFrame, scaled: list[Column]) -> _Fit:
+    """Judge clusters by their true means, which differ from the model's centres if it stopped early."""
+    means = clustered.groupBy("cluster_id").agg(*map(F.avg, scaled)).collect()
+    distances = {
+        cluster: sum((value - centre) ** 2 for value, centre in zip(scaled, mean, strict=True))
+        for cluster, *mean in means
+    }
+    own = F.coalesce(*(F.when(F.col("cluster_id") == cluster, distance) for cluster, distance in distances.items()))
+    is_misplaced = own > F.array_min(F.array(*distances.values()))
+    unexplained, misplaced = clustered.agg(F.avg(own) / len(scaled), F.avg(is_misplaced.cast("int"))).first()
+    return _Fit(unexplained > MAX_UNEXPLAINED or misplaced > MAX_MISPLACED, unexplained, misplaced)

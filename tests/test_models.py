@@ -143,6 +143,12 @@ def test_fewer_distinct_stocks_than_clusters(spark, last_closes):
     assert len(set(values(risk_clusters(bars(spark, rows), stocks(spark)), "cluster_id"))) == len(set(last_closes))
 
 
+def test_clusters_that_explain_too_little_are_reported(spark, data_dir, caplog):
+    tables = Tables(spark, data_dir)
+    risk_clusters(tables.bars(), tables.stocks(), clusters=2)
+    assert any(record.levelname == "WARNING" and "2 risk profiles" in record.message for record in caplog.records)
+
+
 def test_the_volume_forecast_beats_both_baselines(tables, folder):
     rows, errors = forecasts.forecast_volume(tables.bars(), tables.stocks(), date(2026, 4, 1))
     expected = connect(folder).sql(f"""
