@@ -4,13 +4,15 @@ One sector can hold much of the market. Bars are therefore reduced per stock fir
 which Spark combines before each shuffle, are ever grouped by sector.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.exact import round_settled, ticks
 from closebell.functions.series import by_date, so_far
 from closebell.operators.indicators import positive_returns, with_trend
 from closebell.operators.star import with_stock
+from closebell.schemas import PRICE
 
 WEEK = ("year", "week_number")
 
@@ -19,25 +21,46 @@ GRAINS = ("month", "quarter", "year", "sector", "market")
 
 
 def intraday_return_pct() -> Column:
-    """A bar's change from open to close in percent; null if the open is null or zero."""
-    return F.try_divide((ticks("close") - ticks("open")) * 100.0, ticks("open"))
+    """A stored bar's change from open to close in percent, to 17 places; null if the open is null or zero."""
+    return _change_pct(F.col("open"), F.col("close"))
+
+
+def delivered_return_pct() -> Column:
+    """The same for feed prices, rounded as they would be stored.
+
+    Prices too large to store are divided as doubles. A change beyond 10^17 percent, or an undefined one, is an error.
+    """
+    names = ("open", "close")
+    exact = _change_pct(*(F.col(name).try_cast(PRICE) for name in names))
+    rough = _change_pct(*(F.round(name, PRICE.scale) for name in names))
+    overflow = F.raise_error(F.format_string("the return from %s to %s cannot be averaged", *names))
+    return F.coalesce(exact, F.when(rough.isNotNull(), F.coalesce(rough.try_cast("decimal(34,17)"), overflow)))
 
 
-def performance_sums() -> list[Column]:
-    """Aggregates over bars that can be summed again, ready for :func:`performance`."""
-    change = intraday_return_pct()
+def _change_pct(old: Column, new: Column) -> Column:
+    return F.try_divide((new - old) * 100, old)
+
+
+def performance_sums(change: Column) -> list[Column]:
+    """Aggregates over bars and their ``change`` that can be summed again, ready for :func:`performance`."""
     return [F.sum(change).alias("return_sum"), F.count(change).alias("returns"), F.sum("volume").alias("volume")]
 
 
 def performance() -> list[Column]:
-    """The mean intraday return and the total volume, as aggregates over :func:`performance_sums`."""
-    mean = F.try_divide(F.sum("return_sum"), F.sum("returns"))
-    return [round_settled(mean).alias("avg_daily_return_pct"), F.sum("volume").alias("total_volume")]
+    """The mean intraday return and the total volume, as aggregates over :func:`performance_sums`.
+
+    The sum is exact, so the mean is off by one unit in its 17th place at most, however many bars it has. Dropping
+    that place first puts an exact half back on the half.
+    """
+    mean = F.round(F.try_divide(F.sum("return_sum"), F.sum("returns")), 16)
+    return [F.round(mean, 2).cast("double").alias("avg_daily_return_pct"), F.sum("volume").alias("total_volume")]
 
 
-def weekly_performance(bars: DataFrame, stocks: DataFrame) -> DataFrame:
+def weekly_performance(
+    bars: DataFrame, stocks: DataFrame, change: Callable[[], Column] = intraday_return_pct
+) -> DataFrame:
     """Mean open-to-close return, volume and number of traded stocks per sector and week, in no order."""
-    stock_weeks = bars.groupBy("stock_id", *WEEK).agg(*performance_sums())
+    stock_weeks = bars.groupBy("stock_id", *WEEK).agg(*performance_sums(change()))
     sector_weeks = with_stock(stock_weeks, stocks, "sector").groupBy("sector", *WEEK)
     return sector_weeks.agg(*performance(), F.count("*").alias("stocks_in_sector"))
 
@@ -53,7 +76,8 @@ def calendar_rollup(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     A stock is counted in the first month that it has in each period, so no distinct count is needed.
     """
     periods = ("year", "quarter", "month")
-    stock_months = bars.groupBy("stock_id", *periods).agg(*performance_sums(), F.count("*").alias("bars"))
+    sums = performance_sums(intraday_return_pct())
+    stock_months = bars.groupBy("stock_id", *periods).agg(*sums, F.count("*").alias("bars"))
     in_order = Window.partitionBy("stock_id").orderBy(*periods)
 
     def stocks_per(*period: str) -> Column:

@@ -113,10 +113,8 @@ def feed_sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     delivered = first_deliveries(valid_deliveries(raw_bars(tables.read("price_feed"))))
     keyed = star.resolved(star.resolve_keys(delivered, tables.stocks(), tables.calendar(), repeats=False))
-    # Rounded as they would be stored, but in a wider type, since nothing is stored here.
-    prices = (F.col(name).try_cast("decimal(18,4)").alias(name) for name in ("open", "close"))
-    bars = star.dated_bars(keyed.select("stock_id", "date_id", *prices, "volume"), tables.calendar())
-    return sectors.weekly_performance(bars, tables.stocks())
+    bars = star.dated_bars(keyed.select("stock_id", "date_id", "open", "close", "volume"), tables.calendar())
+    return sectors.weekly_performance(bars, tables.stocks(), sectors.delivered_return_pct)
 
 
 FEED_SECTOR_PERFORMANCE_SQL = f"""

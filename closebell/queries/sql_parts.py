@@ -64,7 +64,7 @@ INDICATOR_COLUMNS = """close AS latest_close, sma_20, sma_50, sma_200, trend AS
 
 Z_SCORE = "round(((volume - mean) / nullif(deviation, 0))::DECIMAL(30, 10), 2)::DOUBLE"
 
-MEAN_INTRADAY_RETURN = "round(avg((close - open) * 100 / nullif(open, 0))::DECIMAL(30, 10), 2)::DOUBLE"
+MEAN_INTRADAY_RETURN = "round(avg((close - open) * 100 / nullif(open, 0))::DECIMAL(33, 13), 2)::DOUBLE"
 
 STORED_VALUES = ", ".join(
     [*(f"{name}::VARCHAR::DECIMAL(12, 4) AS {name}" for name in ("open", "high", "low", "close", "vwap")), "volume"]

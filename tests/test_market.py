@@ -10,9 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.operators import movers, screening, sectors, snapshot, volume
-from closebell.queries import market
+from closebell.queries import feed, market, streams
 from closebell.queries.sql_parts import BARS
-from tests.builders import TODAY, ago, bar, bars, series, stock, stocks, traded, unordered, values
+from tests.builders import (
+    TODAY,
+    ago,
+    bar,
+    bars,
+    delivery,
+    series,
+    stock,
+    stocks,
+    traded,
+    unordered,
+    values,
+    write_tables,
+)
 from tests.comparison import connect
 
 
@@ -31,6 +44,26 @@ def test_a_mean_return_on_an_exact_half_rounds_away_from_zero(spark):
     assert values(sectors.weekly_performance(bars(spark, rows), stocks(spark)), "avg_daily_return_pct") == [-0.01]
 
 
+def test_a_mean_return_just_below_a_half_rounds_down_in_every_query(spark, tmp_path):
+    prices = {"open": 100000.0001, "close": 100005.0001}
+    delivered = delivery(**prices, prev_close=None)
+    folder = write_tables(tmp_path, fact_prices=[bar(TODAY, **prices)], price_feed=[delivered])
+    weekly = market.sector_weekly_performance, feed.feed_sector_performance, streams.stream_sector_weekly
+    for query in (*weekly, market.sector_calendar_rollup):
+        assert set(values(query(spark, folder), "avg_daily_return_pct")) == {0.0}
+
+
+def test_a_feed_price_too_large_to_store_still_counts_in_the_mean(spark, tmp_path):
+    rows = [delivery(1, open=1e15, close=1.1e15, prev_close=None), delivery(2, "BBB", open=95.0)]
+    weekly = feed.feed_sector_performance(spark, write_tables(tmp_path, price_feed=rows))
+    assert values(weekly, "avg_daily_return_pct") == [5.0]
+
+
+def test_movers_are_ordered_by_ticker(spark, data_dir):
+    tickers = values(market.movers_30d(spark, data_dir), "ticker")
+    assert len(tickers) > 50 and tickers == sorted(tickers)
+
+
 def test_the_rollup_tells_null_groups_from_totals(spark):
     undated = bar(TODAY, stock_id=3, year=None, quarter=None, month=None)
     rows = [undated, bar(ago(1), stock_id=3), bar(ago(40), stock_id=3)]
