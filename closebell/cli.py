@@ -73,7 +73,7 @@ def _ingest_and_report(warehouse: Warehouse, args: Arguments) -> None:
 def _ingest_and_check(warehouse: Warehouse, args: Arguments) -> None:
     """Load and print the health report; a failed check does not fail the command."""
     run, report = workflows.ingest_then_check(warehouse, *_prepare_load(warehouse, args))
-    print(report or "The health checks could not run")
+    _print_health(report)
     _finish(run)
 
 
@@ -90,7 +90,7 @@ def _check(warehouse: Warehouse, args: Arguments) -> int:
     """Run the six health checks."""
     limits = Thresholds(args.max_staleness_days, args.min_rows, args.error_warn_rows)
     report = monitoring.monitor(warehouse, args.today, limits)
-    print(report)
+    _print_health(report)
     return report.exit_code
 
 
@@ -179,6 +179,14 @@ def _print(answer: DataFrame) -> None:
         print(line)
 
 
+def _print_health(report: monitoring.HealthReport | None) -> None:
+    """Print the report and then every missing ticker, a partition of them at a time."""
+    print(report or "The health checks could not run")
+    if report and not report.ok:
+        for (ticker,) in report.missing.orderBy("ticker").toLocalIterator():
+            print(f"no bars: {ticker}")
+
+
 def _job_days(text: str) -> int:
     try:
         settings.require_job_days(int(text), "the value")

@@ -48,53 +48,42 @@ def check_freshness(
     facts: DataFrame, calendar: DataFrame, today: date, limits: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """FAIL if there are no bars or the newest one is too old."""
-    return _run(_with_dates(facts, calendar), _freshness(today, limits))
+    return _run(_with_dates(facts, calendar), _freshness(F.max("full_date"), today, limits))
 
 
 def check_row_volume(facts: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """FAIL if there are so few bars that the table was probably never filled, or was cut."""
-    return _run(facts, _row_volume(limits))
+    return _run(facts, _row_volume(F.count("*"), limits))
 
 
 def check_price_sanity(facts: DataFrame) -> DataFrame:
     """FAIL if any stored bar has prices that validation should have stopped."""
-    return _run(facts, _price_sanity())
+    return _run(facts, _price_sanity(F.count_if(has_impossible_prices())))
 
 
 def missing_stocks(facts: DataFrame, stocks: DataFrame) -> DataFrame:
-    """The tickers of active stocks without a single bar."""
-    traded = facts.select("stock_id").distinct()
-    return stocks.where("is_active").join(traded, "stock_id", "left_anti").select("ticker")
+    """The active stocks without a single bar."""
+    return stocks.where("is_active").join(facts.select("stock_id").distinct(), "stock_id", "left_anti")
 
 
-def check_completeness(facts: DataFrame, stocks: DataFrame, *, list_all: bool = False) -> DataFrame:
-    """FAIL if an active stock has no bar at all.
+def check_completeness(missing: DataFrame) -> DataFrame:
+    """FAIL if there are any :func:`missing_stocks`. Pass the result to :func:`with_missing` to list them all."""
+    return _run(missing, _completeness(F.count("*"), _first_tickers(missing)))
 
-    The check counts all of them and names the first ten. ``list_all`` puts every ticker into the metrics, and
-    thus into one value; where they could be very many, read :func:`missing_stocks` instead.
-    """
-    missing = missing_stocks(facts, stocks)
-    names = F.sort_array(F.collect_list("ticker"))
-    if not list_all:
-        names = missing.orderBy("ticker").limit(TICKERS_IN_DETAIL).agg(names).scalar()
-    found = missing.agg(F.count("*").alias("count"), names.alias("names"))
-    count = F.col("count")
-    shown = F.array_join(F.slice("names", 1, TICKERS_IN_DETAIL), ", ")
-    detail = (
-        F.when(count == 0, "Every active stock has bars")
-        .when(count <= TICKERS_IN_DETAIL, F.format_string("Active stocks without a bar (%d): %s", count, shown))
-        .otherwise(F.format_string("Active stocks without a bar (%d): %s and more", count, shown))
-    )
-    listed = {"missing" if list_all else "first_missing": F.col("names")}
-    return _run(found, _check("completeness", count, F.when(count > 0, FAIL), detail, missing_count=count, **listed))
+
+def with_missing(checks: DataFrame, missing: DataFrame) -> DataFrame:
+    """Repeat the completeness check for every ``missing_ticker``. However many there are, none is left out."""
+    tickers = missing.select(F.col("ticker").alias("missing_ticker"))
+    failed = (F.col("name") == "completeness") & (F.col("status") == FAIL)
+    verdict = checks.where(failed).agg(F.first(F.struct("*"))).scalar()
+    listed = tickers.select(verdict.alias("verdict"), "missing_ticker").select("verdict.*", "missing_ticker")
+    return checks.where(~failed).unionByName(listed, allowMissingColumns=True).orderBy("position", "missing_ticker")
 
 
 def check_duplicates(facts: DataFrame) -> DataFrame:
     """FAIL if any stock has several bars for one day. Such days are counted, not their surplus rows."""
     per_day = facts.groupBy("stock_id", "date_id").agg(F.count("*").alias("copies"))
-    groups = F.count_if(F.col("copies") > 1)
-    detail = F.format_string("%d pairs of stock and day have more than one bar", groups)
-    return _run(per_day, _check("duplicates", groups, F.when(groups > 0, FAIL), detail, duplicate_groups=groups))
+    return _run(per_day, _duplicates(F.count_if(F.col("copies") > 1)))
 
 
 def check_error_rate(errors: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -105,23 +94,48 @@ def check_error_rate(errors: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS)
     return _run(errors, verdict)
 
 
+def stock_coverage(facts: DataFrame, stocks: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All that the checks need to know of the facts, per stock, from one scan and one shuffle.
+
+    Only the active stocks without a bar have a ``ticker`` here.
+    """
+    narrow = facts.select("stock_id", "date_id", has_impossible_prices().alias("bad"))
+    per_day = (
+        _with_dates(narrow.repartition("stock_id"), calendar)
+        .groupBy("stock_id", "date_id", "full_date")
+        .agg(F.count("*").alias("bars"), F.count_if("bad").alias("bad_rows"))
+    )
+    per_stock = per_day.groupBy("stock_id").agg(
+        F.max("full_date").alias("latest"),
+        F.sum("bars").alias("bars"),
+        F.sum("bad_rows").alias("bad_rows"),
+        F.count_if(F.col("bars") > 1).alias("repeated_days"),
+    )
+    covered = per_stock.join(stocks.where("is_active").select("stock_id", "ticker"), "stock_id", "full")
+    return covered.withColumn("ticker", F.when(F.col("bars").isNull(), F.col("ticker")))
+
+
 def quality_report(
-    facts: DataFrame,
-    stocks: DataFrame,
-    calendar: DataFrame,
+    coverage: DataFrame,
     errors: DataFrame,
     today: date,
     limits: Thresholds = DEFAULT_THRESHOLDS,
     *,
     list_all: bool = False,
 ) -> DataFrame:
-    """All six checks in order. The three that need no shuffle share one scan of the facts."""
-    checks = (
-        _run(_with_dates(facts, calendar), _freshness(today, limits), _row_volume(limits), _price_sanity())
-        .unionByName(check_completeness(facts, stocks, list_all=list_all))
-        .unionByName(check_duplicates(facts))
-        .unionByName(check_error_rate(errors, limits))
-    )
+    """All six checks in order, from :func:`stock_coverage`.
+
+    ``list_all`` gathers every missing ticker into the metrics, and thus into one value. Otherwise the coverage is
+    read twice and should be stored, and :func:`with_missing` gives the tickers as rows.
+    """
+    bars, repeated, bad = (F.coalesce(F.sum(name), F.lit(0)) for name in ("bars", "repeated_days", "bad_rows"))
+    if list_all:
+        names = F.sort_array(F.collect_list("ticker"))
+        completeness = _completeness(F.count("ticker"), F.slice(names, 1, TICKERS_IN_DETAIL), missing=names)
+    else:
+        completeness = _completeness(F.count("ticker"), _first_tickers(coverage.dropna(subset="ticker")))
+    of_facts = _freshness(F.max("latest"), today, limits), _row_volume(bars, limits), _duplicates(repeated)
+    checks = _run(coverage, *of_facts, completeness, _price_sanity(bad)).unionByName(check_error_rate(errors, limits))
     return checks.orderBy("position").limit(len(CHECKS))
 
 
@@ -200,8 +214,7 @@ def _with_dates(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(calendar.select("date_id", "full_date")), "date_id", "left")
 
 
-def _freshness(today: date, limits: Thresholds) -> Column:
-    latest = F.max("full_date")
+def _freshness(latest: Column, today: date, limits: Thresholds) -> Column:
     age = F.datediff(F.lit(today), latest)
     limit = F.lit(limits.max_staleness_days)
     described = F.format_string("The last bar (%s) is %d days old; the limit is %d", latest.cast("string"), age, limit)
@@ -209,13 +222,28 @@ def _freshness(today: date, limits: Thresholds) -> Column:
     return _check("freshness", age, F.when(is_stale(age, limits), FAIL), detail, latest=latest, staleness_days=age)
 
 
-def _row_volume(limits: Thresholds) -> Column:
-    rows, floor = F.count("*"), F.lit(limits.min_rows)
+def _row_volume(rows: Column, limits: Thresholds) -> Column:
+    floor = F.lit(limits.min_rows)
     detail = F.format_string("%d bars are stored; at least %d are expected", rows, floor)
     return _check("row_volume", rows, F.when(rows < floor, FAIL), detail, total_rows=rows, min_rows=floor)
 
 
-def _price_sanity() -> Column:
-    bad = F.count_if(has_impossible_prices())
+def _first_tickers(missing: DataFrame) -> Column:
+    return missing.orderBy("ticker").limit(TICKERS_IN_DETAIL).agg(F.sort_array(F.collect_list("ticker"))).scalar()
+
+
+def _completeness(count: Column, first_tickers: Column, **metrics: Column) -> Column:
+    named = F.format_string("Active stocks without a bar (%d): %s", count, F.array_join(first_tickers, ", "))
+    rest = F.when(count > TICKERS_IN_DETAIL, " and more").otherwise("")
+    detail = F.when(count == 0, "Every active stock has bars").otherwise(F.concat(named, rest))
+    return _check("completeness", count, F.when(count > 0, FAIL), detail, missing_count=count, **metrics)
+
+
+def _duplicates(groups: Column) -> Column:
+    detail = F.format_string("%d pairs of stock and day have more than one bar", groups)
+    return _check("duplicates", groups, F.when(groups > 0, FAIL), detail, duplicate_groups=groups)
+
+
+def _price_sanity(bad: Column) -> Column:
     detail = F.format_string("%d bars close at or below zero or have their high below their low", bad)
     return _check("price_sanity", bad, F.when(bad > 0, FAIL), detail, bad_rows=bad)

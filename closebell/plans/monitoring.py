@@ -1,15 +1,19 @@
 """Running the health checks and the gate, and acting on their verdicts."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from closebell.operators import quality
 from closebell.operators.quality import DEFAULT_THRESHOLDS, Thresholds
-from closebell.sources.warehouse import Tables
+from closebell.schemas import MISSING_TABLE
+from closebell.sources.scratch import materialize, workspace
+from closebell.sources.warehouse import Tables, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -20,15 +24,23 @@ class GateClosed(RuntimeError):
     """The warehouse is not fit for downstream work."""
 
 
+class Findings(NamedTuple):
+    """One row for each check, and one for the ``ticker`` of each active stock without a bar."""
+
+    checks: DataFrame
+    missing: DataFrame
+
+
 @dataclass(frozen=True)
 class HealthReport:
-    """The outcome of the six checks. As text it is the report for people to read."""
+    """The outcome of the six checks, and every ``missing`` ticker. As text it is the report for people to read."""
 
     worst_status: str
     ok: bool
     failed_checks: str
     exit_code: int
     checks: list[Row]
+    missing: DataFrame
 
     def __str__(self) -> str:
         failures = "" if self.ok else f" (failed: {self.failed_checks})"
@@ -36,21 +48,33 @@ class HealthReport:
         return "\n".join([f"Warehouse health: {self.worst_status}{failures}", *lines])
 
 
+def coverage(tables: Tables) -> DataFrame:
+    """What the checks need to know of each stock's bars."""
+    return quality.stock_coverage(tables.facts(), tables.stocks(), tables.calendar())
+
+
 def health_checks(
-    tables: Tables, today: date, limits: Thresholds = DEFAULT_THRESHOLDS, *, list_all: bool = False
-) -> DataFrame:
-    """The six checks over the tables as they are now, one row each."""
-    errors = tables.read("error_log")
-    return quality.quality_report(
-        tables.facts(), tables.stocks(), tables.calendar(), errors, today, limits, list_all=list_all
-    )
+    tables: Tables,
+    today: date,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    store: Callable[[DataFrame], DataFrame] = lambda rows: materialize(rows, "coverage"),
+) -> Findings:
+    """The six checks over the tables as they are now, and the missing tickers, from one scan of the facts."""
+    stocks = store(coverage(tables))
+    checks = quality.quality_report(stocks, tables.read("error_log"), today, limits)
+    return Findings(checks, stocks.select("ticker").dropna())
 
 
 def monitor(
     tables: Tables, today: date, limits: Thresholds = DEFAULT_THRESHOLDS, alert: Alert | None = None
 ) -> HealthReport:
-    """Run the checks and log the report. On a FAIL its text also goes to ``alert``, whose own errors are logged."""
-    report = HealthReport(**quality.summarize(health_checks(tables, today, limits)).first().asDict())
+    """Run the checks and log the report. On a FAIL its text also goes to ``alert``, whose own errors are logged.
+
+    A warehouse keeps the latest list of missing stocks as its table ``missing_tickers``.
+    """
+    with workspace(tables.spark, "health") as store:
+        checks, missing = health_checks(tables, today, limits, store)
+        report = HealthReport(**quality.summarize(checks).first().asDict(), missing=_kept(tables, missing, today))
     log.log(logging.INFO if report.ok else logging.WARNING, "%s", report)
     if alert and not report.ok:
         try:
@@ -75,3 +99,10 @@ def pass_gate(tables: Tables) -> Row:
     if not verdict.passed:
         raise GateClosed(f"downstream work is blocked: {verdict.reason}")
     return verdict
+
+
+def _kept(tables: Tables, missing: DataFrame, today: date) -> DataFrame:
+    if not isinstance(tables, Warehouse):
+        return materialize(missing, "missing")
+    tables.table(MISSING_TABLE).replace(missing, f"{today}-{uuid.uuid4().hex[:8]}")
+    return tables.read(MISSING_TABLE)

@@ -14,7 +14,9 @@ from closebell.sources.warehouse import Tables
 
 def quality_monitor(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The six health checks with their details and metrics, and the verdict and exit code that they add up to."""
-    return quality.with_verdict(monitoring.health_checks(Tables(spark, data_dir), today, list_all=True))
+    tables = Tables(spark, data_dir)
+    report = quality.quality_report(monitoring.coverage(tables), tables.read("error_log"), today, list_all=True)
+    return quality.with_verdict(report)
 
 
 CHECK_VERDICTS_SQL = f"""

@@ -19,6 +19,7 @@ from closebell.queries.sql_parts import BARS, BASELINES, BY_DATE, LAST_30_DAYS,
 from closebell.queries.upkeep import SNAPSHOT_SQL, snapshot_refresh
 from closebell.schemas import BAR_VALUES, CORE_TABLES
 from closebell.settings import MONTH_DAYS, RETURN_LAGS, SMA_LENGTHS, YEAR_DAYS
+from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Tables
 
 _BAR = ("stock_id", "trade_date", *BAR_VALUES)
@@ -203,9 +204,10 @@ def check_row_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every active stock has at least one bar."""
+    """Whether every active stock has at least one bar; if not, the verdict beside each missing ticker."""
     tables = Tables(spark, data_dir)
-    return quality.check_completeness(tables.facts(), tables.stocks())
+    missing = materialize(quality.missing_stocks(tables.facts(), tables.stocks()).select("ticker"), "missing")
+    return quality.with_missing(quality.check_completeness(missing), missing)
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,13 +226,13 @@ def check_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The six checks in order, as the jobs run them after a load."""
-    return monitoring.health_checks(Tables(spark, data_dir), today)
+    """The six checks in order, as the jobs run them after a load. Completeness has a row for each missing ticker."""
+    return quality.with_missing(*monitoring.health_checks(Tables(spark, data_dir), today))
 
 
 def quality_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The six checks as one row: the worst status, the failed checks and an exit code."""
-    return quality.summarize(quality_report(spark, data_dir, today)).drop("checks")
+    return quality.summarize(monitoring.health_checks(Tables(spark, data_dir), today).checks).drop("checks")
 
 
 QUALITY_SUMMARY_SQL = f"""

@@ -132,6 +132,13 @@ STOCK_SNAPSHOT = declare(
 
 CORE_TABLES = ("dim_stock", "dim_date", "fact_prices", "error_log", "ingest_runs")
 SNAPSHOT_TABLE = "mv_stock_snapshot"
+MISSING_TABLE = "missing_tickers"
+
+# The tables that jobs derive and store in a warehouse.
+DERIVED_SCHEMAS = {
+    SNAPSHOT_TABLE: STOCK_SNAPSHOT,
+    MISSING_TABLE: declare(ticker=STRING),
+}
 
 TABLE_SCHEMAS = {
     "price_feed": PRICE_FEED,
@@ -144,5 +151,5 @@ TABLE_SCHEMAS = {
     "fact_prices": FACT_PRICES,
     "error_log": ERROR_LOG,
     "ingest_runs": INGEST_RUNS,
-    SNAPSHOT_TABLE: STOCK_SNAPSHOT,
+    **DERIVED_SCHEMAS,
 }

@@ -16,7 +16,7 @@ from closebell.schemas import DATE, INT, LONG, PRICE, PRICE_COLUMNS, TIMESTAMP,
 
 TODAY = date(2026, 6, 30)
 NAN = float("nan")
-INPUT_TABLES = schemas.TABLE_SCHEMAS.keys() - {schemas.SNAPSHOT_TABLE}
+INPUT_TABLES = schemas.TABLE_SCHEMAS.keys() - schemas.DERIVED_SCHEMAS.keys()
 
 BARS = declare(
     stock_id=LONG,

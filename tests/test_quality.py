@@ -5,11 +5,14 @@ import json
 import pytest
 
 from closebell import schemas
+from closebell.cli import main
 from closebell.operators import quality
 from closebell.operators.quality import Thresholds
 from closebell.plans import monitoring
-from closebell.sources.warehouse import Tables
-from tests.builders import TODAY, ago, bar, frame, stock, stocks, values, write_tables
+from closebell.queries import measures
+from closebell.queries.health import quality_monitor
+from closebell.sources.warehouse import Tables, Warehouse
+from tests.builders import TODAY, ago, bar, frame, stock, values, write_tables
 
 HUNDRED_BARS = [bar(ago(days)) for days in range(5, 105)]
 
@@ -49,13 +52,21 @@ def test_an_empty_warehouse_is_not_fresh(spark, tmp_path):
     assert verdicts(report(spark, tmp_path))[:3] == [("FAIL", None), ("FAIL", 0), ("FAIL", 3)]
 
 
-@pytest.mark.parametrize("list_all", [False, True])
-def test_completeness_names_the_first_ten_and_can_list_all(spark, list_all):
+def test_completeness_names_ten_in_its_sentence_and_delivers_all(spark, tmp_path, capsys):
     tickers = [f"T{n:02d}" for n in range(12)]
-    listed = stocks(spark, [stock(n, ticker) for n, ticker in enumerate(reversed(tickers))])
-    check = quality.check_completeness(frame(spark, schemas.FACT_PRICES, []), listed, list_all=list_all).first()
-    assert ", ".join(tickers[:10]) in check.detail and tickers[10] not in check.detail
-    assert list(json.loads(check.metrics).values()) == [12, tickers if list_all else tickers[:10]]
+    folder = write_tables(tmp_path, dim_stock=[stock(n, ticker) for n, ticker in enumerate(reversed(tickers))])
+    for query, others in (measures.check_completeness, 0), (measures.quality_report, 5):
+        rows = query(spark, folder).collect()
+        listed = [row for row in rows if row.name == "completeness"]
+        assert [row.missing_ticker for row in listed] == tickers and len(rows) == 12 + others
+        assert listed[0].measured == 12 and listed[0].detail.endswith(f"{', '.join(tickers[:10])} and more")
+    metrics = quality_monitor(spark, folder).where("name = 'completeness'").first().metrics
+    assert json.loads(metrics) == {"missing_count": 12, "missing": tickers}
+
+    warehouse = Warehouse.copy_of(spark, folder, tmp_path / "warehouse")
+    assert main([warehouse.location, "check"], spark) == 1
+    assert capsys.readouterr().out.splitlines()[-12:] == [f"no bars: {ticker}" for ticker in tickers]
+    assert sorted(values(warehouse.read("missing_tickers"), "ticker")) == tickers
 
 
 @pytest.mark.parametrize(

@@ -145,3 +145,8 @@ def test_a_load_collapses_repeats_before_its_first_shuffle(no_broadcast, data_di
 
 def test_sector_movers_are_cut_down_before_they_are_shuffled_by_sector(no_broadcast, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan(market.sector_movers, no_broadcast, data_dir))
+
+
+def test_a_health_report_scans_and_shuffles_the_facts_once(no_broadcast, data_dir):
+    text = plan(health.quality_monitor, no_broadcast, data_dir)
+    assert (text.count("fact_prices.parquet"), text.count("Exchange hashpartitioning")) == (1, 2)
