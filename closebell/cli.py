@@ -18,10 +18,11 @@ from closebell.functions.dates import exchange_now
 from closebell.operators.quality import Thresholds
 from closebell.plans import ingest, maintenance, monitoring, setup, views, workflows
 from closebell.plans.runs import IngestFailed, Run, apply_reports
-from closebell.schemas import CORE_TABLES, PRICE_FEED, RUN_REPORTS, SNAPSHOT_TABLE, WATCHLIST
+from closebell.schemas import CORE_TABLES, DERIVED_SCHEMAS, PRICE_FEED, RUN_REPORTS, WATCHLIST
 from closebell.session import build_session
 from closebell.sources.export import export_json, json_lines
 from closebell.sources.feed import FEED_FORMATS, read_feed
+from closebell.sources.stored_table import TARGET_FILE_BYTES
 from closebell.sources.warehouse import Warehouse
 from closebell.streaming import feed as feed_streams
 from closebell.streaming.job import read_landing
@@ -124,9 +125,9 @@ def _mark_holidays(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
-    """Merge the parts of much-appended tables, and list the folders that are no longer read."""
-    maintenance.compact(warehouse, args.max_parts)
-    for name in (*CORE_TABLES, SNAPSHOT_TABLE):
+    """Merge the small files of the appended tables, and list the folders that are no longer read."""
+    maintenance.compact(warehouse, args.max_parts, args.target_mb << 20)
+    for name in (*CORE_TABLES, *DERIVED_SCHEMAS):
         for folder in warehouse.table(name).superseded():
             print(folder)
 
@@ -238,7 +239,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_replay_errors).add_argument("--max-move", type=float, required=True, help="a fraction; 1.0 allows 100%%")
     command(_merge_reports).add_argument("reports", help="the closing reports as Parquet")
     command(_mark_holidays)
-    command(_compact).add_argument("--max-parts", type=int, default=maintenance.MAX_PARTS)
+    compact = command(_compact)
+    compact.add_argument("--max-parts", type=int, default=0, help="leave alone the tables with no more parts than this")
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the size of a merged file")
 
     command(_quote).add_argument("ticker")
     history = command(_history)

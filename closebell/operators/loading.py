@@ -33,10 +33,10 @@ def not_yet_stored(keyed: DataFrame, facts: DataFrame) -> DataFrame:
     return keyed.join(stored, key, "left_anti")
 
 
-def fact_values(keyed: DataFrame) -> DataFrame:
-    """Keyed bars narrowed to the fact columns, with prices rounded to four places."""
+def fact_values(keyed: DataFrame, *others: str) -> DataFrame:
+    """Keyed bars narrowed to the fact columns and ``others``, with prices rounded to four places."""
     prices = (stored_price(name).alias(name) for name in PRICE_COLUMNS)
-    return keyed.select("stock_id", "date_id", *prices, F.col("volume").cast("long"))
+    return keyed.select("stock_id", "date_id", *prices, F.col("volume").cast("long"), *others)
 
 
 def in_storage_order(bars: DataFrame) -> DataFrame:

@@ -35,8 +35,18 @@ def stock_measures(bars: DataFrame, as_of: date) -> DataFrame:
 
 def stock_snapshot(bars: DataFrame, stocks: DataFrame, as_of: date) -> DataFrame:
     """One snapshot row for every stock. Measures that have no bars to draw on are null."""
-    described = stocks.select("stock_id", *STOCK_ATTRIBUTES)
-    return described.join(stock_measures(bars, as_of), "stock_id", "left").drop("stock_id")
+    return for_every_stock(stock_measures(bars, as_of), stocks)
+
+
+def for_every_stock(measures: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Every stock's attributes beside its measures, if it has any."""
+    return stocks.select("stock_id", *STOCK_ATTRIBUTES).join(measures, "stock_id", "left").drop("stock_id")
+
+
+def latest_bars(measures: DataFrame) -> DataFrame:
+    """What the measures remember of each stock's latest bar, as a bar."""
+    remembered = (F.col(f"latest_{name}").alias(name) for name in ("close", "vwap", "volume"))
+    return measures.select("stock_id", F.col("latest_date").alias("trade_date"), *remembered)
 
 
 def leaders(snapshot: DataFrame, limit: int = 5) -> DataFrame:

@@ -21,9 +21,10 @@ from closebell.operators.loading import fact_values, first_deliveries, in_storag
 from closebell.operators.quarantine import error_records, quarantined_bars
 from closebell.operators.star import resolve_keys, resolved
 from closebell.operators.validation import validate
-from closebell.plans.maintenance import refresh_snapshot
+from closebell.plans.maintenance import compact, update_snapshot
 from closebell.plans.runs import Run, close_run, open_run
-from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, require_job_days
+from closebell.schemas import BAR_KEY
+from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, MAX_PARTS, require_job_days
 from closebell.sources import feed_files
 from closebell.sources.feed import dated_between, listed_tickers, of_tickers, raw_bars, watched_tickers
 from closebell.sources.scratch import cached, materialize
@@ -75,9 +76,10 @@ def run_ingest(
     else:
         run.status = PARTIAL if run.rows_rejected else SUCCESS
         run.error_message = None
-        run.snapshot_refreshed = _try_refresh(warehouse, today)
+        run.snapshot_refreshed = _attempt("refresh the snapshot", lambda: update_snapshot(warehouse, today))
     close_run(warehouse, run)
     log.info("%s", run)
+    _attempt("merge small files", lambda: compact(warehouse, MAX_PARTS))
     return run
 
 
@@ -164,7 +166,7 @@ def insert_bars(warehouse: Warehouse, keyed: DataFrame, date_ids: Iterable[int],
     facts = warehouse.table("fact_prices")
     new = in_storage_order(not_yet_stored(resolved(keyed), warehouse.facts(date_ids)))
     stamps = {"price_id": facts.unused_ids("price_id"), "created_at": wall_clock(exchange_now())}
-    return facts.append(fact_values(new).withColumns(stamps), label).count()
+    return facts.append(fact_values(new, *BAR_KEY).withColumns(stamps), label).count()
 
 
 def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[[Run], None] | None) -> None:
@@ -195,11 +197,11 @@ def _tally(keyed: DataFrame) -> _Tally:
     return _Tally(*totals.fillna(0).first())
 
 
-def _try_refresh(warehouse: Warehouse, today: date) -> bool:
-    """The bars are stored by now, so a snapshot that cannot be rebuilt must not fail the run."""
+def _attempt(what: str, step: Callable[[], object]) -> bool:
+    """The bars are stored by now, so upkeep that goes wrong must not fail the run."""
     try:
-        refresh_snapshot(warehouse, today)
+        step()
     except Exception:
-        log.warning("the snapshot was not refreshed", exc_info=True)
+        log.warning("could not %s", what, exc_info=True)
         return False
     return True

@@ -1,29 +1,72 @@
 """Upkeep of the stored tables. Each step writes a new version, so one that stops halfway changes nothing."""
 
 import logging
+import re
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebell.operators.dimensions import bars_per_day, with_holidays
 from closebell.operators.loading import in_storage_order
 from closebell.operators.quarantine import is_expired
-from closebell.operators.snapshot import stock_snapshot
+from closebell.operators.snapshot import STOCK_ATTRIBUTES, for_every_stock, latest_bars, stock_measures, stock_snapshot
 from closebell.operators.star import dated_bars
 from closebell.schemas import SNAPSHOT_TABLE
-from closebell.settings import ERROR_RETENTION_DAYS, require_job_days
+from closebell.settings import ERROR_RETENTION_DAYS, YEAR_DAYS, require_job_days
 from closebell.sources.scratch import materialize
+from closebell.sources.stored_table import TARGET_FILE_BYTES
 from closebell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_PARTS = 100
+# A snapshot's label holds its day and the number of the last write to the facts that it has seen.
+_SNAPSHOT_LABEL = re.compile(r"(?P<as_of>[\d-]+)-after-(?P<write>\d+)")
+
+
+class Compaction(NamedTuple):
+    """A table's data files and rows before and after its small files were merged."""
+
+    table_name: str
+    files_before: int
+    files_after: int
+    rows_before: int
+    rows_after: int
 
 
 def refresh_snapshot(warehouse: Warehouse, today: date) -> None:
-    """Recompute the per-stock snapshot and store it in place of the old one."""
-    snapshot = stock_snapshot(warehouse.bars(), warehouse.stocks(), today)
-    warehouse.table(SNAPSHOT_TABLE).replace(snapshot, today.isoformat())
+    """Recompute the per-stock snapshot from all bars and store it in place of the old one."""
+    _store_snapshot(warehouse, stock_snapshot(warehouse.bars(), warehouse.stocks(), today), today)
+
+
+def update_snapshot(warehouse: Warehouse, today: date) -> None:
+    """Store what :func:`refresh_snapshot` would, without reading the bars from before the last year again.
+
+    Of those only a stock's latest matters, and that is in the stored snapshot or was added since. On the stored
+    snapshot's own day, only the stocks with new bars are recomputed. Without such a basis it is a full refresh.
+    """
+    basis = _SNAPSHOT_LABEL.fullmatch(warehouse.table(SNAPSHOT_TABLE).last_write()[1])
+    added = basis and warehouse.table("fact_prices").read_since(int(basis["write"]))
+    if added is None or (as_of := date.fromisoformat(basis["as_of"])) > today:
+        refresh_snapshot(warehouse, today)
+        return
+    stocks, start = warehouse.stocks(), min(as_of, today - timedelta(days=YEAR_DAYS))
+    stored = stocks.select("stock_id", "ticker").join(warehouse.read(SNAPSHOT_TABLE), "ticker").drop(*STOCK_ATTRIBUTES)
+    known = latest_bars(stored).unionByName(dated_bars(added, warehouse.calendar()), allowMissingColumns=True)
+    bars = warehouse.bars_between(start, today).unionByName(known.where(F.col("trade_date") < start))
+    if as_of == today:
+        touched = added.select("stock_id").distinct()
+        changed = stock_measures(bars.join(touched, "stock_id", "left_semi"), today)
+        measures = stored.join(touched, "stock_id", "left_anti").unionByName(changed)
+    else:
+        measures = stock_measures(bars, today)
+    _store_snapshot(warehouse, for_every_stock(measures, stocks), today)
+
+
+def _store_snapshot(warehouse: Warehouse, snapshot: DataFrame, today: date) -> None:
+    seen, _ = warehouse.table("fact_prices").last_write()
+    warehouse.table(SNAPSHOT_TABLE).replace(snapshot, f"{today}-after-{seen}")
 
 
 def purge_errors(warehouse: Warehouse, now: datetime, retention_days: int = ERROR_RETENTION_DAYS) -> int:
@@ -45,14 +88,28 @@ def run_maintenance(warehouse: Warehouse, now: datetime, retention_days: int = E
     return purge_errors(warehouse, now, retention_days)
 
 
-def compact(warehouse: Warehouse, max_parts: int = MAX_PARTS) -> list[str]:
-    """Rewrite the tables that many loads have left in more than ``max_parts`` parts, and return their names."""
+def compact(warehouse: Warehouse, max_parts: int = 0, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
+    """Merge the small files of the fact, error and audit tables that have more than ``max_parts`` parts."""
+
+    def by_month_and_stock(facts: DataFrame) -> DataFrame:
+        days = warehouse.calendar().select("date_id", F.col("full_date").alias("trade_date"))
+        named = facts.join(warehouse.stocks().select("stock_id", "ticker"), "stock_id", "left")
+        return in_storage_order(named.join(F.broadcast(days), "date_id", "left"))
+
     layouts = {
-        "fact_prices": lambda facts: in_storage_order(dated_bars(facts, warehouse.calendar())),
+        "fact_prices": by_month_and_stock,
         "error_log": lambda errors: errors.orderBy("logged_at", "error_id"),
         "ingest_runs": lambda runs: runs.orderBy("run_id"),
     }
-    return [name for name, arrange in layouts.items() if warehouse.table(name).compact(arrange, max_parts)]
+    reports = []
+    for name, arrange in layouts.items():
+        table = warehouse.table(name)
+        if table.part_count() > max_parts:
+            files, rows = len(table.files()), table.read().count()
+            table.compact(arrange, target_bytes)
+            reports.append(Compaction(name, files, len(table.files()), rows, table.read().count()))
+            log.info("%s: %d files became %d, and %d rows %d", *reports[-1])
+    return reports
 
 
 def mark_holidays(warehouse: Warehouse) -> DataFrame:

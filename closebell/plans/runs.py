@@ -1,6 +1,7 @@
 """The audit row of an ingest run, and the upkeep of the stored audit trail."""
 
 import time
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -58,7 +59,8 @@ def open_run(warehouse: Warehouse, label: str | None = None) -> Run:
         stored = trail.read().where(F.col("run_id") == opened.first().run_id).first().asDict()
         return Run(label, **{name: value for name, value in stored.items() if value is not None})
     run_id = trail.highest("run_id") + 1
-    run = Run(label or f"run-{run_id}", run_id, exchange_now())
+    # An emptied audit trail hands out the same ids again, so the id alone is no safe label.
+    run = Run(label or f"run-{run_id}-{uuid.uuid4().hex[:12]}", run_id, exchange_now())
     trail.append(_audit_row(warehouse, run, {"status": RUNNING}), run.label)
     return run
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from closebell.operators import sectors, volume
 from closebell.operators.movers import movers
-from closebell.operators.star import with_stock
-from closebell.schemas import BAR_VALUES, SNAPSHOT_TABLE
+from closebell.operators.star import dated_bars, with_stock
+from closebell.schemas import BAR_KEY, BAR_VALUES, SNAPSHOT_TABLE
 from closebell.settings import MONTH_DAYS, REPORT_AVERAGES
 from closebell.sources.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def publish_views(warehouse: Warehouse, today: date) -> None:
     recent = warehouse.recent_bars(today, MONTH_DAYS)
     views = {
         "vw_stocks": stocks.drop("stock_id"),
-        "vw_bars": with_stock(bars.select("stock_id", "trade_date", *BAR_VALUES), stocks, "ticker"),
+        "vw_bars": _named_bars(warehouse),
         "vw_sector_weekly_performance": sectors.newest_weeks_first(sectors.weekly_performance(bars, stocks)),
         "vw_top_movers_30d": movers(recent, stocks).orderBy("ticker"),
         "vw_volume_anomalies": volume.anomalies(bars.where(F.col("trade_date") <= today), recent, stocks),
@@ -70,3 +70,15 @@ def publish_views(warehouse: Warehouse, today: date) -> None:
 def sector_overview(spark: SparkSession) -> DataFrame:
     """Stocks, 30-day gainers, anomaly days and traded weeks per sector, from the published names alone."""
     return spark.sql(_SECTOR_OVERVIEW)
+
+
+def _named_bars(warehouse: Warehouse) -> DataFrame:
+    """Every bar with its ticker and date.
+
+    Loads store both beside the ids, so a filter on them reaches the scan and skips other months and stocks. Only
+    bars that the warehouse took over from elsewhere need the joins.
+    """
+    facts = warehouse.table("fact_prices").read_for_lookup()
+    unnamed = dated_bars(facts.where(F.col("ticker").isNull()).drop(*BAR_KEY), warehouse.calendar())
+    joined = with_stock(unnamed, warehouse.stocks(), "ticker").select(*BAR_KEY, *BAR_VALUES)
+    return facts.where(F.col("ticker").isNotNull()).select(*joined.columns).union(joined)

@@ -15,6 +15,9 @@ MAX_JOB_DAYS = 3650
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 
+# A job that appends to a table merges its small files once the table has more parts than this.
+MAX_PARTS = 32
+
 # Trailing windows in calendar days. Both ends count, so 30 days cover 31 dates.
 MONTH_DAYS = 30
 YEAR_DAYS = 365

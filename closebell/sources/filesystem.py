@@ -7,8 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """A class by its full name, in one call to the JVM and not in one for each package."""
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,7 +28,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, since asking it for each name in turn takes far longer than the listing itself.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = _java_class(spark, "java.util.Arrays").asList(paths)
+    joined = _java_class(spark, "org.apache.hadoop.util.StringUtils").join("\r\n", listed)
+    return sorted(path.rpartition("/")[2] for path in joined.split("\r\n") if path)
+
+
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of every file that Spark would read at or under ``path``."""
+    file_system, location = _resolve(spark, path)
+    sizes, waiting = {}, [location]
+    while waiting:
+        for status in file_system.listStatus(waiting.pop()):
+            found = status.getPath()
+            if found.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                waiting.append(found)
+            else:
+                sizes[found.toString()] = status.getLen()
+    return sizes
 
 
 def read_text(spark: SparkSession, path: str) -> str:

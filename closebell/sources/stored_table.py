@@ -6,20 +6,26 @@ marks it with ``_SUCCESS``. A job that stops halfway therefore leaves the table
     fact_prices/00000001-all-empty/     every row of the table at that time
     fact_prices/00000002-add-run-1/     rows added since, under the label "run-1"
 
+A compaction is a whole part with the rows of the small files. A ``.kept`` file beside it names the large ones.
+
 A table has one writer at a time. Parts that no longer count are listed by :meth:`StoredTable.superseded`.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from closebell.sources import filesystem
 
 _PART_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>all|add)-(?P<label>[\w-]+)")
+_EMPTY, _COMPACTED, _KEPT_SUFFIX = "empty", "compacted", ".kept"
+
+TARGET_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -31,13 +37,25 @@ class _Part:
 
 
 class StoredTable:
-    """The table in the folder ``path``. Until it is first replaced it also holds the rows at ``origin``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, origin: str | None = None):
+    """The table in the folder ``path``. Until it is first replaced it also holds the rows at ``origin``.
+
+    ``lookup_columns`` are no part of the schema. They are stored beside it by writers that have them at hand, so that
+    a reader can skip data by them without a join.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        origin: str | None = None,
+        lookup_columns: Sequence[StructField] = (),
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.origin = origin
+        self.lookup_columns = lookup_columns
 
     def exists(self) -> bool:
         """Whether the table was ever written, with or without rows."""
@@ -47,14 +65,33 @@ class StoredTable:
         """The rows as they are now. Later writes do not change the returned frame."""
         return self._scan(self._current_parts())
 
+    def read_for_lookup(self) -> DataFrame:
+        """The rows with the lookup columns, which are null where they were not stored."""
+        return self._read_paths(self._locations(self._current_parts()), self.lookup_columns)
+
+    def last_write(self) -> tuple[int, str]:
+        """The number and label of the newest finished write; 0 and no label if there is none."""
+        newest = next(filter(self._is_finished, reversed(self._parts())), None)
+        return (newest.number, newest.label) if newest else (0, "")
+
+    def read_since(self, number: int) -> DataFrame | None:
+        """The rows appended after the write ``number``; None if rows may have changed in any other way."""
+        later = [part for part in self._parts() if part.number > number]
+        if [part.number for part in later] != list(range(number + 1, number + 1 + len(later))):
+            return None
+        changes = [part for part in later if part.label != _COMPACTED and self._is_finished(part)]
+        return None if any(part.whole for part in changes) else self._scan(changes)
+
     def read_added(self) -> DataFrame:
         """The rows appended since the table was last written as a whole."""
         return self._scan([part for part in self._current_parts() if not part.whole])
 
     def read_labelled(self, label: str) -> DataFrame | None:
-        """The rows last appended under ``label``, if any write under it ever finished."""
-        parts = [part for part in self._parts() if part.label == label and not part.whole and self._is_finished(part)]
-        return self._scan(parts[-1:]) if parts else None
+        """The rows last appended under ``label``, if a write under it finished since the table was last emptied."""
+        for part in reversed(self._parts()):
+            if part.label == (_EMPTY if part.whole else label) and self._is_finished(part):
+                return None if part.whole else self._scan([part])
+        return None
 
     def create(self) -> None:
         """Store the table without rows, unless it exists."""
@@ -63,7 +100,7 @@ class StoredTable:
 
     def truncate(self) -> None:
         """Store the table without rows."""
-        self.replace(self._scan([]), "empty")
+        self.replace(self._scan([]), _EMPTY)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add rows and return them as stored. A label is written once, so a repeated call adds nothing."""
@@ -89,12 +126,31 @@ class StoredTable:
         else:
             self.upsert(rows, keys, label)
 
-    def compact(self, arrange: Callable[[DataFrame], DataFrame], max_parts: int = 1) -> bool:
-        """Rewrite a table of more than ``max_parts`` parts as one, laid out by ``arrange``. True if it did."""
-        if len(self._current_parts()) <= max_parts:
-            return False
-        self.replace(arrange(self.read()), "compacted")
-        return True
+    def part_count(self) -> int:
+        """How many writes a reader has to open."""
+        return len(self._current_parts())
+
+    def files(self) -> dict[str, int]:
+        """The size of each data file that counts."""
+        return {file: size for sizes in self._files_by_location().values() for file, size in sizes.items()}
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame], target_bytes: int = TARGET_FILE_BYTES) -> bool:
+        """Merge files below half of ``target_bytes``, laid out by ``arrange``, until at most one is left.
+
+        Larger files are not rewritten, so the cost follows what was added since the last time. True if any merged.
+        """
+        merged = False
+        while True:
+            located = self._files_by_location()
+            small = {file: n for sizes in located.values() for file, n in sizes.items() if 2 * n < target_bytes}
+            if len(small) < 2:
+                return merged
+            kept = []
+            for location, sizes in located.items():
+                kept += [location] if small.keys().isdisjoint(sizes) else sorted(sizes.keys() - small.keys())
+            rows = arrange(self._read_paths(list(small))).coalesce(math.ceil(sum(small.values()) / target_bytes))
+            self._write(rows, _COMPACTED, whole=True, kept=kept)
+            merged = True
 
     def highest(self, id_column: str) -> int:
         """The highest stored id, or 0. Ids rise from part to part, so only the newest rows are read."""
@@ -112,7 +168,8 @@ class StoredTable:
         """Folders that later writes have replaced, or have left behind unfinished."""
         current = self._current_parts()
         newest = max((part.number for part in current), default=0)
-        return [part.path for part in self._parts() if part.number < newest and part not in current]
+        in_use = {name for location in self._locations(current) for name in location.split("/")}
+        return [part.path for part in self._parts() if part.number < newest and part.path.split("/")[-1] not in in_use]
 
     def _parts(self) -> list[_Part]:
         names = filter(None, map(_PART_NAME.fullmatch, filesystem.list_names(self.spark, self.path)))
@@ -131,17 +188,35 @@ class StoredTable:
             since.append(part)
         return [*base, *{part.label: part for part in reversed(since)}.values()]
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+    def _locations(self, parts: Sequence[_Part]) -> list[str]:
+        """The parts' folders, and the earlier folders and files that a compaction among them has kept."""
+        lists = [part.path + _KEPT_SUFFIX for part in parts if part.whole and part.label == _COMPACTED]
+        kept = (filesystem.read_text(self.spark, path) for path in lists if filesystem.exists(self.spark, path))
+        return [part.path for part in parts] + [location for text in kept for location in text.splitlines()]
 
-    def _write(self, rows: DataFrame, label: str, *, whole: bool) -> _Part:
-        number = max((part.number for part in self._parts()), default=0) + 1
+    def _files_by_location(self) -> dict[str, dict[str, int]]:
+        return {path: filesystem.data_files(self.spark, path) for path in self._locations(self._current_parts())}
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._read_paths(self._locations(parts))
+
+    def _read_paths(self, paths: Sequence[str], extra: Sequence[StructField] = ()) -> DataFrame:
+        schema = StructType([*self.schema, *extra])
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, label: str, *, whole: bool, kept: Sequence[str] = ()) -> _Part:
+        # A list of kept files whose part was never written uses up its number too.
+        taken = filter(None, map(_PART_NAME.match, filesystem.list_names(self.spark, self.path)))
+        number = max((int(name["number"]) for name in taken), default=0) + 1
         name = f"{number:08d}-{'all' if whole else 'add'}-{label}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         part = _Part(number, whole, label, f"{self.path}/{name}")
-        writer = rows.selectExpr(*self.schema.names).to(self.schema).write
+        if kept:
+            filesystem.write_text(self.spark, part.path + _KEPT_SUFFIX, "\n".join(kept))
+        schema = StructType([*self.schema, *(field for field in self.lookup_columns if field.name in rows.columns)])
+        writer = rows.selectExpr(*schema.names).to(schema).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.path)
         return part

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import trailing_days
 from closebell.operators.star import dated_bars
-from closebell.schemas import TABLE_SCHEMAS
+from closebell.schemas import DATE, STRING, TABLE_SCHEMAS, declare
 from closebell.sources import filesystem
 from closebell.sources.stored_table import StoredTable
 
 _ORIGIN_FILE = "_origin"
 
+_LOOKUP_COLUMNS = {"fact_prices": declare(ticker=STRING, trade_date=DATE).fields}
+
 
 class Tables:
     """Read access to a folder that holds each table as a file or folder named ``<table>.parquet``."""
@@ -95,4 +97,4 @@ class Warehouse(Tables):
         origin = self._origin.path(name) if self._origin else None
         if origin and not filesystem.exists(self.spark, origin):
             origin = None
-        return StoredTable(self.spark, self.path(name), TABLE_SCHEMAS[name], origin)
+        return StoredTable(self.spark, self.path(name), TABLE_SCHEMAS[name], origin, _LOOKUP_COLUMNS.get(name, ()))

@@ -4,7 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from closebell.plans import ingest, monitoring, workflows
+from closebell.operators.snapshot import stock_snapshot
+from closebell.plans import ingest, maintenance, monitoring, views, workflows
 from closebell.plans.runs import IngestFailed
 from closebell.sources.warehouse import Warehouse
 from tests.builders import TODAY, ago, at, bar, delivery, feed, unordered, values, watchlist, write_tables
@@ -61,7 +62,7 @@ def test_the_first_good_delivery_is_stored_once_and_every_reject_is_logged(wareh
 
 
 def test_a_run_is_open_while_it_works_and_a_snapshot_error_does_not_fail_it(warehouse, monkeypatch):
-    monkeypatch.setattr(ingest, "refresh_snapshot", fail)
+    monkeypatch.setattr(ingest, "update_snapshot", fail)
     seen = []
     ingest.ingest_feed(
         *inputs(warehouse, delivery(1), delivery(2, "BBB")),
@@ -73,7 +74,7 @@ def test_a_run_is_open_while_it_works_and_a_snapshot_error_does_not_fail_it(ware
 
 
 def test_the_report_is_never_read_from_a_stale_snapshot(warehouse, monkeypatch):
-    monkeypatch.setattr(ingest, "refresh_snapshot", fail)
+    monkeypatch.setattr(ingest, "update_snapshot", fail)
     leaders = workflows.ingest_then_report(*inputs(warehouse, delivery(close=99.0)))
     assert values(leaders)[0] == (1, "AAA", 10.0)
 
@@ -139,3 +140,41 @@ def test_a_folder_of_files_loads_in_the_order_of_names_and_lines(warehouse, tmp_
     assert audited(warehouse, *COUNTERS) == [(8, "PARTIAL", 1, 4, 1, 1)]
     assert values(warehouse.facts().where("stock_id = 2"), "close") == [3]
     assert "skipped 1 files and 1 lines" in caplog.text
+
+
+def test_a_load_after_a_reset_stores_what_it_reports(warehouse):
+    for _ in range(2):
+        for name in "fact_prices", "error_log", "ingest_runs":
+            warehouse.table(name).truncate()
+        run = ingest.ingest_feed(*inputs(warehouse, delivery()))
+        assert (run.run_id, run.status, run.rows_inserted, warehouse.facts().count()) == (1, "SUCCESS", 1, 1)
+
+
+def test_updated_snapshots_equal_full_ones_and_parts_stay_few(warehouse, monkeypatch):
+    maintenance.refresh_snapshot(warehouse, ago(2))
+    monkeypatch.setattr(maintenance, "refresh_snapshot", fail)
+    monkeypatch.setattr(ingest, "MAX_PARTS", 2)
+    loads = [
+        (ago(2), [delivery(1, "BBB", ago(450))]),
+        (TODAY, [delivery(2, "BBB", ago(470), close=99.0)]),
+        (TODAY, [delivery(3, day=ago(20))]),
+    ]
+    for today, rows in loads:
+        run = ingest.ingest_feed(*inputs(warehouse, *rows)[:-1], today, lookback_days=490)
+        assert run.snapshot_refreshed and run.rows_inserted == 1
+        full = stock_snapshot(warehouse.bars(), warehouse.stocks(), today)
+        assert unordered(warehouse.read("mv_stock_snapshot")) == unordered(full)
+        assert all(warehouse.table(name).part_count() <= 2 for name in ("fact_prices", "error_log", "ingest_runs"))
+
+
+def test_a_ticker_report_filters_the_scan_of_loaded_bars(warehouse):
+    ingest.ingest_feed(*inputs(warehouse, delivery(1), delivery(2, "BBB")))
+    spark = warehouse.spark.newSession()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    views.publish_views(Warehouse(spark, warehouse.location), TODAY)
+    report = spark.sql("SELECT * FROM fn_ticker_report('AAA', '2026-06-01', '2026-06-30')")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "fact_prices" in line]
+    assert any("EqualTo(ticker,AAA)" in scan and "GreaterThanOrEqual(trade_date" in scan for scan in scans)
+    assert all("EqualTo(ticker,AAA)" in scan or "IsNull(ticker)" in scan for scan in scans)
+    assert values(report, "close", "ma_7d") == [(90, 90.0), (95, 92.5)]

@@ -49,6 +49,25 @@ def test_a_label_is_appended_once_even_after_compaction(table):
     assert [Path(folder).name for folder in table.superseded()] == ["00000001-add-first", "00000002-add-second"]
 
 
+def test_a_label_can_be_used_again_once_the_table_is_emptied(table):
+    table.append(rows(table, (1, "a")), "first")
+    table.truncate()
+    table.append(rows(table, (2, "b")), "first")
+    assert unordered(table.read()) == [(2, "b")]
+    assert table.read_since(1) is None and unordered(table.read_since(2)) == [(2, "b")]
+
+
+def test_compaction_merges_small_files_and_leaves_large_ones_in_place(spark, table):
+    noted = spark.range(0, 4000, numPartitions=2).withColumn("note", F.sha2(F.col("id").cast("string"), 256))
+    table.append(noted.where("id <= 2000"), "large-and-small")
+    table.append(rows(table, (5000, "a")), "small")
+    large = max(table.files(), key=table.files().get)
+    assert table.compact(by_id, target_bytes=50_000) and not table.compact(by_id, target_bytes=50_000)
+    assert len(table.files()) == 2 and large in table.files()
+    assert unordered(table.read(), "id") == [*range(2001), 5000]
+    assert [Path(folder).name for folder in table.superseded()] == ["00000002-add-small"]
+
+
 @pytest.mark.parametrize("write", [StoredTable.append, StoredTable.replace])
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, write):
     table.append(rows(table, (1, "a")), "first")
