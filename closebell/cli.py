@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell import settings
 from closebell.api import Market
-from closebell.functions.dates import exchange_now
+from closebell.functions.dates import exchange_now, trailing_days
 from closebell.operators.quality import Thresholds
 from closebell.plans import ingest, maintenance, monitoring, setup, views, workflows
 from closebell.plans.runs import IngestFailed, Run, apply_reports
@@ -80,10 +80,9 @@ def _ingest_and_check(warehouse: Warehouse, args: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Load feed files as they land. The day starts as --today and moves on with the clock."""
-    setup.keep_calendar_ahead(warehouse, args.today)
     behind = exchange_now().date() - args.today
     landing = read_landing(warehouse.spark, args.landing, PRICE_FEED)
-    job = feed_streams.ingest(landing, warehouse, lambda: exchange_now().date() - behind)
+    job = feed_streams.ingest(landing, warehouse, lambda: exchange_now().date() - behind, extend_calendar=True)
     job.start(args.checkpoint, args.every).awaitTermination()
 
 
@@ -165,7 +164,8 @@ def _watchlist(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _prepare_load(warehouse: Warehouse, args: Arguments) -> tuple[ingest.FeedReader, DataFrame, date]:
     """Make the warehouse ready for today's bars, and return the arguments that every feed load takes."""
     setup.keep_calendar_ahead(warehouse, args.today)
-    reader = partial(read_feed, warehouse.spark, args.feed, args.format, skip_broken_files=args.skip_broken_files)
+    options = {"skip_broken_files": args.skip_broken_files, "days": trailing_days(args.today, args.days)}
+    reader = partial(read_feed, warehouse.spark, args.feed, args.format, **options)
     return reader, _watchlist(warehouse, args), args.today
 
 
@@ -221,8 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--days", type=int, default=settings.LOOKBACK_DAYS)
     daily.add_argument("--tickers", nargs="*", help="load only these instead of the watchlist")
     feed_command(_backfill).add_argument("--days", type=_job_days, default=settings.BACKFILL_DAYS)
-    feed_command(_ingest_and_report)
-    feed_command(_ingest_and_check)
+    feed_command(_ingest_and_report).set_defaults(days=settings.LOOKBACK_DAYS)
+    feed_command(_ingest_and_check).set_defaults(days=settings.LOOKBACK_DAYS)
     command(_ingest_files).add_argument("folder")
 
     stream = command(_stream)

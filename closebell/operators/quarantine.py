@@ -10,7 +10,14 @@ from closebell.functions.barrier import fields_once
 from closebell.functions.dates import wall_clock
 from closebell.functions.text import plain_decimal
 from closebell.operators.joins import prefiltered
-from closebell.operators.validation import INVALID_PRICE, NULL_CLOSE, OHLC_INVALID, daily_move, nan_to_null
+from closebell.operators.validation import (
+    INVALID_PRICE,
+    NULL_CLOSE,
+    OHLC_INVALID,
+    PRICE_OVERFLOW,
+    daily_move,
+    nan_to_null,
+)
 from closebell.schemas import BAR_KEY, DOUBLE, RAW_BAR_COLUMNS, STRING, declare
 
 # The JSON payload of a rejected row, with one key for each raw bar column. Some writers give a volume as 100.0.
@@ -41,6 +48,7 @@ def error_detail() -> Column:
         F.when(rule == NULL_CLOSE, "Close price is null")
         .when(rule == INVALID_PRICE, F.format_string("Close price is %s", close))
         .when(rule == OHLC_INVALID, F.format_string("High (%s) < Low (%s)", high, low))
+        .when(rule == PRICE_OVERFLOW, "A price is too large to store")
         .otherwise(F.format_string("Close moved %.1f%% from previous close", daily_move() * 100))
     )
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.schemas import PRICE, PRICE_COLUMNS
 from closebell.settings import MAX_DAILY_MOVE
 
 # The rules, in the order in which they are tried.
@@ -14,6 +15,9 @@ OHLC_INVALID = "OHLC_INVALID"
 PRICE_ANOMALY = "PRICE_ANOMALY"
 ERROR_TYPES = (NULL_CLOSE, INVALID_PRICE, OHLC_INVALID, PRICE_ANOMALY)
 
+# A fifth rule, for loads that must not fail on a price which the fact table cannot hold.
+PRICE_OVERFLOW = "PRICE_OVERFLOW"
+
 
 class Split(NamedTuple):
     """Every validated row is in exactly one of the two. Rejects carry their ``error_type``."""
@@ -54,8 +58,18 @@ def with_error_type(raw: DataFrame, max_move: float = MAX_DAILY_MOVE) -> DataFra
     return raw.withColumn("error_type", verdict)
 
 
+def with_overflow_rejected(judged: DataFrame) -> DataFrame:
+    """Also reject the otherwise clean rows with a price that does not fit the stored type once it is rounded."""
+    too_large = (F.col(name).isNotNull() & F.col(name).try_cast(PRICE).isNull() for name in PRICE_COLUMNS)
+    return judged.withColumn("error_type", F.coalesce("error_type", F.when(F.greatest(*too_large), PRICE_OVERFLOW)))
+
+
 def validate(raw: DataFrame, max_move: float = MAX_DAILY_MOVE) -> Split:
     """Split raw bars into clean rows and rejects."""
-    judged = with_error_type(raw, max_move)
+    return split_judged(with_error_type(raw, max_move))
+
+
+def split_judged(judged: DataFrame) -> Split:
+    """Split rows by the ``error_type`` that they have been given."""
     rejected = F.col("error_type").isNotNull()
     return Split(judged.where(~rejected).drop("error_type"), judged.where(rejected))

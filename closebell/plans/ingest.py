@@ -20,13 +20,22 @@ from closebell.operators.audit import FAILED, PARTIAL, SUCCESS
 from closebell.operators.loading import fact_values, first_deliveries, in_storage_order, not_yet_stored
 from closebell.operators.quarantine import error_records, quarantined_bars
 from closebell.operators.star import resolve_keys, resolved
-from closebell.operators.validation import validate
+from closebell.operators.validation import split_judged, validate, with_error_type, with_overflow_rejected
 from closebell.plans.maintenance import compact, update_snapshot
 from closebell.plans.runs import Run, close_run, open_run
 from closebell.schemas import BAR_KEY
 from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, MAX_PARTS, require_job_days
 from closebell.sources import feed_files
-from closebell.sources.feed import dated_between, listed_tickers, of_tickers, raw_bars, watched_tickers
+from closebell.sources.feed import (
+    Skipped,
+    dated_between,
+    listed_tickers,
+    of_tickers,
+    raw_bars,
+    skipped_input,
+    watched_tickers,
+    with_stand_in_ids,
+)
 from closebell.sources.scratch import cached, materialize
 from closebell.sources.warehouse import Tables, Warehouse
 
@@ -37,10 +46,16 @@ FeedReader = Callable[[], DataFrame]
 
 
 class Batch(NamedTuple):
-    """Raw bars, and the distinct tickers to load from them. Without those, all of the bars are loaded."""
+    """Raw bars, and the distinct tickers to load from them. Without those, all of the bars are loaded.
+
+    ``skipped`` is what their source could not read. With ``reject_overflow`` a price that is too large to store is
+    quarantined, where it would otherwise fail the run.
+    """
 
     raw: DataFrame
     tickers: DataFrame | None = None
+    skipped: Skipped = Skipped()
+    reject_overflow: bool = False
 
 
 class _Tally(NamedTuple):
@@ -78,7 +93,7 @@ def run_ingest(
         run.error_message = None
         run.snapshot_refreshed = _attempt("refresh the snapshot", lambda: update_snapshot(warehouse, today))
     close_run(warehouse, run)
-    log.info("%s", run)
+    log.log(logging.WARNING if run.has_oddities() else logging.INFO, "%s", run)
     _attempt("merge small files", lambda: compact(warehouse, MAX_PARTS))
     return run
 
@@ -100,7 +115,8 @@ def ingest_feed(
 
     def read_batch() -> Batch:
         wanted = watched_tickers(watchlist) if tickers is None else listed_tickers(warehouse.spark, tickers)
-        return Batch(dated_between(read_feed(), *trailing_days(today, lookback_days)), wanted)
+        feed = read_feed()
+        return Batch(dated_between(feed, *trailing_days(today, lookback_days)), wanted, skipped_input(feed))
 
     return run_ingest(warehouse, read_batch, today, before_insert=before_insert)
 
@@ -123,7 +139,7 @@ def ingest_files(warehouse: Warehouse, files: DataFrame | str, today: date) -> R
         lines = materialize(feed_files.parse_lines(table), "parsed-lines")
         skipped = lines.agg(F.count_if(~F.col("readable")), F.count_if(~F.col("is_good"))).first()
         log.log(logging.WARNING if any(skipped) else logging.INFO, "skipped %d files and %d lines", *skipped)
-        return Batch(raw_bars(feed_files.good_records(lines)))
+        return Batch(raw_bars(feed_files.good_records(lines)), skipped=Skipped(*skipped))
 
     return run_ingest(warehouse, read_batch, today)
 
@@ -170,14 +186,27 @@ def insert_bars(warehouse: Warehouse, keyed: DataFrame, date_ids: Iterable[int],
 
 
 def _load(warehouse: Warehouse, batch: Batch, run: Run, before_insert: Callable[[Run], None] | None) -> None:
-    """Do a run's writes, filling in its counters as they become known."""
-    raw, tickers = batch
-    clean, rejects = validate(raw)
+    """Do a run's writes, filling in its counters as they become known. The batch is read and validated once."""
+    run.files_skipped, run.records_skipped = batch.skipped
+    judged = with_error_type(with_stand_in_ids(batch.raw.drop("landed_at")))
+    with cached(with_overflow_rejected(judged) if batch.reject_overflow else judged) as rows:
+        run.rows_without_id = rows.where("lacks_id").count()
+        _store(warehouse, rows, batch.tickers, run, before_insert)
+
+
+def _store(
+    warehouse: Warehouse,
+    judged: DataFrame,
+    tickers: DataFrame | None,
+    run: Run,
+    before_insert: Callable[[Run], None] | None,
+) -> None:
+    clean, rejects = split_judged(judged)
     if tickers is not None:
         run.tickers_fetched = tickers.count()
         rejects = of_tickers(rejects, tickers)
     with cached(keyed_bars(warehouse, clean, tickers)) as keyed, ThreadPoolExecutor(max_workers=1) as pool:
-        # Clean rows and rejects do not depend on each other, so their two scans share the cluster.
+        # Clean rows and rejects do not depend on each other, so their two jobs share the cluster.
         counting = pool.submit(inheritable_thread_target(warehouse.spark)(_tally), keyed)
         logged = log_rejects(warehouse, rejects, run.run_id, run.label)
         run.rows_rejected = logged.count()

@@ -35,11 +35,18 @@ class Run:
     rows_inserted: int = 0
     rows_rejected: int = 0
     rows_unresolved: int = 0
+    rows_without_id: int = 0
+    files_skipped: int = 0
+    records_skipped: int = 0
     snapshot_refreshed: bool = False
     duration_seconds: float | None = None
     error_message: str | None = None
     started: float = field(default_factory=time.monotonic, repr=False)
 
+    def has_oddities(self) -> bool:
+        """Whether any input was dropped or patched without a trace in the error log."""
+        return any((self.rows_unresolved, self.rows_without_id, self.files_skipped, self.records_skipped))
+
     def raise_if_failed(self) -> None:
         """Turn the status FAILED into :class:`IngestFailed`."""
         if self.status == FAILED:
@@ -48,7 +55,8 @@ class Run:
     def __str__(self) -> str:
         return (
             f"run {self.run_id} {self.status}: {self.rows_fetched} rows fetched, {self.rows_inserted} inserted, "
-            f"{self.rows_rejected} rejected, {self.rows_unresolved} unresolved, in {self.duration_seconds} s"
+            f"{self.rows_rejected} rejected, {self.rows_unresolved} unresolved, {self.rows_without_id} without an id; "
+            f"{self.files_skipped} files and {self.records_skipped} records skipped; in {self.duration_seconds} s"
         )
 
 

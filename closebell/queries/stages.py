@@ -24,9 +24,10 @@ _RAW_BAR = ", ".join(RAW_BAR_COLUMNS)
 
 
 def watchlist_scan(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """What the daily load fetches: the watchlist's raw bars of the look-back. An unreadable file is skipped."""
+    """What the daily load fetches: the watchlist's raw bars of the look-back. Skipped files are logged."""
     tables = Tables(spark, data_dir)
     delivered = feed.read_feed(spark, tables.path("price_feed"), skip_broken_files=True)
+    feed.skipped_input(delivered)
     wanted = feed.watched_tickers(tables.read("watchlist"))
     return feed.fetch(delivered, wanted, *trailing_days(today, LOOKBACK_DAYS)).select(*RAW_BAR_COLUMNS)
 

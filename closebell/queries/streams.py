@@ -37,7 +37,13 @@ def stream_ingest(spark: SparkSession, data_dir: str, today: date = TODAY) -> Da
     return inserted_bars(warehouse)
 
 
-STREAM_INGEST_SQL = f"WITH {FEED} SELECT * EXCLUDE (stock_id, date_id) FROM {insertable('feed_bars')}"
+STREAM_INGEST_SQL = f"""
+WITH {FEED}, storable AS (
+    SELECT * FROM valid WHERE greatest(abs(open), abs(high), abs(low), abs(close), abs(vwap)) < 99999999.99995
+    QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY feed_id) = 1
+)
+SELECT * EXCLUDE (stock_id, date_id) FROM {insertable("storable")}
+"""
 
 
 def stream_late_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

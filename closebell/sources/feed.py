@@ -3,9 +3,12 @@
 Raw bars keep ``feed_id``, which orders them by arrival, and ``landed_at``. Nothing is validated here.
 """
 
+import logging
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +16,80 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import trade_date, utc_start_of
 from closebell.operators.joins import join_skewed
 from closebell.operators.validation import nan_to_null
-from closebell.schemas import PRICE_FEED, RAW_BAR_COLUMNS
+from closebell.schemas import BAR_VALUES, PRICE_FEED, RAW_BAR_COLUMNS, STRING, declare
 from closebell.settings import EQUITY_SERIES
+from closebell.sources import filesystem
 
-FEED_FORMATS = {
-    "parquet": {},
-    "orc": {},
-    "json": {"mode": "DROPMALFORMED"},
-    "csv": {"mode": "DROPMALFORMED", "header": "true"},
-}
+log = logging.getLogger(__name__)
 
-_SHORT_RANGE = timedelta(days=31)
+FEED_FORMATS = ("parquet", "orc", "json", "csv")
+
+# Rows that come without a ``feed_id`` are numbered from here, after all others.
+FIRST_STAND_IN_ID = 2**62
+
+_DAY_FOLDER = re.compile(r"trade_date=(\d{4}-\d\d-\d\d)")
+_UNPARSED, _MALFORMED, _FILE = "_unparsed", "_malformed", "_file"
+
+# A header that differs from the schema refuses its file. Spark's default would bind the columns by position.
+_TEXT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED, "header": True, "enforceSchema": False}
+
+
+class Skipped(NamedTuple):
+    """How many files gave no record, being unreadable or empty, and how many records were malformed."""
+
+    files: int = 0
+    records: int = 0
 
 
 def read_feed(
-    spark: SparkSession, paths: str | Sequence[str], file_format: str = "parquet", *, skip_broken_files: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    file_format: str = "parquet",
+    *,
+    skip_broken_files: bool = False,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Scan feed files with the declared schema. Text records that do not fit it are left out.
+    """Scan feed files with the declared schema. A CSV file must name exactly its columns, in its order.
 
-    With ``skip_broken_files`` an unreadable file is logged by Spark and the scan goes on without it.
+    A malformed text record has no series, and so never becomes a bar. An unreadable file is an error, unless
+    ``skip_broken_files`` is set. :func:`skipped_input` counts both. Of a folder that is partitioned as
+    ``trade_date=YYYY-MM-DD``, only the subfolders from the first to the last of ``days`` are opened.
     """
-    options = {**FEED_FORMATS[file_format], "ignoreCorruptFiles": skip_broken_files, "recursiveFileLookup": True}
-    return spark.read.load(paths if isinstance(paths, str) else list(paths), file_format, PRICE_FEED, **options)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if days:
+        paths = [chosen for path in paths for chosen in _folders_of_days(spark, path, *days)]
+    options = {"ignoreCorruptFiles": skip_broken_files, "recursiveFileLookup": True}
+    file = [F.col("_metadata.file_path").alias(_FILE)] if skip_broken_files else []
+    if file_format in ("parquet", "orc"):
+        return spark.read.load(paths, file_format, PRICE_FEED, **options).select("*", *file)
+
+    as_text = declare(**dict.fromkeys([*PRICE_FEED.names, _UNPARSED], STRING))
+    texts = spark.read.load(paths, file_format, as_text, **options, **_TEXT_OPTIONS)
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in PRICE_FEED}
+    # This mentions every field. The CSV parser notices a record of the wrong length only if it has to read them all.
+    given, understood = (F.array(*map(F.isnotnull, values)) for values in (typed.keys(), typed.values()))
+    malformed = F.col(_UNPARSED).isNotNull() | (given != understood)
+    typed["series"] = F.when(~malformed, typed["series"])
+    return texts.select(*(value.alias(name) for name, value in typed.items()), malformed.alias(_MALFORMED), *file)
+
+
+def skipped_input(feed: DataFrame) -> Skipped:
+    """Count and log what a scan by :func:`read_feed` leaves out. One that can leave out nothing is not read."""
+    records = feed.where(_MALFORMED).count() if _MALFORMED in feed.columns else 0
+    files = 0
+    if _FILE in feed.columns:
+        # The fields are counted too, since a file's damage shows only in what is read of it.
+        read = feed.groupBy(_FILE).agg(F.max(F.xxhash64(*PRICE_FEED.names)).alias("content"))
+        files = len(feed.inputFiles()) - read.agg(F.count("content")).first()[0]
+    if files or records:
+        log.warning("skipped %d files and %d records of the feed", files, records)
+    return Skipped(files, records)
+
+
+def _folders_of_days(spark: SparkSession, path: str, first: date, last: date) -> list[str]:
+    names = [name for name in filesystem.list_names(spark, path) if not name.startswith(("_", "."))]
+    days = {name: date.fromisoformat(found[1]) for name in names if (found := _DAY_FOLDER.fullmatch(name))}
+    return [f"{path}/{name}" for name in names if first <= days.get(name, first) <= last] if days else [path]
 
 
 def raw_bars(feed: DataFrame) -> DataFrame:
@@ -57,17 +112,18 @@ def listed_tickers(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
 
 
 def dated_between(feed: DataFrame, start: date, end: date) -> DataFrame:
-    """The raw bars with a trade date from ``start`` to ``end``.
-
-    Spark cannot skip Parquet data by a zoneless timestamp. For a short range, one narrow scan therefore finds
-    the span of landing numbers that holds its rows. Every later scan skips the rest of the feed by that span.
-    """
+    """The raw bars with a trade date from ``start`` to ``end``."""
     stamp = F.col("bar_ts")
-    in_range = feed.where((stamp >= utc_start_of(start)) & (stamp < utc_start_of(end + timedelta(days=1))))
-    if end - start <= _SHORT_RANGE:
-        first_id, last_id = in_range.agg(F.min("feed_id"), F.max("feed_id")).first()
-        in_range = in_range.where(F.col("feed_id").between(F.lit(first_id), F.lit(last_id)))
-    return raw_bars(in_range)
+    return raw_bars(feed.where((stamp >= utc_start_of(start)) & (stamp < utc_start_of(end + timedelta(days=1)))))
+
+
+def with_stand_in_ids(raw: DataFrame) -> DataFrame:
+    """Give the bars without a ``feed_id`` one that follows from their values, and mark them as ``lacks_id``."""
+    marked = raw.withColumn("lacks_id", F.col("feed_id").isNull())
+    if raw.schema["feed_id"].dataType != PRICE_FEED["feed_id"].dataType:
+        return marked
+    stand_in = F.shiftrightunsigned(F.xxhash64(*BAR_VALUES), 2) + FIRST_STAND_IN_ID
+    return marked.withColumn("feed_id", F.coalesce("feed_id", stand_in))
 
 
 def of_tickers(raw: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from closebell.operators.validation import ERROR_TYPES, with_error_type
 from closebell.operators.volume import spikes
 from closebell.plans.ingest import Batch, run_ingest
 from closebell.plans.monitoring import Alert, monitor_after_load
+from closebell.plans.setup import keep_calendar_ahead
 from closebell.schemas import BAR_KEY, DATE, DOUBLE, LONG, STRING, declare
 from closebell.settings import ERROR_WARN_ROWS, LOOKBACK_DAYS
 from closebell.sources.feed import raw_bars
@@ -39,16 +40,22 @@ def ingest(
     warehouse: Warehouse,
     today: Callable[[], date] = lambda: exchange_now().date(),
     alert: Alert | None = None,
+    *,
+    extend_calendar: bool = False,
 ) -> StreamJob:
     """Load each batch as one audited run, however old its bars are, and then check the warehouse.
 
-    A failed check is only reported. A failed load stops the stream, so that its batch is tried again under the
-    same run id and is never skipped.
+    No row stops the stream: one with a price too large to store is quarantined, and a failed check is only reported.
+    A load that fails for another reason, such as an outage, does stop it, so that a restart tries the batch again
+    under the same run id and loses no bar. With ``extend_calendar`` the calendar follows ``today`` into a new year.
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        run_ingest(warehouse, lambda: Batch(batch), today(), label=label).raise_if_failed()
-        monitor_after_load(warehouse, today(), alert)
+        day = today()
+        if extend_calendar:
+            keep_calendar_ahead(warehouse, day)
+        run_ingest(warehouse, lambda: Batch(batch, reject_overflow=True), day, label=label).raise_if_failed()
+        monitor_after_load(warehouse, day, alert)
 
     return StreamJob(raw_bars(feed).drop("landed_at"), load)
 

@@ -6,7 +6,15 @@ import pytest
 
 from closebell import schemas
 from closebell.sources import feed_files
-from closebell.sources.feed import fetch, listed_tickers, raw_bars, read_feed, union_batches, watched_tickers
+from closebell.sources.feed import (
+    fetch,
+    listed_tickers,
+    raw_bars,
+    read_feed,
+    skipped_input,
+    union_batches,
+    watched_tickers,
+)
 from tests.builders import NAN, TODAY, ago, at, delivery, feed, frame, unordered, values, watchlist, write
 
 HEADER = "SYMBOL,SERIES,DATE,OPEN,HIGH,LOW,CLOSE,VWAP,VOLUME"
@@ -55,6 +63,26 @@ def test_a_broken_file_does_not_stop_a_scan(spark, tmp_path, file_format):
     (tmp_path / f"broken.{file_format}").write_text("<html>\nnot, a; feed\n")
     scanned = read_feed(spark, str(tmp_path), file_format, skip_broken_files=True)
     assert unordered(raw_bars(scanned)) == unordered(raw_bars(rows))
+    assert skipped_input(scanned) == ((0, 2) if file_format == "json" else (1, 0))
+
+
+def test_a_csv_file_with_reordered_columns_is_refused(spark, tmp_path):
+    swapped = [{"open": "close", "close": "open"}.get(name, name) for name in schemas.PRICE_FEED.names]
+    feed(spark, [delivery()]).select(*swapped).write.csv(str(tmp_path / "feed"), header=True)
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        raw_bars(read_feed(spark, str(tmp_path), "csv")).collect()
+
+
+def test_short_and_long_ranges_agree_on_rows_without_an_id(spark):
+    rows, wanted = feed(spark, [delivery(1), delivery(None, day=ago(1))]), listed_tickers(spark, ["AAA"])
+    assert [unordered(fetch(rows, wanted, ago(days), TODAY), "feed_id") for days in (7, 90)] == [[None, 1]] * 2
+
+
+def test_only_the_wanted_days_of_a_partitioned_feed_are_opened(spark, tmp_path):
+    for n in range(4):
+        write(tmp_path / f"trade_date={ago(n)}" / "1.parquet", schemas.PRICE_FEED, [delivery(n, day=ago(n))])
+    assert unordered(read_feed(spark, str(tmp_path), days=(ago(2), ago(1))), "feed_id") == [1, 2]
+    assert read_feed(spark, str(tmp_path), days=(ago(9), ago(8))).isEmpty()
 
 
 def test_several_paths_are_one_scan(spark, tmp_path):

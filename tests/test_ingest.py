@@ -1,12 +1,15 @@
 """Loading bars: what is stored, what is audited, and what a failure leaves behind."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from closebell.operators.snapshot import stock_snapshot
 from closebell.plans import ingest, maintenance, monitoring, views, workflows
 from closebell.plans.runs import IngestFailed
+from closebell.schemas import PRICE_FEED
+from closebell.sources.feed import read_feed
 from closebell.sources.warehouse import Warehouse
 from tests.builders import TODAY, ago, at, bar, delivery, feed, unordered, values, watchlist, write_tables
 
@@ -26,10 +29,10 @@ def inputs(warehouse, *rows):
 
 
 def unreadable(warehouse):
-    def read_feed():
+    def reader():
         raise OSError("the feed is unreachable")
 
-    return warehouse, read_feed, watchlist(warehouse.spark, "AAA"), TODAY
+    return warehouse, reader, watchlist(warehouse.spark, "AAA"), TODAY
 
 
 def fail(*_):
@@ -178,3 +181,28 @@ def test_a_ticker_report_filters_the_scan_of_loaded_bars(warehouse):
     assert any("EqualTo(ticker,AAA)" in scan and "GreaterThanOrEqual(trade_date" in scan for scan in scans)
     assert all("EqualTo(ticker,AAA)" in scan or "IsNull(ticker)" in scan for scan in scans)
     assert values(report, "close", "ma_7d") == [(90, 90.0), (95, 92.5)]
+
+
+def test_malformed_records_and_missing_ids_are_counted_in_the_run(warehouse, tmp_path, caplog):
+    # The last two lines are damaged on purpose.
+    line = ",2026-06-30T17:00:00,AAA,EQ,2026-06-29T18:30:00,92,100,90,95,94,95,10,"
+    lines = [",".join(PRICE_FEED.names), line, line.replace(",92,", ",n/a,"), line[:-8]]
+    (tmp_path / "feed.csv").write_text("\n".join(lines))
+    reader = partial(read_feed, warehouse.spark, str(tmp_path / "feed.csv"), "csv")
+    run = ingest.ingest_feed(warehouse, reader, watchlist(warehouse.spark, "AAA"), TODAY)
+    assert (run.rows_fetched, run.rows_without_id, run.files_skipped, run.records_skipped) == (1, 1, 0, 2)
+    assert unordered(warehouse.facts(), "close") == [90, 95] and "2 records skipped" in caplog.text
+
+
+def test_a_load_reads_its_batch_once(no_broadcast, warehouse):
+    rows_read = no_broadcast.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = feed(no_broadcast, [delivery(1), delivery(2, close=None)]).mapInArrow(counted, PRICE_FEED)
+    reopened = Warehouse(no_broadcast, warehouse.location)
+    run = ingest.ingest_feed(reopened, lambda: rows, watchlist(no_broadcast, "AAA"), TODAY)
+    assert (run.rows_inserted, run.rows_rejected, rows_read.value) == (1, 1, 2)

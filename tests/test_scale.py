@@ -130,7 +130,6 @@ def test_ranges_and_totals_need_no_cross_join(no_broadcast, data_dir, query):
 def test_date_ranges_and_columns_reach_the_scans(no_broadcast, data_dir):
     movers, scan = (plan(query, no_broadcast, data_dir) for query in (market.movers_30d, stages.watchlist_scan))
     assert "In(date_id" in movers and "ReadSchema: struct<stock_id:bigint,date_id:bigint,close:decimal(12,4)>" in movers
-    assert "GreaterThanOrEqual(feed_id" in scan and "LessThanOrEqual(feed_id" in scan
     assert "GreaterThanOrEqual(bar_ts" in scan and "EqualTo(series,EQ)" in scan and "remark" not in scan
 
 

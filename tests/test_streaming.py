@@ -77,6 +77,18 @@ def test_ingest_finishes_a_failed_batch_and_ignores_a_replayed_one(rig, monkeypa
     assert "freshness" in alerts[0]
 
 
+def test_ingest_outlives_an_overflowing_row_and_the_end_of_the_year(rig):
+    warehouse = Warehouse.copy_of(rig.spark, write_tables(rig.folder / "tables"), rig.folder / "warehouse")
+    old_year, new_year = days = [date(2026, 12, 30), date(2027, 1, 4)]
+    job = feed.ingest(rig.stream("price_feed"), warehouse, iter(days).__next__, extend_calendar=True)
+    rig.land("price_feed", delivery(1, day=old_year, vwap=1e9), delivery(2, day=old_year, high=99999999.9999))
+    rig.run(job)
+    rig.land("price_feed", delivery(3, day=new_year, open=float("-inf")), delivery(4, day=new_year))
+    rig.run(job)
+    assert unordered(warehouse.bars(), "trade_date", "vwap") == [(old_year, 95), (new_year, 95)]
+    assert unordered(warehouse.read("error_log"), "error_type") == ["PRICE_OVERFLOW"] * 2
+
+
 def test_timely_bars_pass_once_and_old_dates_are_forgotten(rig):
     accepted = rig.table(feed.TIMELY_BARS)
     job = feed.timely_bars(rig.stream("price_feed"), accepted)
