@@ -133,11 +133,11 @@ SELECT ticker, trade_date AS as_of, data_points, {INDICATOR_COLUMNS} FROM {indic
 
 def stream_run_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open runs matched with their closing reports as both arrive; those not closed within an hour are overdue."""
-    watched = new_table(spark, runs.WATCHED_RUNS)
+    watched = new_table(spark, runs.RUN_SIGHTINGS)
     opened = _replay(spark, data_dir, "ingest_runs", "run_timestamp")
     reports = _replay(spark, data_dir, "run_reports", "reported_at")
     run_replayed(runs.watch(opened.stream, reports.stream, watched), opened, reports)
-    return watched.read()
+    return runs.outcomes(watched.read())
 
 
 STREAM_RUN_WATCH_SQL = """

@@ -14,12 +14,13 @@ from closebell.settings import RETURN_LAGS, SMA_LENGTHS
 from closebell.sources.scratch import cached
 from closebell.sources.stored_table import StoredTable
 from closebell.sources.warehouse import Tables
-from closebell.streaming.job import StreamJob
+from closebell.streaming.job import StreamJob, keep_compact
 
 SECTOR_WEEKS = declare(
     sector=STRING, year=INT, week_number=INT, avg_daily_return_pct=DOUBLE, total_volume=LONG, stocks_in_sector=LONG
 )
-CLOSES = declare(stock_id=LONG, trade_date=DATE, close=PRICE)
+STOCK_BUCKETS = 256
+CLOSES = declare(bucket=INT, stock_id=LONG, trade_date=DATE, close=PRICE)
 INDICATORS = declare(
     ticker=STRING,
     as_of=DATE,
@@ -73,13 +74,18 @@ def indicators(facts: DataFrame, dimensions: Tables, closes: StoredTable, target
     """Keep each stock's indicators current, recomputing those of the stocks in each batch.
 
     A late bar shifts every later position of its series, so the whole series is needed. It is appended to the
-    table ``closes``; a state store would rewrite all of it for each new bar.
+    table ``closes``; a state store would rewrite all of it for each new bar. That table is sorted by buckets of
+    stocks, and a batch's scan skips the buckets that it does not touch.
     """
+    bucket = F.pmod(F.hash("stock_id"), F.lit(STOCK_BUCKETS))
 
     def store(batch: DataFrame, label: str) -> None:
-        touched = closes.append(batch, label).select("stock_id").distinct()
-        series = closes.read().join(touched, "stock_id", "left_semi")
+        added = closes.append(batch.withColumn("bucket", bucket).orderBy("bucket", "stock_id"), label)
+        buckets = added.agg(F.collect_set("bucket")).first()[0]
+        nearby = closes.read().where(F.col("bucket").isin(buckets))
+        series = nearby.join(added.select("stock_id").distinct(), "stock_id", "left_semi")
         with cached(with_stock(technicals(series), dimensions.stocks(), "ticker")) as fresh:
             target.upsert(fresh, ["ticker"], label)
+        keep_compact(closes, "bucket", "stock_id")
 
-    return StreamJob(dated_bars(facts, dimensions.calendar()).select(*CLOSES.names), store)
+    return StreamJob(dated_bars(facts, dimensions.calendar()).select("stock_id", "trade_date", "close"), store)

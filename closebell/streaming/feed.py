@@ -18,9 +18,10 @@ from closebell.plans.setup import keep_calendar_ahead
 from closebell.schemas import BAR_KEY, DATE, DOUBLE, LONG, STRING, declare
 from closebell.settings import ERROR_WARN_ROWS, LOOKBACK_DAYS
 from closebell.sources.feed import raw_bars
+from closebell.sources.scratch import cached
 from closebell.sources.stored_table import StoredTable
 from closebell.sources.warehouse import Warehouse
-from closebell.streaming.job import StreamJob
+from closebell.streaming.job import StreamJob, keep_compact
 
 TIMELY_BARS = declare(
     ticker=STRING,
@@ -115,13 +116,17 @@ def reject_counts(
 def volume_alerts(feed: DataFrame, baselines: DataFrame, target: StoredTable, as_of: date) -> StreamJob:
     """Append one alert per bar up to ``as_of`` that is delivered with a spike by its ticker's fixed ``baseline``.
 
-    A bar of any age can alert, so nothing could ever leave a state store. The stored alerts are the memory.
+    A bar of any age can alert, so nothing could ever leave a state store. The stored alerts are the memory, and a
+    batch reads only those within the span of its own dates.
     """
 
     def store(batch: DataFrame, label: str) -> None:
         found = spikes(join_skewed(batch, baselines, ["ticker"], spread_by="feed_id"))
-        alerts = first_deliveries(found, ["feed_id", "volume", "z_score"])
-        target.append(alerts.join(target.read(), list(BAR_KEY), "left_anti"), label)
+        with cached(first_deliveries(found, ["feed_id", "volume", "z_score"])) as alerts:
+            first, last = alerts.agg(F.min("trade_date"), F.max("trade_date")).first()
+            raised = target.read().where(F.col("trade_date").between(F.lit(first), F.lit(last)))
+            target.append(alerts.join(raised, list(BAR_KEY), "left_anti"), label)
+        keep_compact(target, "trade_date", "ticker")
 
     delivered = valid_deliveries(raw_bars(feed)).where(F.col("trade_date") <= as_of)
     return StreamJob(delivered.select(*BAR_KEY, "feed_id", "volume"), store)

@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from closebell.session import temporary_settings
+from closebell.settings import MAX_PARTS
 from closebell.sources import filesystem
 from closebell.sources.scratch import cached
+from closebell.sources.stored_table import StoredTable
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
@@ -18,6 +20,12 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
 
 
+def keep_compact(table: StoredTable, *order: str) -> None:
+    """Merge the small files that many batches have left, sorted so that readers can skip by ``order``."""
+    if table.part_count() > MAX_PARTS:
+        table.compact(lambda rows: rows.orderBy(*order))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``rows`` and the function that stores each batch of them.

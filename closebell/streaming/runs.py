@@ -5,22 +5,29 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import event_time
 from closebell.operators.audit import RUNNING
-from closebell.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, declare
+from closebell.schemas import LONG, STRING, TIMESTAMP, declare
 from closebell.sources.stored_table import StoredTable
-from closebell.streaming.job import StreamJob
+from closebell.streaming.job import StreamJob, keep_compact
 
-WATCHED_RUNS = declare(
-    run_id=LONG, run_timestamp=TIMESTAMP, report_id=LONG, reported_at=TIMESTAMP, reported_status=STRING, overdue=BOOLEAN
+RUN_SIGHTINGS = declare(
+    run_id=LONG, run_timestamp=TIMESTAMP, report_id=LONG, reported_at=TIMESTAMP, reported_status=STRING
 )
 
 
+def outcomes(sightings: DataFrame) -> DataFrame:
+    """One row per watched run, with its first timely report; without one the run is ``overdue``."""
+    report = F.when(F.col("report_id").isNotNull(), F.struct("reported_at", "report_id", "reported_status"))
+    first = sightings.groupBy("run_id", "run_timestamp").agg(F.min(report).alias("first"))
+    return first.select("*", "first.*").select(*RUN_SIGHTINGS.names, F.col("first").isNull().alias("overdue"))
+
+
 def watch(runs: DataFrame, reports: DataFrame, target: StoredTable, minutes: int = 60, lanes: int = 32) -> StreamJob:
-    """Keep one row per RUNNING run with its first report within ``minutes``; without one the run is ``overdue``.
+    """Record each RUNNING run, and its reports within ``minutes``, for :func:`outcomes`. A batch only appends.
 
     The two streams, each in time order, are joined under watermarks, so old runs and reports leave the state.
     An outer join would show an unreported run only after the watermark has passed it. Every run is therefore
-    also passed on by itself at once, and a match later improves its stored row. A run's reports are dealt
-    over ``lanes``, so that a flood of them does not land in one task.
+    also passed on by itself at once, and a match later adds a better row. A run's reports are dealt over
+    ``lanes``, so that a flood of them does not land in one task.
     """
     patience = f"{minutes} minutes"
     opened = runs.where(F.col("status") == RUNNING).select("run_id", "run_timestamp")
@@ -42,9 +49,7 @@ def watch(runs: DataFrame, reports: DataFrame, target: StoredTable, minutes: int
     matched = waiting.join(closing, ["run_id", "lane"]).where(in_time).drop("lane", "opened", "closed")
 
     def store(news: DataFrame, label: str) -> None:
-        report = F.when(F.col("report_id").isNotNull(), F.struct("reported_at", "report_id", "reported_status"))
-        known = target.read().drop("overdue").unionByName(news)
-        first = known.groupBy("run_id", "run_timestamp").agg(F.min(report).alias("first"))
-        target.replace(first.select("*", "first.*", F.col("first").isNull().alias("overdue")), label)
+        target.append(outcomes(news), label)
+        keep_compact(target, "run_id")
 
     return StreamJob(matched.unionByName(opened, allowMissingColumns=True), store, stateful=True)

@@ -178,7 +178,7 @@ def test_runs_and_reports_find_each_other_whichever_comes_first(rig, order):
     def report(report_id, run_id, **delay):
         return {"report_id": report_id, "run_id": run_id, "reported_at": at(TODAY, run_id) + timedelta(**delay)}
 
-    watched = rig.table(runs.WATCHED_RUNS)
+    watched = rig.table(runs.RUN_SIGHTINGS)
     job = runs.watch(rig.stream("ingest_runs"), rig.stream("run_reports"), watched)
     early = {
         "run_reports": [report(1, 1, seconds=-1), report(3, 1), report(2, 1), report(2, 1)],
@@ -190,5 +190,5 @@ def test_runs_and_reports_find_each_other_whichever_comes_first(rig, order):
     rig.run_with_replay(job)
     rig.land("run_reports", report(4, 5, hours=1), report(5, 9, hours=1, microseconds=1), report(6, 13))
     rig.run(job)
-    outcome = unordered(watched.read(), "run_id", "report_id", "overdue")
+    outcome = unordered(runs.outcomes(watched.read()), "run_id", "report_id", "overdue")
     assert outcome == [(1, 2, False), (5, 4, False), (9, None, True), (17, None, True)]
