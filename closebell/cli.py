@@ -123,6 +123,11 @@ def _mark_holidays(warehouse: Warehouse, args: Arguments) -> None:
     maintenance.mark_holidays(warehouse)
 
 
+def _adjust_splits(warehouse: Warehouse, args: Arguments) -> None:
+    """Store the price history adjusted for the splits that the feed confirms."""
+    maintenance.adjust_for_splits(warehouse, read_feed(warehouse.spark, args.feed))
+
+
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Merge the small files of the appended tables, and list the folders that are no longer read."""
     maintenance.compact(warehouse, args.max_parts, args.target_mb << 20)
@@ -239,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_replay_errors).add_argument("--max-move", type=float, required=True, help="a fraction; 1.0 allows 100%%")
     command(_merge_reports).add_argument("reports", help="the closing reports as Parquet")
     command(_mark_holidays)
+    command(_adjust_splits).add_argument("--feed", required=True, help="the feed as Parquet")
     compact = command(_compact)
     compact.add_argument("--max-parts", type=int, default=0, help="leave alone the tables with no more parts than this")
     compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the size of a merged file")

@@ -159,3 +159,23 @@ def approx_coverage(raw: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         )
     )
     return windows.where(F.col("last_delivery") == F.col("landed_date")).drop("last_delivery")
+
+
+def backfill_prospects(missing: DataFrame, raw: DataFrame, watched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each of the ``missing`` stocks: whether it is ``watched``, and what the feed holds and could load for it."""
+    delivered = (
+        with_error_type(raw)
+        .groupBy(*BAR_KEY)
+        .agg(F.count("*").alias("feed_rows"), F.count("error_type").alias("rejected_rows"))
+        .join(F.broadcast(calendar.select("full_date")), F.col("trade_date") == F.col("full_date"), "left")
+    )
+    loadable = F.when(F.col("feed_rows") > F.col("rejected_rows"), F.col("full_date"))
+    totals = delivered.groupBy("ticker").agg(
+        *(F.sum(name).alias(name) for name in ("feed_rows", "rejected_rows")),
+        F.count(loadable).alias("loadable_bars"),
+        F.min(loadable).alias("first_date"),
+        F.max(loadable).alias("last_date"),
+    )
+    listed = watched.withColumn("on_watchlist", F.lit(True))
+    described = missing.select("ticker", "company_name", "sector").join(listed, "ticker", "left")
+    return described.join(totals, "ticker", "left").fillna(0).fillna(False)

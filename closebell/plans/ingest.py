@@ -23,7 +23,7 @@ from closebell.operators.star import resolve_keys, resolved
 from closebell.operators.validation import split_judged, validate, with_error_type, with_overflow_rejected
 from closebell.plans.maintenance import compact, update_snapshot
 from closebell.plans.runs import Run, close_run, open_run
-from closebell.schemas import BAR_KEY
+from closebell.schemas import BAR_KEY, SKIPPED_TABLE
 from closebell.settings import BACKFILL_DAYS, LOOKBACK_DAYS, MAX_PARTS, require_job_days
 from closebell.sources import feed_files
 from closebell.sources.feed import (
@@ -132,11 +132,13 @@ def backfill(
 
 
 def ingest_files(warehouse: Warehouse, files: DataFrame | str, today: date) -> Run:
-    """Load delivered text files, given as a table or as a folder. Broken files and lines are logged and skipped."""
+    """Load delivered text files, given as a table or as a folder. Broken files and lines are quarantined."""
 
     def read_batch() -> Batch:
         table = files if isinstance(files, DataFrame) else feed_files.read_folder(warehouse.spark, files)
-        lines = materialize(feed_files.parse_lines(table), "parsed-lines")
+        needed_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+        lines = materialize(feed_files.parse_lines(table).withColumn("line", needed_text), "parsed-lines")
+        quarantine_skipped(warehouse, lines)
         skipped = lines.agg(F.count_if(~F.col("readable")), F.count_if(~F.col("is_good"))).first()
         log.log(logging.WARNING if any(skipped) else logging.INFO, "skipped %d files and %d lines", *skipped)
         return Batch(raw_bars(feed_files.good_records(lines)), skipped=Skipped(*skipped))
@@ -144,6 +146,13 @@ def ingest_files(warehouse: Warehouse, files: DataFrame | str, today: date) -> R
     return run_ingest(warehouse, read_batch, today)
 
 
+def quarantine_skipped(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the skipped files and lines among parsed ``lines``, unless an earlier run has stored them."""
+    table = warehouse.table(SKIPPED_TABLE)
+    skipped = feed_files.skipped_lines(lines).withColumn("file_id", F.col("file_id").cast("string"))
+    table.append(skipped.join(table.read(), ["file_id", "line_number"], "left_anti"), uuid.uuid4().hex)
+
+
 def replay_quarantine(warehouse: Warehouse, max_move: float) -> int:
     """Insert the quarantined bars that pass under another move limit, and return how many. The log is kept."""
     clean = validate(quarantined_bars(warehouse.read("error_log")), max_move).clean

@@ -12,9 +12,11 @@ from closebell.operators.dimensions import bars_per_day, with_holidays
 from closebell.operators.loading import in_storage_order
 from closebell.operators.quarantine import is_expired
 from closebell.operators.snapshot import STOCK_ATTRIBUTES, for_every_stock, latest_bars, stock_measures, stock_snapshot
+from closebell.operators.splits import split_adjusted
 from closebell.operators.star import dated_bars
-from closebell.schemas import SNAPSHOT_TABLE
+from closebell.schemas import ADJUSTED_TABLE, SKIPPED_TABLE, SNAPSHOT_TABLE
 from closebell.settings import ERROR_RETENTION_DAYS, YEAR_DAYS, require_job_days
+from closebell.sources.feed import raw_bars
 from closebell.sources.scratch import materialize
 from closebell.sources.stored_table import TARGET_FILE_BYTES
 from closebell.sources.warehouse import Warehouse
@@ -89,7 +91,7 @@ def run_maintenance(warehouse: Warehouse, now: datetime, retention_days: int = E
 
 
 def compact(warehouse: Warehouse, max_parts: int = 0, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Merge the small files of the fact, error and audit tables that have more than ``max_parts`` parts."""
+    """Merge the small files of the tables that loads append to, where they have more than ``max_parts`` parts."""
 
     def by_month_and_stock(facts: DataFrame) -> DataFrame:
         days = warehouse.calendar().select("date_id", F.col("full_date").alias("trade_date"))
@@ -100,6 +102,7 @@ def compact(warehouse: Warehouse, max_parts: int = 0, target_bytes: int = TARGET
         "fact_prices": by_month_and_stock,
         "error_log": lambda errors: errors.orderBy("logged_at", "error_id"),
         "ingest_runs": lambda runs: runs.orderBy("run_id"),
+        SKIPPED_TABLE: lambda skipped: skipped.orderBy("file_id", "line_number"),
     }
     reports = []
     for name, arrange in layouts.items():
@@ -117,3 +120,9 @@ def mark_holidays(warehouse: Warehouse) -> DataFrame:
     traded_days = materialize(bars_per_day(warehouse.facts()), "traded-days")
     warehouse.table("dim_date").replace(with_holidays(warehouse.calendar(), traded_days), "holidays")
     return traded_days
+
+
+def adjust_for_splits(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Store the split-adjusted history in place of the last one. The facts stay as they are."""
+    adjusted = split_adjusted(warehouse.bars(), warehouse.stocks(), raw_bars(feed))
+    warehouse.table(ADJUSTED_TABLE).replace(adjusted, "splits")

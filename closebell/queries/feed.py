@@ -9,9 +9,10 @@ from closebell.functions.dates import trailing_days
 from closebell.operators import deliveries, sectors, star
 from closebell.operators.loading import first_deliveries, valid_deliveries
 from closebell.operators.validation import validate, with_error_type
-from closebell.queries.common import TODAY
+from closebell.plans.ingest import quarantine_skipped
+from closebell.queries.common import TODAY, empty_warehouse
 from closebell.queries.sql_parts import BARS, BY_DATE, FEED, MEAN_INTRADAY_RETURN, STORED_VALUES, WATCHED
-from closebell.schemas import BAR_KEY, RAW_BAR_COLUMNS
+from closebell.schemas import BAR_KEY, RAW_BAR_COLUMNS, SKIPPED_TABLE
 from closebell.settings import MAX_JOB_DAYS
 from closebell.sources import feed_files
 from closebell.sources.feed import fetch, raw_bars, watched_tickers
@@ -42,19 +43,21 @@ FILE_RECORDS = r"""files AS (
     FROM feed_files
     WHERE list_has_all(header, ['SYMBOL', 'SERIES', 'DATE', 'OPEN', 'HIGH', 'LOW', 'CLOSE', 'VWAP', 'VOLUME'])
 ), cells AS (
-    SELECT file_id, line_number, len(string_split(line, ',')) = len(header) AS complete,
+    SELECT file_id, line_number, line, len(string_split(line, ',')) = len(header) AS complete,
            unnest(header) AS heading, nullif(unnest(string_split(line, ',')), '') AS cell
     FROM (SELECT file_id, header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number FROM files)
     WHERE line_number > 1 AND line <> ''
+), parsed AS (
+    SELECT *, nullif(try_cast(cell AS DOUBLE), 'NaN') AS price, CASE
+        WHEN cell IS NULL THEN true
+        WHEN heading = 'DATE' THEN cell LIKE '____-__-__T__:__:__%Z' AND try_cast(cell AS TIMESTAMP) IS NOT NULL
+        WHEN heading = 'VOLUME' THEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL
+        WHEN heading IN ('OPEN', 'HIGH', 'LOW', 'CLOSE', 'VWAP', 'PREV. CLOSE')
+            THEN regexp_full_match(cell, 'NaN|[+-]?(\d+\.?\d*|\.\d+)')
+        ELSE true END AS parses
+    FROM cells
 ), records AS (
-    SELECT file_id, line_number,
-           bool_and(complete AND CASE
-               WHEN cell IS NULL THEN true
-               WHEN heading = 'DATE' THEN cell LIKE '____-__-__T__:__:__%Z' AND try_cast(cell AS TIMESTAMP) IS NOT NULL
-               WHEN heading = 'VOLUME' THEN regexp_full_match(cell, '[+-]?\d+') AND try_cast(cell AS BIGINT) IS NOT NULL
-               WHEN heading IN ('OPEN', 'HIGH', 'LOW', 'CLOSE', 'VWAP', 'PREV. CLOSE')
-                   THEN regexp_full_match(cell, 'NaN|[+-]?(\d+\.?\d*|\.\d+)')
-               ELSE true END) AS good,
+    SELECT file_id, line_number, bool_and(complete AND parses) AS good,
            max(cell) FILTER (heading = 'SYMBOL') AS ticker,
            max(cell) FILTER (heading = 'SERIES') AS series,
            (try_cast(max(cell) FILTER (heading = 'DATE') AS TIMESTAMP) + INTERVAL 330 MINUTE)::DATE AS trade_date,
@@ -65,7 +68,7 @@ FILE_RECORDS = r"""files AS (
            max(price) FILTER (heading = 'PREV. CLOSE') AS prev_close,
            max(price) FILTER (heading = 'VWAP') AS vwap,
            try_cast(max(cell) FILTER (heading = 'VOLUME') AS BIGINT) AS volume
-    FROM (SELECT *, nullif(try_cast(cell AS DOUBLE), 'NaN') AS price FROM cells)
+    FROM parsed
     GROUP BY file_id, line_number
 )"""
 
@@ -80,6 +83,27 @@ GROUP BY file_id
 """
 
 
+def skipped_input_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine every delivered file and line that a load would skip, and return them with their reasons."""
+    warehouse = empty_warehouse(spark)
+    quarantine_skipped(warehouse, feed_files.parse_lines(Tables(spark, data_dir).read("feed_files")))
+    return warehouse.read(SKIPPED_TABLE).withColumn("file_id", F.col("file_id").cast("long"))
+
+
+SKIPPED_INPUT_LOG_SQL = rf"""
+WITH {FILE_RECORDS}
+SELECT file_id, file_name, 0::BIGINT AS line_number, if(content <> '', 'missing_columns', 'empty_file') AS reason,
+       regexp_split_to_array(nullif(content, ''), '\r?\n')[1] AS raw_text
+FROM feed_files ANTI JOIN files USING (file_id)
+UNION ALL
+SELECT file_id, file_name, line_number, ['field_count', 'bad_date', 'bad_price', 'bad_volume'][
+           min(CASE WHEN NOT complete THEN 1 WHEN heading = 'DATE' THEN 2 WHEN heading = 'VOLUME' THEN 4 ELSE 3 END)
+       ], line
+FROM parsed JOIN feed_files USING (file_id) WHERE NOT (complete AND parses)
+GROUP BY file_id, file_name, line_number, line
+"""
+
+
 def validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row with the first rule that it breaks; clean rows have no ``error_type``.
 

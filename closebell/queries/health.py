@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.operators import audit, history, quality, quarantine
+from closebell.operators import audit, deliveries, history, quality, quarantine
 from closebell.operators.star import with_stock
 from closebell.plans import monitoring
 from closebell.queries.common import TODAY
-from closebell.queries.sql_parts import BARS, BY_DATE, health_checks
+from closebell.queries.sql_parts import BARS, BY_DATE, FEED, health_checks
+from closebell.sources.feed import raw_bars, watched_tickers
 from closebell.sources.warehouse import Tables
 
 
@@ -28,6 +29,24 @@ FROM {health_checks("bars", "(SELECT count(*) FROM error_log)")}
 """
 
 
+def missing_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active stock without a stored bar, and what a backfill from the feed could load for it."""
+    tables = Tables(spark, data_dir)
+    missing = quality.missing_stocks(tables.facts(), tables.stocks())
+    watched = watched_tickers(tables.read("watchlist"))
+    return deliveries.backfill_prospects(missing, raw_bars(tables.read("price_feed")), watched, tables.calendar())
+
+
+MISSING_STOCKS_SQL = f"""
+WITH {FEED}
+SELECT ticker, company_name, sector, EXISTS (FROM watchlist WHERE symbol = ticker) AS on_watchlist,
+       count(feed_id) AS feed_rows, count(error_type) AS rejected_rows, count(DISTINCT full_date) AS loadable_bars,
+       min(full_date) AS first_date, max(full_date) AS last_date
+FROM dim_stock LEFT JOIN feed USING (ticker) LEFT JOIN dim_date ON full_date = if(error_type IS NULL, trade_date, NULL)
+WHERE is_active AND stock_id NOT IN (SELECT stock_id FROM fact_prices) GROUP BY ticker, company_name, sector
+"""
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether downstream work may start, judged by the latest run and the size of the fact table."""
     tables = Tables(spark, data_dir)

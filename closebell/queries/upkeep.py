@@ -9,8 +9,8 @@ from closebell.operators.dimensions import with_merge_outcome
 from closebell.plans import maintenance, setup
 from closebell.plans.runs import apply_reports
 from closebell.queries.common import NOW, TODAY, empty_warehouse, working_copy
-from closebell.queries.sql_parts import BARS, SNAPSHOT
-from closebell.schemas import CORE_TABLES, SNAPSHOT_TABLE
+from closebell.queries.sql_parts import BARS, BY_DATE, FEED, SNAPSHOT
+from closebell.schemas import ADJUSTED_TABLE, CORE_TABLES, SNAPSHOT_TABLE
 from closebell.sources.warehouse import Tables
 
 _ENTRIES = """entries AS (
@@ -140,3 +140,32 @@ SELECT (SELECT coalesce(max(run_id), 0) FROM ingest_runs) + row_number() OVER (O
        * EXCLUDE (report_id, run_id)
 FROM (SELECT DISTINCT * FROM run_reports WHERE run_id IS NULL)
 """
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price history adjusted for the splits that the feed confirms, with the jumps that it does not."""
+    warehouse = working_copy(spark, data_dir)
+    maintenance.adjust_for_splits(warehouse, Tables(spark, data_dir).read("price_feed"))
+    return warehouse.read(ADJUSTED_TABLE)
+
+
+SPLIT_ADJUSTED_PRICES_SQL = f"""
+WITH {BARS}, {FEED}, restated AS (
+    SELECT ticker, trade_date, arg_min(prev_close, feed_id) AS stated FROM feed
+    WHERE prev_close > 0 AND isfinite(prev_close) GROUP BY ALL
+), moves AS (
+    SELECT *, close::DOUBLE / lag(close::DOUBLE) OVER w AS jump, stated / lag(close::DOUBLE) OVER w AS ratio,
+           session - lag(session) OVER w = 1 AS is_next
+    FROM (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS session FROM bars WHERE close > 0)
+    LEFT JOIN restated USING (ticker, trade_date) WINDOW w AS ({BY_DATE})
+), events AS (
+    SELECT *, CASE WHEN is_next AND (jump < 0.8 AND ratio < 0.8 OR jump > 1.2 AND ratio > 1.2) THEN 'split'
+                   WHEN jump < 0.8 OR jump > 1.2 THEN 'unexplained' END AS event
+    FROM moves
+)
+SELECT ticker, trade_date, event,
+       coalesce(product(if(event = 'split', ratio, 1)) OVER later, 1) AS factor,
+       open * factor AS adj_open, high * factor AS adj_high, low * factor AS adj_low, close * factor AS adj_close,
+       vwap * factor AS adj_vwap, volume / factor AS adj_volume
+FROM events WINDOW later AS ({BY_DATE} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+"""

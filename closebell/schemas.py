@@ -130,14 +130,25 @@ STOCK_SNAPSHOT = declare(
     return_30d_pct=DOUBLE,
 )
 
+# A file's id is its number in a table of files, or its path in a folder.
+SKIPPED_INPUT = declare(file_id=STRING, file_name=STRING, line_number=LONG, reason=STRING, raw_text=STRING)
+
+ADJUSTED_PRICES = declare(
+    ticker=STRING, trade_date=DATE, event=STRING, factor=DOUBLE, **{f"adj_{name}": DOUBLE for name in BAR_VALUES}
+)
+
 CORE_TABLES = ("dim_stock", "dim_date", "fact_prices", "error_log", "ingest_runs")
 SNAPSHOT_TABLE = "mv_stock_snapshot"
 MISSING_TABLE = "missing_tickers"
+SKIPPED_TABLE = "skipped_input"
+ADJUSTED_TABLE = "adjusted_prices"
 
 # The tables that jobs derive and store in a warehouse.
 DERIVED_SCHEMAS = {
     SNAPSHOT_TABLE: STOCK_SNAPSHOT,
     MISSING_TABLE: declare(ticker=STRING),
+    SKIPPED_TABLE: SKIPPED_INPUT,
+    ADJUSTED_TABLE: ADJUSTED_PRICES,
 }
 
 TABLE_SCHEMAS = {

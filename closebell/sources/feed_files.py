@@ -4,12 +4,12 @@ Layouts differ from file to file, which Spark's CSV reader cannot follow in one
 resolved to field positions once, and its lines are then split and typed with built-in expressions.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.functions.barrier import fields_once
 from closebell.functions.dates import trade_date
-from closebell.schemas import DOUBLE, LONG, PRICE_FEED, TIMESTAMP
+from closebell.schemas import DOUBLE, FEED_FILES, LONG, PRICE_FEED, TIMESTAMP
 from closebell.settings import EQUITY_SERIES
 
 # The heading of each feed column in a delivered file.
@@ -35,6 +35,7 @@ _SPELLINGS = {
     DOUBLE: r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)|NaN",
     LONG: r"[+-]?\d+",
 }
+_FAULTS = {TIMESTAMP: "bad_date", DOUBLE: "bad_price", LONG: "bad_volume"}
 _TYPES = {name: PRICE_FEED[name].dataType for name in HEADINGS if PRICE_FEED[name].dataType in _SPELLINGS}
 _TYPED_FIELDS = r"\A" + ",".join(f"(?:{_SPELLINGS[data_type]})?" for data_type in _TYPES.values()) + r"\z"
 
@@ -54,21 +55,41 @@ def parse_lines(files: DataFrame) -> DataFrame:
     """One row per line after the header, with typed feed columns. A file without such lines keeps one row.
 
     ``readable`` tells whether the file has every required column. ``is_good`` tells whether the line is a
-    well-formed record, and is null where there is no record: on a blank line or in an unreadable file.
+    well-formed record, and is null where there is no record: on a blank line or in an unreadable file. ``reason`` says
+    why a line or file is skipped, and the one ``line`` of an unreadable file is its header.
     """
     texts = (F.get("cells", F.col("at")[name] - 1).alias(name) for name in HEADINGS)
-    complete = F.when(F.col("line") != "", F.size("cells") == F.col("width")).alias("complete")
+    is_record = F.col("readable") & (F.col("line") != "")
+    complete = F.when(is_record, F.size("cells") == F.col("width")).alias("complete")
     # Parsing costs far more than moving a line, and one task should not be left with all of a very long file.
     dealt = _lines(files).repartition("file_id", F.floor(F.col("line_number") / _LINES_PER_CHUNK))
     cells = dealt.withColumn("cells", F.split("line", ","))
-    named = cells.select("file_id", "landed_at", "readable", "line_number", fields_once(F.struct(complete, *texts)))
+    source = "file_id", "file_name", "landed_at", "readable", "line_number", "line"
+    named = cells.select(*source, fields_once(F.struct(complete, *texts)))
     values = {name: F.when(F.col(name) != "", F.col(name).try_cast(PRICE_FEED[name].dataType)) for name in HEADINGS}
     well_formed = F.array_join(F.array(*_TYPES), ",", "").rlike(_TYPED_FIELDS)
     # These two can be spelled correctly and still not exist: 30 February, or a number beyond 64 bits.
     for name in ("bar_ts", "volume"):
         well_formed &= (F.col(name) == "") | values[name].isNotNull()
     is_good = F.when(F.col("complete"), well_formed).otherwise(F.col("complete"))
-    return named.withColumns({"is_good": is_good, **values}).drop("complete")
+
+    def fault(name: str) -> Column:
+        parses = F.col(name).rlike(rf"\A(?:{_SPELLINGS[_TYPES[name]]})\z") & values[name].isNotNull()
+        return F.when((F.col(name) != "") & ~parses, _FAULTS[_TYPES[name]])
+
+    reason = (
+        F.when(~F.col("readable"), F.when(F.col("line").isNull(), "empty_file").otherwise("missing_columns"))
+        .when(~F.col("complete"), "field_count")
+        .when(~is_good, F.coalesce(*map(fault, _TYPES)))
+    )
+    return named.withColumns({"is_good": is_good, "reason": reason, **values}).drop("complete")
+
+
+def skipped_lines(lines: DataFrame) -> DataFrame:
+    """The ``reason`` and ``raw_text`` of what is skipped. The header is line 1, and line 0 stands for a whole file."""
+    number = F.when(F.col("readable"), F.col("line_number") + 2).otherwise(0).cast("long").alias("line_number")
+    skipped = lines.where(F.col("reason").isNotNull())
+    return skipped.select("file_id", "file_name", number, "reason", F.col("line").alias("raw_text"))
 
 
 def good_records(lines: DataFrame) -> DataFrame:
@@ -94,17 +115,19 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     """Each readable file's later lines, beside the header's width and the position of every column in it."""
-    header = F.split(F.regexp_extract("content", r"\A([^\n]*?)(\r?\n|\z)", 1), ",")
+    header = F.regexp_extract("content", r"\A([^\n]*?)(\r?\n|\z)", 1)
     positions = [F.array_position("header", heading).cast("int").alias(name) for name, heading in HEADINGS.items()]
     layout = F.struct(F.size("header").alias("width"), F.struct(*positions).alias("at"))
-    laid_out = files.withColumn("header", header).select("file_id", "landed_at", "content", fields_once(layout))
+    laid_out = files.withColumn("header", F.split(header, ",")).select(*FEED_FILES.names, fields_once(layout))
     required = [F.col("at")[name] for name in HEADINGS if name not in OPTIONAL_COLUMNS]
     body = F.substring("content", F.nullif(F.instr("content", "\n"), F.lit(0)) + 1, F.length("content"))
+    lines = F.when(F.col("readable"), F.split(body, r"\r?\n")).when(F.col("content") != "", F.array(header))
     return laid_out.withColumn("readable", F.coalesce(F.least(*required) > 0, F.lit(False))).select(
         "file_id",
+        "file_name",
         "landed_at",
         "readable",
         "width",
         "at",
-        F.posexplode_outer(F.when(F.col("readable"), F.split(body, r"\r?\n"))).alias("line_number", "line"),
+        F.posexplode_outer(lines).alias("line_number", "line"),
     )

@@ -143,6 +143,12 @@ def test_a_folder_of_files_loads_in_the_order_of_names_and_lines(warehouse, tmp_
     assert audited(warehouse, *COUNTERS) == [(8, "PARTIAL", 1, 4, 1, 1)]
     assert values(warehouse.facts().where("stock_id = 2"), "close") == [3]
     assert "skipped 1 files and 1 lines" in caplog.text
+    again = ingest.ingest_files(warehouse, str(folder), TODAY)
+    assert (again.files_skipped, again.records_skipped) == (1, 1)
+    assert unordered(warehouse.read("skipped_input").drop("file_id")) == [
+        ("1.csv", 2, "bad_price", line.format("-")),
+        ("3.csv", 0, "missing_columns", "<html>busy</html>"),
+    ]
 
 
 def test_a_load_after_a_reset_stores_what_it_reports(warehouse):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell.operators import movers, screening, sectors, snapshot, volume
-from closebell.queries import feed, market, streams
+from closebell.queries import feed, market, streams, upkeep
 from closebell.queries.sql_parts import BARS
 from tests.builders import (
     TODAY,
@@ -215,3 +215,16 @@ def test_volume_percentiles_of_a_group_far_larger_than_its_summary(spark):
     [found] = sectors.volume_percentiles(rows, stocks(spark)).collect()
     assert found[:3] == (None, date(2026, 6, 1), count)
     assert found[3:] == pytest.approx([share * count for share in (0.5, 0.9, 0.99)], abs=0.002 * count)
+
+
+def test_only_a_jump_that_the_restated_close_confirms_is_a_split(spark, tmp_path):
+    stated = {3: 50.0, 2: 10.0, 0: 20.0}
+    delivered = [delivery(n, day=ago(n), prev_close=close) for n, close in stated.items()]
+    facts = [bar(ago(4), 100), bar(ago(3), 51), bar(ago(2), 102), bar(ago(1), stock_id=2), bar(TODAY, 20)]
+    adjusted = upkeep.split_adjusted_prices(spark, write_tables(tmp_path, fact_prices=facts, price_feed=delivered))
+    assert values(adjusted.where("ticker = 'AAA'").orderBy("trade_date"), "event", "adj_close", "adj_volume") == [
+        (None, 50, 2000),
+        ("split", 51, 1000),
+        ("unexplained", 102, 1000),
+        ("unexplained", 20, 1000),
+    ]
