@@ -230,6 +230,13 @@ def quality_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> D
     return quality.with_missing(*monitoring.health_checks(Tables(spark, data_dir), today))
 
 
+CHECKS_WITH_MISSING_SQL = f"""
+SELECT position, name, status, measured, ticker AS missing_ticker
+FROM ({CHECK_VERDICTS_SQL})
+LEFT JOIN (FROM dim_stock ANTI JOIN fact_prices USING (stock_id) WHERE is_active) ON name = 'completeness'
+"""
+
+
 def quality_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The six checks as one row: the worst status, the failed checks and an exit code."""
     return quality.summarize(monitoring.health_checks(Tables(spark, data_dir), today).checks).drop("checks")

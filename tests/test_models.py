@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from closebell.functions.matrices import connect, to_vectors, unit_rows
+from closebell.functions import matrices
 from closebell.models import comovement, forecasts
 from closebell.models.return_series import return_series
 from closebell.models.risk_profiles import FEATURES, risk_clusters
@@ -61,7 +61,7 @@ def test_hashing_finds_nearly_all_pairs_once_however_buckets_are_cut(market, cor
 
 
 def vector_frame(spark, matrix):
-    table = pa.table({"id": np.arange(len(matrix)), "vector": to_vectors(unit_rows(matrix))})
+    table = pa.table({"id": np.arange(len(matrix)), "vector": matrices.to_vectors(matrices.unit_rows(matrix))})
     return spark.createDataFrame(table).withColumn("group", F.lit(0))
 
 
@@ -80,7 +80,7 @@ def test_distant_blocks_are_skipped_and_no_link_is_lost(spark, caplog):
     matrix = np.repeat(chance.standard_normal((6, 50)), 40, axis=0) + chance.normal(0, 0.01, (240, 50))
     with caplog.at_level("INFO", "closebell"):
         links = np.array(values(spanning_links(vector_frame(spark, matrix), 0.7, block_rows=20)))
-    assert connect(np.arange(240), *links.T).tolist() == [n - n % 40 for n in range(240)]
+    assert matrices.connect(np.arange(240), *links.T).tolist() == [n - n % 40 for n in range(240)]
     skipped, tiles = caplog.records[0].args
     assert tiles == 78 and skipped > tiles / 2
 

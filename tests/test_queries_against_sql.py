@@ -28,10 +28,11 @@ STATEMENTS = NAMED_ALIKE | {
     measures.stock_snapshot: upkeep.SNAPSHOT_SQL,
     serving.sql_views: serving.SECTOR_OVERVIEW_SQL,
     health.quality_monitor: health.CHECK_VERDICTS_SQL,
-    measures.quality_report: f"SELECT position, name, status, measured FROM ({health.CHECK_VERDICTS_SQL})",
+    measures.quality_report: measures.CHECKS_WITH_MISSING_SQL,
+    measures.check_completeness: f"FROM ({measures.CHECKS_WITH_MISSING_SQL}) WHERE name = 'completeness'",
     **{
         getattr(measures, f"check_{name}"): f"SELECT status, measured FROM ({health.CHECK_VERDICTS_SQL}) WHERE {name=}"
-        for name in ("freshness", "row_volume", "completeness", "duplicates", "price_sanity", "error_rate")
+        for name in ("freshness", "row_volume", "duplicates", "price_sanity", "error_rate")
     },
 }
 
