@@ -4,14 +4,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from closebell.llm import arrays
 
-CAPACITY_BYTES = 16 << 20
+CAPACITY_BYTES = 24 << 20
 
 
 class PieceCache:
-    """Remembers the token ids of the first ``capacity`` bytes of distinct pieces, which include the frequent ones."""
+    """Remembers the token ids of distinct pieces until they fill ``capacity`` bytes. The frequent ones come early."""
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = CAPACITY_BYTES):
         self._encode, self._capacity = encode, capacity
@@ -19,11 +20,19 @@ class PieceCache:
 
     def encode(self, pieces: pa.Array, offsets: np.ndarray) -> pa.ListArray:
         """The ids of several texts, each of which is the run of ``pieces`` between two ``offsets``."""
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        distinct = numbered.dictionary
-        ids = pa.concat_arrays([self._ids, self._encode(distinct[known:])])
-        kept = int(np.searchsorted(arrays.flat_bytes(distinct)[1], self._capacity, "right")) - 1
-        self._pieces, self._ids = distinct[:kept], ids[:kept]
-        found = ids.take(numbered.indices[known:])
+        numbered = pieces.dictionary_encode()
+        # The known pieces are looked up among the present ones, whose hash table is much the smaller.
+        matches = pc.index_in(self._pieces, numbered.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(matches >= 0)
+        entries = np.full(len(numbered.dictionary), -1)
+        entries[matches[known]] = known
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._pieces) + np.arange(len(new))
+
+        new_pieces = numbered.dictionary.take(new)
+        all_pieces = pa.concat_arrays([self._pieces, new_pieces])
+        all_ids = pa.concat_arrays([self._ids, self._encode(new_pieces)])
+        if all_pieces.nbytes <= self._capacity:
+            self._pieces, self._ids = all_pieces, all_ids
+        found = all_ids.take(entries).take(numbered.indices)
         return arrays.listed(found.values, found.offsets.to_numpy()[offsets])

@@ -37,15 +37,15 @@ _WORD_BITS = 32
 _FULL_RANGE = 1 << 62
 _LOWEST_RANGE = _FULL_RANGE >> _WORD_BITS
 
-# A weight moves a 32nd of the way per update. The floor keeps each at one unit for every id of the largest vocabulary,
+# A weight moves a 16th of the way per update. The floor keeps each at one unit for every id of the largest vocabulary,
 # and the shares leave room for it and for rounding, so that the four never sum to more than one.
-_IDS_PER_UPDATE = 5
-_RATE_BITS = 5
+_IDS_PER_UPDATE = 9
+_RATE_BITS = 4
 _FLOOR = LARGEST_VOCABULARY >> _RATE_BITS
 _SHARES = np.float32((1 << _PRECISION - _RATE_BITS) - 4 * _FLOOR - 16)
 
 # The order-0 counts are summed anew after so many ids. An id that has appeared since then counts once.
-_RECOUNTS = (128, 512, 1536)
+_RECOUNTS = (32 * _IDS_PER_UPDATE, 128 * _IDS_PER_UPDATE)
 _ORDER_2_SLOTS = 512
 
 
@@ -53,6 +53,11 @@ class CorruptBlock(ValueError):
     """A block does not match its checksums, or is of another format."""
 
 
+def id_type(vocabulary: int) -> type:
+    """The narrowest type that the coder takes for the ids of a vocabulary."""
+    return np.uint16 if vocabulary <= 1 << 16 else np.int32
+
+
 def encode_blocks(sequences: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
     """One block for each sequence of at most ``BLOCK_IDS`` ids below ``vocabulary``."""
     if not 0 < vocabulary <= LARGEST_VOCABULARY:
@@ -94,6 +99,7 @@ class _Model:
     It works on *symbols*, which number a block's ids from one in the order of their first appearance, and so keep
     the tables small. Symbol 0 pads the block at both ends, and the next unused symbol stands for every new id. On the
     scale of probability the symbols lie in order, each with the weights of the guesses for it and its order-0 mass.
+    The table of intervals holds the sum of the lower symbols' counts above a symbol's own, and a guess is that sum.
     """
 
     def __init__(self, lanes: int, steps: int, vocabulary: int):
@@ -101,16 +107,20 @@ class _Model:
         self.unused = np.ones(lanes, np.int32)
         self._vocabulary, self._lanes, self._step = vocabulary, lanes, 0
         self._lane_numbers = np.arange(lanes, dtype=np.int32)
-        self._counts_below = np.arange(steps + 3, dtype=np.int16).repeat(lanes)
+        self._intervals = np.empty((steps + 2, lanes), np.int32)
         self._total = np.ones(lanes, np.int32)
         self._counted, self._counted_symbols = 0, np.zeros(lanes, np.int16)
+        self._history_starts = self._lane_numbers
         self._after_one = np.zeros((steps + 1) * lanes, np.int16)
         self._after_two = np.zeros(_ORDER_2_SLOTS * lanes, np.int16)
         self._last = np.zeros(lanes, np.int32)
         self._context_one = self._context_two = self.cells(self._last)
         self._guesses, self._masses = np.zeros((2, lanes), np.int32), np.empty((4, lanes), np.int32)
         self._weights = np.repeat(np.array([[3], [1], [1], [11]], np.int32) << _PRECISION - 4, lanes, axis=1) - 1024
-        self._per_count, self._per_new_id = self._weights[0] // self._total, self._weights[3] // vocabulary
+        self._per_new_id = self._weights[3] // vocabulary
+        self._per_count = self._weights[0] // (self._total + _IDS_PER_UPDATE)
+        self._intervals[0], self._ready_symbols = 1, 1
+        self._prepare_new_symbols()
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """Where a table holds each lane's entry of a row. Lanes are adjacent, so frequent rows stay in the cache."""
@@ -119,61 +129,78 @@ class _Model:
     def locate(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol whose interval holds each target, and the id that it stands for if it is new."""
         weights = self._weights[1:3]
-        inside = targets - self._per_count * self._counts_below.take(self.cells(self._guesses))
-        is_lower = self._guesses[0] <= self._guesses[1]
-        inside[0] -= weights[1] * ~is_lower
-        inside[1] -= weights[0] * is_lower
+        inside = targets - self._per_count * self._guesses
+        is_higher = self._guesses[1] - self._guesses[0] >> 31
+        inside[0] -= weights[1] & is_higher
+        inside[1] -= weights[0] & ~is_higher
         inside = np.minimum(inside, weights) & ~(inside >> 31)
         unguessed = targets - inside[0] - inside[1]
         count = np.minimum((unguessed / self._per_count).astype(np.int32), self._total)
         if self._counted_symbols is None:
-            self._counted_symbols = self._sorted_history()
+            self._sort_history()
         counted = np.minimum(count, self._counted)
-        symbols = self._counted_symbols.take(self._lane_numbers * (self._counted + 1) + counted) + (count - counted)
+        symbols = self._counted_symbols.take(self._history_starts + counted) + (count - counted)
         return symbols, ((unguessed - self._per_count * self._total) / self._per_new_id).astype(np.int32)
 
     def take(self, symbols: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval, after which the model learns from the symbols."""
         cells, weights, masses = self.cells(symbols), self._weights[1:3], self._masses
-        below, is_new = self._counts_below.take(cells), (symbols == self.unused).astype(np.int32)
-        np.multiply(self._per_count, self._counts_below[self._lanes :].take(cells) - below - is_new, out=masses[0])
-        distances = self._guesses - symbols
+        interval, is_new = self._intervals.take(cells), (symbols == self.unused).astype(np.int32)
+        below = interval >> 16
+        np.multiply(self._per_count, (interval & 0xFFFF) - is_new, out=masses[0])
+        distances = self._guesses - below
         passed = weights & distances >> 31
         np.subtract(weights & distances - 1 >> 31, passed, out=masses[1:3])
         np.multiply(self._per_new_id, is_new, out=masses[3])
         starts = self._per_count * below + passed[0] + passed[1] + masses[3] * ids
         sizes = masses[0] + masses[1] + masses[2] + masses[3]
 
-        self._after_one[self._context_one] = self._after_two[self._context_two] = symbols.astype(np.int16)
+        self._after_one[self._context_one] = self._after_two[self._context_two] = below.astype(np.int16)
         self._context_one, self._context_two = cells, self.cells(self._last * 77 + symbols & _ORDER_2_SLOTS - 1)
         self._guesses[0], self._guesses[1] = self._after_one.take(cells), self._after_two.take(self._context_two)
         self._last = self.history[self._step] = symbols
         self.unused += is_new
         self._total += is_new
         self._step += 1
-        if self._step in _RECOUNTS:
-            self._recount()
         if self._step % _IDS_PER_UPDATE == 0:
-            shares = masses.astype(np.float32) * (_SHARES / sizes.astype(np.float32))
-            self._weights += shares.astype(np.int32) + _FLOOR - (self._weights >> _RATE_BITS)
-            self._per_new_id = self._weights[3] // self._vocabulary
-        self._per_count = (self._weights[0] / self._total).astype(np.int32)
+            self._update(sizes)
         return starts, sizes
 
+    def _update(self, sizes: np.ndarray) -> None:
+        shares = self._masses.astype(np.float32) * (_SHARES / sizes.astype(np.float32))
+        self._weights += shares.astype(np.int32) + _FLOOR - (self._weights >> _RATE_BITS)
+        if self._step in _RECOUNTS:
+            self._recount()
+        self._per_new_id = self._weights[3] // self._vocabulary
+        self._per_count = self._weights[0] // (self._total + _IDS_PER_UPDATE)
+        self._prepare_new_symbols()
+
+    def _prepare_new_symbols(self) -> None:
+        """Give a count of one to every symbol that may appear before the next update."""
+        needed = min(int(self.unused.max()) + _IDS_PER_UPDATE, len(self._intervals))
+        for symbol in range(self._ready_symbols, needed):
+            last = self._intervals[symbol - 1]
+            self._intervals[symbol] = (last >> 16) + (last & 0xFFFF) << 16 | 1
+        self._ready_symbols = needed
+
     def _recount(self) -> None:
-        known, counts_below = int(self.unused.max()), self._counts_below.reshape(-1, self._lanes)
-        counts = np.bincount(self.cells(self.history[: self._step].astype(np.int32)).ravel(), None, known * self._lanes)
-        counts = np.maximum(counts, 1).astype(np.int16).reshape(known, -1)
-        counts[0] += self._last == 0
-        np.cumsum(counts, axis=0, out=counts_below[1 : known + 1])
-        counts_below[known:] = counts_below[known] + np.arange(len(counts_below) - known, dtype=np.int16)[:, None]
+        """Count the history anew. That moves the intervals, so the guesses, which name them, are forgotten."""
+        known = self._ready_symbols = int(self.unused.max())
+        counts = np.array([np.bincount(lane, minlength=known) for lane in self.history[: self._step].T], np.int32)
+        counts[:, 0] += 1
+        np.maximum(counts, 1, out=counts)
+        self._intervals[:known] = (counts.cumsum(axis=1, dtype=np.int32) - counts << 16 | counts).T
+        self._after_one[: known * self._lanes] = self._after_two[:] = self._guesses[:] = 0
         self._total[:] = self._counted = self._step + 1
         self._counted_symbols = None
 
-    def _sorted_history(self) -> np.ndarray:
-        """Each lane's counted symbols in order and then its unused one, which inverts the counts."""
-        counted = np.vstack((np.zeros(self._lanes, np.int32), self.history[: self._step], self.unused))
-        return np.sort(counted.T.copy(), axis=1).astype(np.int16).ravel()
+    def _sort_history(self) -> None:
+        """List each lane's counted symbols in order and then its unused one, which inverts the counts."""
+        counted = np.zeros((self._lanes, self._counted + 1), np.int32)
+        counted[:, 1:-1], counted[:, -1] = self.history[: self._step].T, self.unused
+        counted.sort(axis=1)
+        self._counted_symbols = counted.astype(np.int16).ravel()
+        self._history_starts = self._lane_numbers * counted.shape[1]
 
 
 def _symbols_of(ids: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -191,7 +218,8 @@ def _encode(sequences: Sequence[np.ndarray], vocabulary: int) -> list[bytes]:
     if steps > BLOCK_IDS:
         raise ValueError(f"a block holds at most {BLOCK_IDS} ids")
     # The surplus keeps the rows from competing for the same lines of the processor's cache.
-    ids, symbols = np.zeros((lanes, steps + 32), np.int32), np.zeros((lanes, steps + 32), np.int16)
+    symbols = np.zeros((lanes, steps + 32), np.int16)
+    ids = np.zeros(symbols.shape, id_type(vocabulary))
     table = np.empty(vocabulary, np.int16)
     for lane, sequence in enumerate(sequences):
         ids[lane, : len(sequence)] = sequence

@@ -8,6 +8,7 @@ A token folder holds two Parquet tables, which Spark writes and commits on whate
 - ``shards``: the number of ids before each shard (``start``). It is written last, and so marks the folder complete.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -38,6 +39,9 @@ _FRAME_SCHEMA = pa.schema(
 _SLICE_BYTES = 8 << 20
 _FRAME_IDS = 64 * range_coder.BLOCK_IDS
 
+# A reader holds a whole row group, and Parquet by default looks at a group's size only every hundred rows.
+_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def write_token_files(
     documents: DataFrame, path: str, tokenizer_json: str, end_id: int, shards: int | None = None
@@ -62,6 +66,10 @@ def write_token_files(
             for frame in frames:
                 frame["blocks"] = list(islice(coded, len(frame["blocks"])))
             yield pa.RecordBatch.from_pylist(frames, _FRAME_SCHEMA)
+        # The worker lives on, and would keep the tokenizer's memory through the tasks that follow.
+        del tokenizer
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     texts, order = numbered_texts(documents).drop("row"), (F.asc_nulls_last("doc_id"), "text_key")
     if shards is None:
@@ -70,7 +78,7 @@ def write_token_files(
     in_order = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     with text_job(spark):
         frames = in_order.select(F.spark_partition_id().alias("shard"), "doc_id", "text").mapInArrow(write, _FRAMES)
-        frames.write.parquet(f"{path}/frames", compression="none")
+        frames.write.options(**_ROW_GROUPS).parquet(f"{path}/frames", compression="none")
 
     # One row per shard meets in a task here.
     sizes = _read_frames(spark, path).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
@@ -95,13 +103,13 @@ def _read_frames(spark: SparkSession, path: str) -> DataFrame:
 
 def _frames(batches: Iterable[pa.RecordBatch], tokenizer: WordTokenizer, end_id: int) -> Iterator[dict]:
     """A shard's frames, with blocks that are still plain ids."""
-    written = 0
+    written, id_type = 0, range_coder.id_type(max(tokenizer.vocabulary_size, end_id + 1))
     for batch in arrays.sliced(batches, _SLICE_BYTES):
         encoded = tokenizer.encode(batch["text"])
         lengths = np.diff(encoded.offsets.to_numpy()).astype(np.int64) + 1
         for rows in arrays.portions(lengths, _FRAME_IDS):
             ids, offsets = arrays.flat_lists(encoded[rows])
-            ids = np.insert(ids, offsets[1:], end_id)
+            ids = np.insert(ids.astype(id_type), offsets[1:], end_id)
             yield {
                 "shard": batch["shard"][0].as_py(),
                 "offset": written,

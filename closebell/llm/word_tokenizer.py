@@ -1,25 +1,28 @@
-"""Running a tokenizer of the ``tokenizers`` library over columns of texts, once per distinct word where that is safe."""
+"""Running a tokenizer of the ``tokenizers`` library over columns of texts, if possible once per distinct word."""
 
 import os
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from closebell.llm import arrays
 from closebell.llm.piece_cache import PieceCache
 
 _WORDS_PER_CALL = 256
+_BYTES_SPLIT_AT_ONCE = 1 << 18
 _PROBE = " It's one,  two.\n\nThree\t4, five.six ... (seven). "
 
 
 class WordTokenizer:
     """Gives the library's ids, without added special tokens, within one task.
 
-    A tokenizer that marks word ends and drops white space encodes a word alike wherever it stands, so each distinct
-    word is passed to it once. Any other tokenizer is given the whole texts.
+    A tokenizer that marks word ends, lowers case and drops white space encodes a word alike wherever it stands, so
+    each distinct word is passed to it once. One that a probe shows to work otherwise is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,6 +31,8 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        self._bare_model.pre_tokenizer = WhitespaceSplit()
         self._cache = PieceCache(self._encode_words)
 
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
@@ -42,34 +47,55 @@ class WordTokenizer:
         return self._encode_by_words(texts) if self.by_words else self._encode_each(texts)
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        words, word_offsets = arrays.split_words(texts, arrays.WHITE_SPACE, lower=False)
-        data, offsets = arrays.flat_bytes(words)
-        # A final stop or comma after a small letter is a word by itself, so that the word before it is not a new one.
-        last_bytes = data[offsets[1:] - 1]
-        marked = np.flatnonzero((last_bytes == ord(".")) | (last_bytes == ord(",")))
-        marks = offsets[marked + 1] - 1
-        marked = marked[(marks > offsets[marked]) & (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
-        pieces = arrays.packed(data, np.insert(offsets, marked + 1, offsets[marked + 1] - 1))
-        return self._cache.encode(pieces, word_offsets + np.searchsorted(marked, word_offsets))
+        parts = (_words_and_marks(texts[part]) for part in arrays.text_slices(texts, _BYTES_SPLIT_AT_ONCE))
+        words, counts = zip(*parts, strict=True)
+        return self._cache.encode(pa.concat_arrays(words), arrays.offsets_of(np.concatenate(counts)))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Words of letters alone are encoded many to a call, and told apart again by their word-end tokens."""
-        texts = _decoded(words)
-        is_plain = np.fromiter(map(str.isalpha, texts), bool, len(texts))
-        parts = [self._encode_each(words.filter(~is_plain))]
-        for group in batched(filter(str.isalpha, texts), _WORDS_PER_CALL):
-            ids = np.array(self._ids_of([" ".join(group)])[0], np.int32)
+        """Words of letters alone are encoded many to a call. ASCII ones need only the library's model."""
+        is_letters = np.fromiter(map(str.isalpha, _decoded(words)), bool, len(words))
+        is_ascii = pc.string_is_ascii(words.view(pa.string())).to_numpy(zero_copy_only=False)
+        kinds = is_letters * (1 + is_ascii)
+        parts = [
+            self._encode_each(words.filter(kinds == 0)),
+            *self._encode_joined(self._tokenizer, words.filter(kinds == 1)),
+            *self._encode_joined(self._bare_model, pc.ascii_lower(words.filter(kinds == 2).view(pa.string()))),
+        ]
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(kinds, kind="stable")] = np.arange(len(words))
+        return pa.concat_arrays(parts).take(places)
+
+    def _encode_joined(self, tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of the words of one call are told apart again by their word-end tokens."""
+        for group in batched(_decoded(words), _WORDS_PER_CALL):
+            ids = np.array(_ids_of(tokenizer, [" ".join(group)])[0], np.int32)
             ends = np.flatnonzero(self._ends_word[ids]) + 1
             is_one_each = len(ends) == len(group)
-            parts.append(arrays.listed(ids, np.append(0, ends)) if is_one_each else self._encode_each(pa.array(group)))
-        return pc.take(pa.concat_arrays(parts), np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+            yield arrays.listed(ids, np.append(0, ends)) if is_one_each else self._encode_each(pa.array(group))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         groups = batched(_decoded(texts), _WORDS_PER_CALL)
-        return pa.array([ids for group in groups for ids in self._ids_of(list(group))], pa.list_(pa.int32()))
+        lists = [ids for group in groups for ids in _ids_of(self._tokenizer, list(group))]
+        return pa.array(lists, pa.list_(pa.int32()))
 
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+def _words_and_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, and how many each has.
+
+    A final stop or comma after a small letter is a word by itself, so that the word before it is not a new one.
+    """
+    words, word_offsets = arrays.split_words(texts, arrays.WHITE_SPACE, lower=False)
+    data, offsets = arrays.flat_bytes(words)
+    last_bytes = data[offsets[1:] - 1]
+    marked = np.flatnonzero((last_bytes == ord(".")) | (last_bytes == ord(",")))
+    marks = offsets[marked + 1] - 1
+    marked = marked[(marks > offsets[marked]) & (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    pieces = arrays.packed(data, np.insert(offsets, marked + 1, offsets[marked + 1] - 1))
+    return pieces, np.diff(word_offsets + np.searchsorted(marked, word_offsets))
+
+
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _decoded(texts: pa.Array) -> list[str]:

@@ -41,7 +41,7 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
 @pytest.mark.parametrize("vocabulary", [1, 300, LARGEST_VOCABULARY])
 def test_blocks_make_the_round_trip_alone_and_together(vocabulary):
     rng = np.random.default_rng(vocabulary)
-    sequences = [rng.integers(vocabulary, size=size) for size in (0, 1, 127, 128, 129, 1536, BLOCK_IDS)]
+    sequences = [rng.integers(vocabulary, size=size) for size in (0, 1, 127, 287, 288, 289, 1152, 1536, BLOCK_IDS)]
     sequences += [rng.zipf(1.3, size) % vocabulary for size in rng.integers(BLOCK_IDS, size=40)]
     sequences += [np.append(np.zeros(BLOCK_IDS - 50, int), rng.integers(vocabulary, size=50)), np.full(99, vocabulary - 1)]
     blocks = encode_blocks(sequences, vocabulary)
