@@ -8,7 +8,7 @@ which makes a piece of n bytes cost n log n steps where a scan for the minimum w
 
 import base64
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from closebell.llm import arrays
 from closebell.llm.documents import numbered_texts
@@ -128,13 +129,14 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, *, decode: bo
     Every row gets its own result, also if its id is null or repeated. A null or empty text has no ids, and a long
     text or word is encoded whole. Other columns are ignored, and no documents give no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(documents.sparkSession, vocabulary)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        known = Vocabulary(*shared.value)
+        encoder = Encoder(known)
         for batch in arrays.sliced(batches, _SLICE_BYTES):
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder.encode(batch["text"])})
-            yield encoded.append_column("decoded", shared.value.decode(encoded["ids"])) if decode else encoded
+            yield encoded.append_column("decoded", known.decode(encoded["ids"])) if decode else encoded
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if decode else "")
     return numbered_texts(documents).select("doc_id", "text").mapInArrow(encode, schema)
@@ -142,17 +144,22 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, *, decode: bo
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the ``decoded`` bytes of every row's ``ids``. A null list stands for no bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _share(encoded.sparkSession, vocabulary)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in arrays.portions(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy(), _SLICE_BYTES):
-                decoded = shared.value.decode(batch["ids"][rows])
+                decoded = Vocabulary(*shared.value).decode(batch["ids"][rows])
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": decoded})
 
     return encoded.selectExpr("CAST(doc_id AS long) AS doc_id", "ids").mapInArrow(decode, "doc_id long, decoded binary")
 
 
+def _share(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
+    """Broadcast the plain fields, a few megabytes, which a worker can unpickle without importing this package."""
+    return spark.sparkContext.broadcast([getattr(vocabulary, field.name) for field in fields(vocabulary)])
+
+
 def _build_trees(vocabulary: Vocabulary, tokens: np.ndarray, height: int) -> list[np.ndarray]:
     """The levels, leaves first, of one tree for every ``2 ** height`` positions. Each ends in an unused position."""
     levels = [vocabulary.rank_of(tokens, np.roll(tokens, -1)) << _POSITION_BITS | np.arange(len(tokens))]

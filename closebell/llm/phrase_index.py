@@ -77,7 +77,7 @@ class PhraseIndex:
         for block in _blocks(items, block_bytes):
             terms, phrases = _phrases(block, window)
             numbered = spark.createDataFrame(pa.table({"term": terms, "number": np.arange(len(terms))}))
-            shared = spark.sparkContext.broadcast(phrases)
+            shared = spark.sparkContext.broadcast(tuple(phrases))
             segments = self.postings.join(F.broadcast(numbered), "term").drop("term").groupBy("segment")
             with text_job(spark):
                 found.append(materialize(segments.applyInArrow(_searcher(shared, slack), _MATCHES), "matches"))
@@ -203,7 +203,7 @@ class _Segment:
 
 
 def _searcher(phrases: Broadcast, slack: int) -> Callable[[pa.Table], pa.Table]:
-    return lambda rows: _search_segment(rows, phrases.value, slack)
+    return lambda rows: _search_segment(rows, _Phrases(*phrases.value), slack)
 
 
 def _search_segment(rows: pa.Table, phrases: _Phrases, slack: int) -> pa.Table:

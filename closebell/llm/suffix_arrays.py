@@ -20,7 +20,7 @@ _FIRST_DEPTH = 5
 _LANE_POSITIONS = 256
 
 # Sorted distinct keys, and the lowest value that goes with each.
-type Run = tuple[np.ndarray, np.ndarray]
+Run = tuple[np.ndarray, np.ndarray]
 
 
 def bytes_left(offsets: np.ndarray) -> np.ndarray:
