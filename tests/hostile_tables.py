@@ -109,7 +109,8 @@ def write_hostile_tables(folder: Path, seed: int = 0) -> str:
         dim_stock=[
             stock(n, ticker, sector=pick(SECTORS), is_active=pick([True, True, True, False, None]))
             for n, ticker in zip(stock_ids, STORED, strict=True)
-        ],
+        ]
+        + [stock(max(stock_ids) + 1, "NEVER-TRADED")],
         dim_date=[with_nulls(calendar_day(day), "year", "quarter", "month", "week_number") for day in days],
         fact_prices=[row for stock_id in stock_ids for row in stored_bars(stock_id)],
         price_feed=with_copies([{"feed_id": n, "landed_at": moment(9), **feed_values()} for n in ids(4000)]),
