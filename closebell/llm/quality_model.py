@@ -11,7 +11,6 @@ their changes. The model has a fixed size of under 3 MB, and only it passes thro
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -67,59 +66,59 @@ class FactorisationMachine:
         pairs = (np.square(sums[:, 1:]).sum(axis=1) - sums_of_squares) / 2
         return self.parameters[-1, 0] + sums[:, 0] + pairs, terms, sums
 
-    @classmethod
-    def fit(
-        cls,
-        documents: DataFrame,
-        labels: DataFrame,
-        metadata: Sequence[Column] = (),
-        *,
-        max_examples: int = MAX_EXAMPLES,
-        factors: int = FACTORS,
-        rounds: int = ROUNDS,
-    ) -> Self:
-        """Learn ``label`` (0 or 1) from a hash-chosen sample of at most ``max_examples`` labelled documents.
-
-        ``metadata`` are categories computed from the documents' columns; null is a category too. Labels that are
-        null or have no document are ignored, several labels of one id are averaged, and of several documents with
-        one id the least by text is used. Without any example, every score is one half.
-        """
-        spark = documents.sparkSession
-        labelled = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.avg("label").alias("label"))
-        labelled = labelled.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-        inputs = documents.select("doc_id", F.struct(or_empty("text").alias("text"), _buckets(metadata)).alias("input"))
-        chosen = inputs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label").agg(F.min("input").alias("input"))
-        chosen = chosen.select(F.xxhash64("doc_id").alias("key"), "label", "input.*")
-
-        parameters = np.zeros((FEATURES + 1, factors + 1), np.float32)
-        with text_job(spark), workspace(spark, "quality") as store:
-            examples = store(chosen.mapInArrow(_as_examples, "key long, label double, features binary, values binary"))
-            entries = examples.agg(F.sum(F.length("features") / 4)).first()[0]
-            if not entries:
-                return cls(parameters)
-            parameters[:, 1:] = np.random.default_rng(0).normal(0, 0.01, (FEATURES + 1, factors))
-            for number in range(rounds):
-                parameters = _mixing_round(examples, math.ceil(entries / _ENTRIES_PER_SHARD), parameters, number)
-        return cls(parameters)
-
-    def score(self, spark: SparkSession, text: Column, metadata: Sequence[Column] = ()) -> Column:
-        """The probability of label 1 for a whole text with the same kinds of ``metadata`` as in training.
-
-        A score depends on its own row alone, so repeated rows score alike and no other column matters. A null text
-        scores as the empty one.
-        """
-        shared = spark.sparkContext.broadcast(self.parameters)
-
-        @F.arrow_udf("double")
-        def probability(texts: pa.Array, buckets: pa.Array) -> pa.Array:
-            model, scores = FactorisationMachine(shared.value), np.empty(len(texts))
-            for part in arrays.text_slices(texts, _SLICE_BYTES):
-                scores[part] = _logistic(model.log_odds(describe(texts[part], to_matrix(buckets[part]))))
-            return pa.array(scores)
-
-        # Marked so that the optimizer does not copy the call into each filter and column that uses the score.
-        return probability.asNondeterministic()(or_empty(text), _buckets(metadata))
+
+def fit_model(
+    documents: DataFrame,
+    labels: DataFrame,
+    metadata: Sequence[Column] = (),
+    *,
+    max_examples: int = MAX_EXAMPLES,
+    factors: int = FACTORS,
+    rounds: int = ROUNDS,
+) -> FactorisationMachine:
+    """Learn ``label`` (0 or 1) from a hash-chosen sample of at most ``max_examples`` labelled documents.
+
+    ``metadata`` are categories computed from the documents' columns; null is a category too. Labels that are
+    null or have no document are ignored, several labels of one id are averaged, and of several documents with
+    one id the least by text is used. Without any example, every score is one half.
+    """
+    spark = documents.sparkSession
+    labelled = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    labelled = labelled.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    inputs = documents.select("doc_id", F.struct(or_empty("text").alias("text"), _buckets(metadata)).alias("input"))
+    chosen = inputs.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label").agg(F.min("input").alias("input"))
+    chosen = chosen.select(F.xxhash64("doc_id").alias("key"), "label", "input.*")
+
+    parameters = np.zeros((FEATURES + 1, factors + 1), np.float32)
+    with text_job(spark), workspace(spark, "quality") as store:
+        examples = store(chosen.mapInArrow(_as_examples, "key long, label double, features binary, values binary"))
+        entries = examples.agg(F.sum(F.length("features") / 4)).first()[0]
+        if not entries:
+            return FactorisationMachine(parameters)
+        parameters[:, 1:] = np.random.default_rng(0).normal(0, 0.01, (FEATURES + 1, factors))
+        for number in range(rounds):
+            parameters = _mixing_round(examples, math.ceil(entries / _ENTRIES_PER_SHARD), parameters, number)
+    return FactorisationMachine(parameters)
+
+
+def score(spark: SparkSession, model: FactorisationMachine, text: Column, metadata: Sequence[Column] = ()) -> Column:
+    """The probability of label 1 for a whole text with the same kinds of ``metadata`` as in training.
+
+    A score depends on its own row alone, so repeated rows score alike and no other column matters. A null text
+    scores as the empty one.
+    """
+    shared = spark.sparkContext.broadcast(model.parameters)
+
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array, buckets: pa.Array) -> pa.Array:
+        machine, scores = FactorisationMachine(shared.value), np.empty(len(texts))
+        for part in arrays.text_slices(texts, _SLICE_BYTES):
+            scores[part] = _logistic(machine.log_odds(describe(texts[part], to_matrix(buckets[part]))))
+        return pa.array(scores)
+
+    # Marked so that the optimizer does not copy the call into each filter and column that uses the score.
+    return probability.asNondeterministic()(or_empty(text), _buckets(metadata))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

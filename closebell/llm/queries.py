@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm import byte_bpe, chunk_dedup, secret_scan, simhash, substring_dedup, token_files, url_filter
 from closebell.llm.decontamination import contamination
-from closebell.llm.quality_model import FactorisationMachine
+from closebell.llm.quality_model import fit_model, score
 from closebell.llm.url_filter import ALLOW, BLOCK, Rule
 from closebell.sources.scratch import temporary_folder
 
@@ -170,15 +170,14 @@ def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
     """
     metadata = [F.floor(F.log2("n_chars"))]
     learnable = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
-    model = FactorisationMachine.fit(documents, learnable, metadata)
-    return model.score(documents.sparkSession, F.col("text"), metadata)
+    return score(documents.sparkSession, fit_model(documents, learnable, metadata), F.col("text"), metadata)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being of good quality, and the label that it predicts."""
     documents = read_table(spark, data_dir, "documents")
-    score = quality_score(documents, read_table(spark, data_dir, "labels"))
-    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    probability = quality_score(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), probability.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from closebell.llm import quality_model
 from closebell.llm.quality_features import FEATURES, describe
-from closebell.llm.quality_model import FactorisationMachine
+from closebell.llm.quality_model import FactorisationMachine, fit_model
 from tests.llm.corpus import frame, odd_documents, prose
 
 LABELS = "doc_id long, label int"
@@ -20,7 +21,8 @@ def junk(seed):
 
 
 def scores(model, documents, metadata=()):
-    return documents.select("doc_id", model.score(documents.sparkSession, F.col("text"), metadata)).collect()
+    probability = quality_model.score(documents.sparkSession, model, F.col("text"), metadata)
+    return documents.select("doc_id", probability).collect()
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +59,7 @@ def test_held_out_junk_is_rejected_and_odd_rows_are_scored(spark):
     documents = [(n, prose(n, 5 + n % 90) if n % 4 else junk(n)) for n in range(400)] + odd_documents()
     labels = [(n, int(n % 4 > 0)) for n in range(200)] + [(None, 0), (1, None), (5, 1), (904, 1), (904, 0), (5000, 0)]
     rows = frame(spark, documents)
-    model = FactorisationMachine.fit(rows, frame(spark, labels, LABELS), max_examples=150)
+    model = fit_model(rows, frame(spark, labels, LABELS), max_examples=150)
     result = scores(model, rows)
     assert len(result) == len(documents) and all(0 <= score <= 1 for _, score in result)
     by_id = dict(result)
@@ -72,11 +74,11 @@ def test_a_word_interacts_with_metadata(spark):
     cases = [(n, rng.choice(["left", "right"]), rng.choice(["left", "right"])) for n in range(300)]
     rows, metadata = frame(spark, cases, "doc_id long, text string, side string"), [F.col("side")]
     labels = [(n, int(text == side)) for n, text, side in cases]
-    model = FactorisationMachine.fit(rows, frame(spark, labels[:200], LABELS), metadata)
+    model = fit_model(rows, frame(spark, labels[:200], LABELS), metadata)
     assert sorted((doc_id, int(score >= 0.5)) for doc_id, score in scores(model, rows, metadata)) == labels
 
 
 def test_without_examples_every_score_is_one_half(spark):
-    model = FactorisationMachine.fit(frame(spark, []), frame(spark, [], LABELS))
+    model = fit_model(frame(spark, []), frame(spark, [], LABELS))
     assert scores(model, frame(spark, [])) == []
     assert dict(scores(model, frame(spark, [(1, "anything"), (2, None)]))) == {1: 0.5, 2: 0.5}
