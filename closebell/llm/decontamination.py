@@ -9,7 +9,9 @@ from closebell.sources.scratch import materialize, working_folder
 WINDOW_WORDS = 10
 
 
-def benchmark_overlap(index: PhraseIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
+def benchmark_overlap(
+    index: PhraseIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slack: int = 0
+) -> DataFrame:
     """How much of each indexed document lies in a window of ``window`` words of a benchmark item.
 
     The result has ``doc_id``, ``text_key``, ``n_words``, ``n_hit`` (the words inside any occurrence), ``item_ids``

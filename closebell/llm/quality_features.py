@@ -85,7 +85,8 @@ def _structure(texts: pa.Array, n_words: np.ndarray, word_rows: np.ndarray, word
 
     lines, line_offsets = arrays.split_words(texts, b"\r\n", lower=False)
     n_lines = np.diff(line_offsets)
-    distinct_lines = np.unique(lines.dictionary_encode().indices.to_numpy() * np.int64(size) + arrays.owners_of(n_lines))
+    line_numbers = lines.dictionary_encode().indices.to_numpy().astype(np.int64)
+    distinct_lines = np.unique(line_numbers * size + arrays.owners_of(n_lines))
     commonest = np.ones(size, np.int64)
     np.maximum.at(commonest, word_rows, word_counts)
 

@@ -17,7 +17,8 @@ def as_replies(turns: DataFrame) -> DataFrame:
     Every row is a message, repeats included. Null turns come last, and equal turns are ordered by role and text.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), F.row_number().over(in_order).alias("message_id"), "role", "text")
+    message_id = F.row_number().over(in_order).alias("message_id")
+    numbered = turns.select(F.col("conv_id").alias("tree_id"), message_id, "role", "text")
     return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
@@ -45,7 +46,8 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     )
     distinct = messages.groupBy(node("message_id").alias("node")).agg(F.min(content).alias("content"))
     nodes = materialize(distinct.select("node", "content.*"), "messages")
-    *jumps, whole_paths = _doubled_paths(nodes.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length")))
+    single_steps = nodes.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length"))
+    *jumps, whole_paths = _doubled_paths(single_steps)
 
     parents = nodes.select(F.col("ancestor").alias("node")).distinct()
     leaves = whole_paths.where(F.col("ancestor").isNull()).join(parents, "node", "left_anti")
@@ -78,9 +80,9 @@ def _doubled_paths(paths: DataFrame) -> list[DataFrame]:
     levels, open_before = [paths], None
     while (open_now := paths.where(is_open).count()) not in (0, open_before):
         onward = paths.select(F.col("node").alias("ancestor"), F.struct("ancestor", "score", "length").alias("rest"))
-        extended = join_skewed(paths.where(is_open), onward, ["ancestor"], "left", spread_by="node").select(
-            "node", "rest.ancestor", *(F.col(name) + F.coalesce(f"rest.{name}", F.lit(0)) for name in ("score", "length"))
-        )
+        joined = join_skewed(paths.where(is_open), onward, ["ancestor"], "left", spread_by="node")
+        totals = (F.col(name) + F.coalesce(f"rest.{name}", F.lit(0)) for name in ("score", "length"))
+        extended = joined.select("node", "rest.ancestor", *totals)
         paths, open_before = materialize(paths.where(~is_open).union(extended).hint("rebalance"), "paths"), open_now
         levels.append(paths)
     return levels

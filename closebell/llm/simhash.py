@@ -31,6 +31,7 @@ MAX_DISTANCE = 2
 PIVOTS = 32
 HASH_SEED = 42
 
+_FINGERPRINTS = "row long, doc_id long, text_key long, fingerprint long"
 _SLICE_BYTES = 1 << 20
 _SHINGLES_AT_ONCE = 1 << 18
 _MEMBERS_AT_ONCE = 1 << 16
@@ -130,8 +131,7 @@ def near_duplicates(
             yield batch.drop_columns("text").append_column("fingerprint", column)
 
     with text_job(documents.sparkSession):
-        rows = numbered_texts(documents).mapInArrow(fingerprint, "row long, doc_id long, text_key long, fingerprint long")
-        rows = materialize(rows, "fingerprints")
+        rows = materialize(numbered_texts(documents).mapInArrow(fingerprint, _FINGERPRINTS), "fingerprints")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("lacks_id"), "doc_id", "row"))
     distinct = materialize(rows.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
 

@@ -139,7 +139,8 @@ def _read_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for frames in _with_full_lanes(stored):
         decoded = iter(range_coder.decode_blocks([block for frame in frames for block in frame["blocks"]]))
         for frame in frames:
-            ids, offsets = np.concatenate(list(islice(decoded, len(frame["blocks"])))), arrays.offsets_of(frame["lengths"])
+            ids = np.concatenate(list(islice(decoded, len(frame["blocks"]))))
+            offsets = arrays.offsets_of(frame["lengths"])
             if offsets[-1] != len(ids):
                 raise range_coder.CorruptBlock("a frame's blocks do not hold its documents")
             doc_ids, starts = pa.array(frame["doc_ids"], pa.int64()), frame["start"] + offsets[:-1]

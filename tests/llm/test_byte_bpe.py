@@ -44,7 +44,8 @@ def test_ties_and_unordered_ranks_in_short_and_long_pieces(seed):
     tokens = [bytes([byte]) for byte in range(256)] + rng.sample(merged, len(merged))
     vocabulary = Vocabulary.from_ranks({token: rank for rank, token in enumerate(tokens)})
     texts = ["".join(rng.choices("aab", k=size)) for size in (*range(40), 255, 256, 1023, 1024, 1025, 3000)]
-    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == library_for(vocabulary).encode_ordinary_batch(texts)
+    ids = Encoder(vocabulary).encode(pa.array(texts))
+    assert ids.to_pylist() == library_for(vocabulary).encode_ordinary_batch(texts)
 
 
 def test_a_full_cache_changes_no_result(vocabulary):

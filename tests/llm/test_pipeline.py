@@ -21,8 +21,9 @@ def write_tables(spark, folder, documents, labels, benchmark):
 def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     original, question = prose(500, 3000), prose(501, 20)
     documents = [(n, prose(n, 60) if n % 4 else junk(n)) for n in range(120)]
-    documents += [(200, original), (201, original + "\n"), (202, original + " more"), (203, f"{prose(502, 60)} {question}")]
-    documents += [(203, prose(503, 60)), (None, prose(504, 60)), (204, prose(505, 60)), (204, prose(505, 60))]
+    documents += [(200, original), (201, original + "\n"), (202, original + " more")]
+    documents += [(203, f"{prose(502, 60)} {question}"), (203, prose(503, 60))]
+    documents += [(None, prose(504, 60)), (204, prose(505, 60)), (204, prose(505, 60))]
     write_tables(spark, tmp_path, documents, [(n, int(n % 4 > 0)) for n in range(100)], [(1, question)])
 
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")

@@ -113,7 +113,8 @@ def test_simhash_groups(results, documents):
 
 
 def test_quality_scores(results, tables):
-    labels, rows = dict(tables.sql("SELECT doc_id, quality FROM labels").fetchall()), rows_of(results, queries.quality_scores)
+    labels = dict(tables.sql("SELECT doc_id, quality FROM labels").fetchall())
+    rows = rows_of(results, queries.quality_scores)
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held_out, _, _ in rows)
     for label in 0, 1:
         assert np.mean([guess == label for n, held_out, _, guess in rows if held_out and labels.get(n) == label]) >= 0.9

@@ -30,7 +30,8 @@ def scan(spark, rows, **options):
 
 def test_spans_equal_brute_force_on_random_and_odd_rows(spark):
     rng = random.Random(2)
-    parts = ["PassWord", "token", "to\u212aen", "api_key", "=", ": ", '"', " ", "\n", "😀", "AKIA", "Q7" * 3, "c0ffee" * 3]
+    parts = ["PassWord", "token", "to\u212aen", "api_key", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "Q7" * 3, "c0ffee" * 3]
     documents = [(n, "".join(rng.choices(parts, k=60))) for n in range(200)] + odd_documents()
     documents += [(200, "token=secret: abcdefgh"), (201, "token=k3j4h5g6f7 " * 20_000)]
     result = scan(spark, [(*document, None, None) for document in documents], patterns=BASE_PATTERNS).collect()

@@ -60,7 +60,8 @@ def test_near_copies_and_odd_rows_equal_brute_force(no_broadcast):
     assert max(map(len, groups.values())) > 2
 
     def smallest_id(own):
-        return min((row[0] for row, other in zip(documents, prints, strict=True) if other in groups[own]), key=nulls_last)
+        members = (row[0] for row, other in zip(documents, prints, strict=True) if other in groups[own])
+        return min(members, key=nulls_last)
 
     result = near_duplicates(frame(no_broadcast, documents)).collect()
     expected = [(doc_id, own, smallest_id(own)) for (doc_id, _), own in zip(documents, prints, strict=True)]

@@ -30,12 +30,14 @@ def tokenizers(definition):
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizers, texts):
     by_words, library = tokenizers
     assert by_words.by_words
-    assert by_words.encode(pa.array(texts)).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert by_words.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     definition, text = vocabulary_file("byte_bpe_50k.json").read_text(), prose(1, 50)
-    assert WordTokenizer(definition).encode(pa.array([text])).to_pylist() == [Tokenizer.from_str(definition).encode(text).ids]
+    ids = WordTokenizer(definition).encode(pa.array([text]))
+    assert ids.to_pylist() == [Tokenizer.from_str(definition).encode(text).ids]
 
 
 @pytest.mark.parametrize("vocabulary", [1, 300, LARGEST_VOCABULARY])
@@ -43,7 +45,8 @@ def test_blocks_make_the_round_trip_alone_and_together(vocabulary):
     rng = np.random.default_rng(vocabulary)
     sequences = [rng.integers(vocabulary, size=size) for size in (0, 1, 127, 287, 288, 289, 1152, 1536, BLOCK_IDS)]
     sequences += [rng.zipf(1.3, size) % vocabulary for size in rng.integers(BLOCK_IDS, size=40)]
-    sequences += [np.append(np.zeros(BLOCK_IDS - 50, int), rng.integers(vocabulary, size=50)), np.full(99, vocabulary - 1)]
+    sequences += [np.append(np.zeros(BLOCK_IDS - 50, int), rng.integers(vocabulary, size=50))]
+    sequences += [np.full(99, vocabulary - 1)]
     blocks = encode_blocks(sequences, vocabulary)
     assert [ids.tolist() for ids in decode_blocks(blocks)] == [ids.tolist() for ids in sequences]
     for lane in 0, 3, 9:
@@ -76,7 +79,8 @@ def test_odd_rows_are_written_in_order_and_read_back(no_broadcast, tmp_path, def
     write_token_files(frame(no_broadcast, documents), str(tmp_path), definition, end_id=2, shards=3)
     rows = sorted(read_token_files(no_broadcast, str(tmp_path)).collect(), key=lambda row: row.start)
 
-    expected = [(doc_id, [*tokenizers[1].encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in documents]
+    _, library = tokenizers
+    expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in documents]
     assert bag((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows) == bag(expected)
     assert [row.start for row in rows] == np.cumsum([0, *(len(row.ids) // 4 for row in rows[:-1])]).tolist()
     files = sorted((tmp_path / "frames").glob("*.parquet"))

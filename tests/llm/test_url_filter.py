@@ -49,7 +49,10 @@ def test_host_path_and_longest_rule(spark):
     assert bag(fitted.select(*urls.columns, "fit.*")) == bag(expected)
 
 
-@given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50)))
+@given(
+    st.text("ab", min_size=1, max_size=8),
+    st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 50)),
+)
 def test_viterbi_finds_the_likeliest_of_all_splits(name, counts):
     total = sum(counts.values())
 
@@ -81,7 +84,8 @@ def test_unlisted_hosts_are_judged_by_their_words_and_odd_rows_by_the_prior(no_b
     # These hosts are made up for the test.
     bad, good = ["cheappills", "casinobonus"], ["citylibrary", "museumnews", "dailynews"]
     rules = [Rule(BLOCK if name in bad else ALLOW, f"{name}.test") for name in bad + good]
-    pages = [(n, f"http://{name}.test/{n}") for n, name in enumerate([*bad, *good, "cheapcasino24", "daily-citymuseum"])]
+    unlisted = ["cheapcasino24", "daily-citymuseum"]
+    pages = [(n, f"http://{name}.test/{n}") for n, name in enumerate(bad + good + unlisted)]
     pages += [(None, None), (7, ""), (7, ""), (8, "http://" + "library" * 500)]
     result = judge_urls(frame(no_broadcast, pages, PAGES), rules, counts_of(no_broadcast, WORDS)).collect()
     by_id = {row.page_id: row for row in result}
