@@ -10,6 +10,7 @@ from closebell.operators.indicators import technicals, with_report_averages
 from closebell.operators.joins import ROWS_PER_LANE, join_skewed, prefiltered
 from closebell.schemas import BAR_VALUES
 from closebell.settings import BARS_PER_YEAR, HISTORY_DAYS, TECHNICALS_DAYS
+from closebell.sources.scratch import materialize
 
 # A request that is joined to bars meets about a year of them, so a lane takes that many times fewer.
 _REQUESTS_PER_LANE = ROWS_PER_LANE // BARS_PER_YEAR
@@ -53,7 +54,8 @@ def histories(requests: DataFrame, bars: DataFrame, stocks: DataFrame) -> DataFr
     asked = _for_known_stocks(requests, "history", stocks).select(
         "request_id", "ticker", "stock_id", first_day.alias("first_day"), last_day.alias("last_day")
     )
-    needed = prefiltered(bars, asked.select("stock_id"), bounded_by=requests)
+    asked = materialize(asked, "history-requests")
+    needed = prefiltered(bars, asked.select("stock_id"), bounded_by=asked)
     matched = _bars_in_ranges(asked, needed.select("stock_id", "trade_date", *BAR_VALUES), spread_by="request_id")
     return with_report_averages(matched.select("request_id", "ticker", "trade_date", *BAR_VALUES), key="request_id")
 
