@@ -4,6 +4,8 @@ Paths are followed by pointer doubling: each self-join lets every message reach
 of depth d takes log d joins, and no join has more rows than there are messages, however many paths share them.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,43 +48,51 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     )
     distinct = messages.groupBy(node("message_id").alias("node")).agg(F.min(content).alias("content"))
     nodes = materialize(distinct.select("node", "content.*"), "messages")
-    single_steps = nodes.select("node", "ancestor", "score", F.lit(1).cast("long").alias("length"))
-    *jumps, whole_paths = _doubled_paths(single_steps)
+    jumps, whole_paths = _doubled_paths(nodes.select("node", "ancestor", "score"))
 
     parents = nodes.select(F.col("ancestor").alias("node")).distinct()
-    leaves = whole_paths.where(F.col("ancestor").isNull()).join(parents, "node", "left_anti")
     mean_score = F.col("score") / F.col("length")
     ranking = Window.partitionBy("node.tree_id").orderBy(mean_score.desc(), F.desc("length"), "node.message_id")
-    members = leaves.select(
+    leaves = whole_paths.join(parents, "node", "left_anti").select(
         F.row_number().over(ranking).alias("branch"),
         mean_score.alias("branch_score"),
         "node",
         (F.col("length") - 1).alias("position"),
-    ).where(F.col("branch") <= keep)
+    )
+    chosen = materialize(leaves.where(F.col("branch") <= keep), "leaves")
 
-    # The longest jump first: each one fills in the messages halfway between those that a path already has.
+    # The longest jump first: each fills in the messages halfway between those that a path already has. A path joins
+    # in at the first jump that it is long enough for.
+    position, members = F.col("position"), chosen.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
-        earlier = F.struct(F.col("ancestor").alias("node"), (F.col("position") - 2**level).alias("position"))
+        members = members.union(chosen.where(position.between(2**level, 2 ** (level + 1) - 1)))
+        earlier = F.struct(F.col("ancestor").alias("node"), (position - 2**level).alias("position"))
         both = F.inline(F.array(F.struct("node", "position"), earlier))
-        members = members.join(jump.select("node", "ancestor"), "node").select("branch", "branch_score", both)
-        members = members.where(F.col("position") >= 0)
+        members = members.join(jump, "node").select("branch", "branch_score", both).where(position >= 0)
+    members = members.union(chosen.where(position == 0))
     return members.join(nodes, "node").select(
         "node.tree_id", "branch", "branch_score", "position", "node.message_id", "role", "text"
     )
 
 
-def _doubled_paths(paths: DataFrame) -> list[DataFrame]:
-    """Each message's path of up to 1, 2, 4 ... messages towards its root, until no more paths reach one.
+def _doubled_paths(steps: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Extend each message's path to 2, 4, 8 ... messages towards its root, until no more paths reach one.
 
-    A path has a ``score`` and ``length``, and goes on at ``ancestor``, which is null once it includes its root.
+    Returns the ``ancestor`` 1, 2, 4 ... steps above each ``node`` of the trees that are so deep, and the ``score``
+    and ``length`` of every path that has reached its root. A finished tree takes no part in the later rounds.
     """
-    is_open = F.col("ancestor").isNotNull()
+    is_open, tree = F.col("ancestor").isNotNull(), F.struct("node.tree_id").alias("tree")
+    paths = steps.withColumns({"length": F.lit(1).cast("long"), "is_extended": F.lit(True)})
     levels, open_before = [paths], None
     while (open_now := paths.where(is_open).count()) not in (0, open_before):
-        onward = paths.select(F.col("node").alias("ancestor"), F.struct("ancestor", "score", "length").alias("rest"))
+        unfinished = paths.where(is_open).select(tree).distinct()
+        active = join_skewed(paths.select("*", tree), unfinished, ["tree"], "left_semi", spread_by="node").drop("tree")
+        onward = active.select(F.col("node").alias("ancestor"), F.struct("ancestor", "score", "length").alias("rest"))
         joined = join_skewed(paths.where(is_open), onward, ["ancestor"], "left", spread_by="node")
         totals = (F.col(name) + F.coalesce(f"rest.{name}", F.lit(0)) for name in ("score", "length"))
-        extended = joined.select("node", "rest.ancestor", *totals)
-        paths, open_before = materialize(paths.where(~is_open).union(extended).hint("rebalance"), "paths"), open_now
+        extended = joined.select("node", "rest.ancestor", *totals, F.lit(True))
+        carried = active.where(~is_open).withColumn("is_extended", F.lit(False))
+        paths, open_before = materialize(carried.union(extended).hint("rebalance"), "paths"), open_now
         levels.append(paths)
-    return levels
+    whole = reduce(DataFrame.union, levels).where(F.col("is_extended") & ~is_open)
+    return [level.select("node", "ancestor") for level in levels[:-1]], whole.select("node", "score", "length")
