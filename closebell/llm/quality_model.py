@@ -5,7 +5,7 @@ vectors. The sum over all pairs is half of the square of the sum less the sum of
 in proportion to a document's features, not to their pairs.
 
 Training is by iterative parameter mixing: shards of the examples run AdaGrad from the same model, and Spark averages
-their changes. The model has a fixed size of under 3 MB, and only it passes through the driver.
+their changes. The model has a fixed size of under 3 MB, and nothing else is collected.
 """
 
 import math
