@@ -17,13 +17,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.llm import arrays
 from closebell.llm.documents import numbered_texts
 from closebell.llm.piece_cache import PieceCache
+from closebell.llm.piece_splitter import PieceSplitter, disputed_characters
 
 # Contractions, then letters, numbers or other signs after an optional space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,6 +43,7 @@ class Vocabulary:
     """The ``tokens`` in the order of their ranks, and the rank of every pair of tokens that spells another."""
 
     pattern: str
+    disputed: dict[str, str]
     tokens: pa.Array
     byte_ranks: np.ndarray
     pairs: np.ndarray
@@ -61,7 +62,8 @@ class Vocabulary:
         )
         pairs, pair_ranks = np.array([*splits, (_NONE << _POSITION_BITS | _NONE, _NONE)]).T.copy()
         byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
-        return cls(pattern, pa.array(sorted(ranks, key=ranks.get), pa.binary()), byte_ranks, pairs, pair_ranks)
+        tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        return cls(pattern, disputed_characters(), tokens, byte_ranks, pairs, pair_ranks)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Self:
@@ -111,14 +113,12 @@ class Encoder:
     """Encodes columns of texts within one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._splitter = PieceSplitter(vocabulary.pattern, vocabulary.disputed)
         self._cache = PieceCache(vocabulary.encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text. Bytes that are not UTF-8 are read as the replacement character."""
-        decoded = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
-        pieces = [pa.array(self._split(text), pa.binary()) for text in decoded]
-        return self._cache.encode(pa.concat_arrays(pieces), arrays.offsets_of([len(some) for some in pieces]))
+        return self._cache.encode(*self._splitter.split(texts))
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:

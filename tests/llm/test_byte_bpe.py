@@ -1,7 +1,10 @@
 import random
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +14,6 @@ from closebell.llm.piece_cache import PieceCache
 from closebell.llm.queries import BYTE_RANKS_FILE
 from tests.llm.corpus import bag, frame, odd_documents, vocabulary_file
 
-assigned_characters = st.characters(exclude_categories=["Cs", "Cn"])
-
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -30,13 +31,27 @@ def library(vocabulary):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text(assigned_characters) | st.text(" \n\x1c\x85'stera1."), min_size=1, max_size=8))
+@given(st.lists(st.text() | st.text(" \n\x1c\x85'stera1."), min_size=1, max_size=8))
 def test_any_text_is_encoded_as_by_tiktoken(vocabulary, library, texts):
     ids = Encoder(vocabulary).encode(pa.array(texts))
     assert ids.to_pylist() == list(map(library.encode_ordinary, texts))
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_letters_and_numbers_of_recent_unicode_editions_are_split_as_by_tiktoken(vocabulary, library):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [character for character in known if unicodedata.category(character) == "Cn"]
+    texts = [f"a{character}'s {character}. 1{character}'ll  é\n" for character in ["b", *recent]]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(vocabulary, library):
+    # Deliberately corrupted for this test.
+    texts = [b"it\xff's", b"\xc3 \xff" + "a\u088f's".encode()]
+    expected = [library.encode_ordinary(text.decode(errors="replace")) for text in texts]
+    assert Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == expected
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ties_and_unordered_ranks_in_short_and_long_pieces(seed):
     rng = random.Random(seed)
