@@ -4,6 +4,7 @@ Stored prices have four decimal places, so they are whole numbers of *ticks* (te
 quotients of ticks are exact in 64-bit integers, which Spark evaluates much faster than wide decimals.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -13,14 +14,18 @@ from closebell.schemas import PRICE
 
 TICKS_PER_UNIT = 10**PRICE.scale
 
+# The decimal places that one step of long division gains. A remainder in ticks, shifted this far, still fits 64 bits.
+_PLACES_PER_STEP = 6
+
 # How far a mean or deviation computed in doubles may miss its exact value, in units of the last place kept.
 _ABSOLUTE_NOISE = 1e-9
 _RELATIVE_NOISE = 1e-15
 
 
-def ticks(price: str) -> Column:
+def ticks(price: Column | str) -> Column:
     """A stored price as a whole number of ticks. Its twelve digits pass through a double without loss."""
-    return F.rint(F.col(price).cast("double") * TICKS_PER_UNIT).cast("long")
+    price = F.col(price) if isinstance(price, str) else price
+    return F.rint(price.cast("double") * TICKS_PER_UNIT).cast("long")
 
 
 def from_ticks(count: Column) -> Column:
@@ -35,6 +40,26 @@ def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     return F.when(divisor != 0, F.call_function("div", outwards, divisor))
 
 
+def long_division(dividend: Column, divisor_ticks: Column, terms: int) -> list[Column]:
+    """A quotient as integers: its whole part, then six more decimal places each. The divisor must not be zero."""
+    quotient = []
+    for _ in range(terms):
+        quotient.append(F.call_function("div", dividend, divisor_ticks))
+        dividend = dividend % divisor_ticks * 10**_PLACES_PER_STEP
+    return quotient
+
+
+def from_terms(whole: Column, fractions: Sequence[Column]) -> Column:
+    """The decimal that up to four terms of :func:`long_division`, or their sums, stand for. A null fraction is zero."""
+
+    def value(term: Column, step: int) -> Column:
+        unit = Decimal(10) ** (-_PLACES_PER_STEP * step)
+        return (F.coalesce(term, F.lit(0)).cast("decimal(19,0)") * unit).cast("decimal(32,18)")
+
+    first, *others = (value(term, step) for step, term in enumerate(fractions, 1))
+    return whole + sum(others, first)
+
+
 def percent_change(old_ticks: Column, new_ticks: Column) -> Column:
     """The change from one price to another in percent, to two places; null if the old price is zero."""
     return rounded_quotient((new_ticks - old_ticks) * 10_000, old_ticks) / 100

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.exact import from_terms, long_division, ticks
 from closebell.functions.series import by_date, so_far
 from closebell.operators.indicators import positive_returns, with_trend
 from closebell.operators.star import with_stock
@@ -19,48 +20,57 @@ WEEK = ("year", "week_number")
 # The levels of the calendar roll-up, finest first.
 GRAINS = ("month", "quarter", "year", "sector", "market")
 
+# A bar's return in percent, as the terms of a long division. Each is summed by itself, in 64-bit integers.
+RETURN_TERMS = ("return_pct", "return_places_6", "return_places_12", "return_places_18")
 
-def intraday_return_pct() -> Column:
-    """A stored bar's change from open to close in percent, to 17 places; null if the open is null or zero."""
-    return _change_pct(F.col("open"), F.col("close"))
 
+def with_intraday_return(bars: DataFrame) -> DataFrame:
+    """Add each stored bar's change from open to close as ``RETURN_TERMS``; null if the open is null or zero."""
+    return _with_return(bars, ticks("open"), ticks("close"))
 
-def delivered_return_pct() -> Column:
+
+def with_delivered_return(bars: DataFrame) -> DataFrame:
     """The same for feed prices, rounded as they would be stored.
 
-    Prices too large to store are divided as doubles. A change beyond 10^17 percent, or an undefined one, is an error.
+    Prices too large to store are divided as doubles, and the first term holds all of their change. A change beyond
+    10^17 percent, or an undefined one, is an error.
     """
     names = ("open", "close")
-    exact = _change_pct(*(F.col(name).try_cast(PRICE) for name in names))
-    rough = _change_pct(*(F.round(name, PRICE.scale) for name in names))
+    old, new = (F.round(name, PRICE.scale) for name in names)
+    rough = F.try_divide((new - old) * 100, old)
     overflow = F.raise_error(F.format_string("the return from %s to %s cannot be averaged", *names))
-    return F.coalesce(exact, F.when(rough.isNotNull(), F.coalesce(rough.try_cast("decimal(34,17)"), overflow)))
+    unstorable = F.when(rough.isNotNull(), F.coalesce(rough.try_cast("decimal(34,17)"), overflow))
+    exact = _with_return(bars, *(ticks(F.col(name).try_cast(PRICE)) for name in names))
+    return exact.withColumn("return_pct", F.coalesce("return_pct", unstorable))
 
 
-def _change_pct(old: Column, new: Column) -> Column:
-    return F.try_divide((new - old) * 100, old)
+def _with_return(bars: DataFrame, open_ticks: Column, close_ticks: Column) -> DataFrame:
+    priced = bars.withColumns({"open_ticks": F.nullifzero(open_ticks), "close_ticks": close_ticks})
+    terms = long_division((F.col("close_ticks") - F.col("open_ticks")) * 100, F.col("open_ticks"), len(RETURN_TERMS))
+    return priced.withColumns(dict(zip(RETURN_TERMS, terms, strict=True)))
 
 
-def performance_sums(change: Column) -> list[Column]:
-    """Aggregates over bars and their ``change`` that can be summed again, ready for :func:`performance`."""
-    return [F.sum(change).alias("return_sum"), F.count(change).alias("returns"), F.sum("volume").alias("volume")]
+def performance_sums() -> list[Column]:
+    """Aggregates over bars with their return that can be summed again, ready for :func:`performance`."""
+    return [*(F.sum(name).alias(name) for name in (*RETURN_TERMS, "volume")), F.count("return_pct").alias("returns")]
 
 
 def performance() -> list[Column]:
     """The mean intraday return and the total volume, as aggregates over :func:`performance_sums`.
 
-    The sum is exact, so the mean is off by one unit in its 17th place at most, however many bars it has. Dropping
-    that place first puts an exact half back on the half.
+    Only what lies beyond each return's 18th place is lost, so the error of the mean does not grow with the number of
+    bars. Rounding to 16 places first puts an exact half back on the half.
     """
-    mean = F.round(F.try_divide(F.sum("return_sum"), F.sum("returns")), 16)
+    total = from_terms(F.sum(F.col("return_pct").cast("decimal(38,17)")), [F.sum(name) for name in RETURN_TERMS[1:]])
+    mean = F.round(F.try_divide(total, F.sum("returns")), 16)
     return [F.round(mean, 2).cast("double").alias("avg_daily_return_pct"), F.sum("volume").alias("total_volume")]
 
 
 def weekly_performance(
-    bars: DataFrame, stocks: DataFrame, change: Callable[[], Column] = intraday_return_pct
+    bars: DataFrame, stocks: DataFrame, with_return: Callable[[DataFrame], DataFrame] = with_intraday_return
 ) -> DataFrame:
     """Mean open-to-close return, volume and number of traded stocks per sector and week, in no order."""
-    stock_weeks = bars.groupBy("stock_id", *WEEK).agg(*performance_sums(change()))
+    stock_weeks = with_return(bars).groupBy("stock_id", *WEEK).agg(*performance_sums())
     sector_weeks = with_stock(stock_weeks, stocks, "sector").groupBy("sector", *WEEK)
     return sector_weeks.agg(*performance(), F.count("*").alias("stocks_in_sector"))
 
@@ -76,8 +86,8 @@ def calendar_rollup(bars: DataFrame, stocks: DataFrame) -> DataFrame:
     A stock is counted in the first month that it has in each period, so no distinct count is needed.
     """
     periods = ("year", "quarter", "month")
-    sums = performance_sums(intraday_return_pct())
-    stock_months = bars.groupBy("stock_id", *periods).agg(*sums, F.count("*").alias("bars"))
+    sums = *performance_sums(), F.count("*").alias("bars")
+    stock_months = with_intraday_return(bars).groupBy("stock_id", *periods).agg(*sums)
     in_order = Window.partitionBy("stock_id").orderBy(*periods)
 
     def stocks_per(*period: str) -> Column:

@@ -138,7 +138,7 @@ def feed_sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = first_deliveries(valid_deliveries(raw_bars(tables.read("price_feed"))))
     keyed = star.resolved(star.resolve_keys(delivered, tables.stocks(), tables.calendar(), repeats=False))
     bars = star.dated_bars(keyed.select("stock_id", "date_id", "open", "close", "volume"), tables.calendar())
-    return sectors.weekly_performance(bars, tables.stocks(), sectors.delivered_return_pct)
+    return sectors.weekly_performance(bars, tables.stocks(), sectors.with_delivered_return)
 
 
 FEED_SECTOR_PERFORMANCE_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.indicators import technicals
-from closebell.operators.sectors import WEEK, intraday_return_pct, performance
+from closebell.operators.sectors import RETURN_TERMS, WEEK, performance, with_intraday_return
 from closebell.operators.snapshot import STOCK_ATTRIBUTES, stock_measures
 from closebell.operators.star import dated_bars, with_stock
 from closebell.schemas import DATE, DOUBLE, INT, LONG, PRICE, STRING, declare
@@ -53,10 +53,8 @@ def sector_weeks(facts: DataFrame, dimensions: Tables, target: StoredTable) -> S
     state is a few sums and never a set of its stocks.
     """
     bars = dated_bars(facts, dimensions.calendar()).join(dimensions.stocks().select("stock_id", "sector"), "stock_id")
-    change = intraday_return_pct()
-    amounts = bars.select(
-        "sector", *WEEK, change.alias("return_sum"), change.isNotNull().cast("long").alias("returns"), "volume"
-    )
+    returns = F.col("return_pct").isNotNull().cast("long").alias("returns")
+    amounts = with_intraday_return(bars).select("sector", *WEEK, *RETURN_TERMS, returns, "volume")
     first_bars = bars.select("sector", *WEEK, "stock_id").dropDuplicates(["stock_id", *WEEK])
     weeks = (
         amounts.unionByName(first_bars, allowMissingColumns=True)

@@ -53,6 +53,21 @@ def test_a_mean_return_just_below_a_half_rounds_down_in_every_query(spark, tmp_p
         assert set(values(query(spark, folder), "avg_daily_return_pct")) == {0.0}
 
 
+def test_mean_returns_equal_exact_fractions_over_the_whole_range_of_prices(spark):
+    chance, rows, expected = random.Random(5), [], {}
+    extremes = [[(1, 10**12 - 1)], [(10**12 - 1, 1 - 10**12)], [(-30_000, -30_001), (30_000, 30_002)]]
+
+    def price():
+        return chance.choice([1, 1, -1]) * chance.randrange(1, 10 ** chance.randint(1, 12))
+
+    for year, week in enumerate([*extremes, *([(price(), price()) for _ in range(5)] for _ in range(200))]):
+        rows += [bar(TODAY, close / 10_000, open=open_ / 10_000, year=year) for open_, close in week]
+        hundredths = statistics.mean(Fraction(close - open_, open_) for open_, close in week) * 10_000
+        expected[year] = int(hundredths + Fraction(1 if hundredths > 0 else -1, 2)) / 100
+    weekly = sectors.weekly_performance(bars(spark, rows), stocks(spark))
+    assert dict(values(weekly, "year", "avg_daily_return_pct")) == expected
+
+
 def test_a_feed_price_too_large_to_store_still_counts_in_the_mean(spark, tmp_path):
     rows = [delivery(1, open=1e15, close=1.1e15, prev_close=None), delivery(2, "BBB", open=95.0)]
     weekly = feed.feed_sector_performance(spark, write_tables(tmp_path, price_feed=rows))
