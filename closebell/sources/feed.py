@@ -35,7 +35,10 @@ _TEXT_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED, "
 
 
 class Skipped(NamedTuple):
-    """How many files gave no record, being unreadable or empty, and how many records were malformed."""
+    """How many files gave no record, being unreadable or empty, and how many records of the others were lost.
+
+    A record is lost if it is malformed text, or lies beyond the point at which a Parquet or ORC file breaks.
+    """
 
     files: int = 0
     records: int = 0
@@ -75,17 +78,27 @@ def read_feed(
 
 def skipped_input(feed: DataFrame) -> Skipped:
     """Count and log what a scan by :func:`read_feed` leaves out. One that can leave out nothing is not read."""
-    records = feed.where(_MALFORMED).count() if _MALFORMED in feed.columns else 0
-    files = 0
+    files = records = 0
     if _FILE in feed.columns:
-        # The fields are counted too, since a file's damage shows only in what is read of it.
-        read = feed.groupBy(_FILE).agg(F.max(F.xxhash64(*PRICE_FEED.names)).alias("content"))
-        files = len(feed.inputFiles()) - read.agg(F.count("content")).first()[0]
+        opened, records = _losses_by_file(feed).agg(F.count("*"), F.coalesce(F.sum("lost"), F.lit(0))).first()
+        files = len(feed.inputFiles()) - opened
+    elif _MALFORMED in feed.columns:
+        records = feed.where(_MALFORMED).count()
     if files or records:
         log.warning("skipped %d files and %d records of the feed", files, records)
     return Skipped(files, records)
 
 
+def _losses_by_file(feed: DataFrame) -> DataFrame:
+    """How many records are ``lost`` of each file that gives any."""
+    files = feed.groupBy(_FILE)
+    if _MALFORMED in feed.columns:
+        return files.agg(F.count_if(_MALFORMED).alias("lost"))
+    # Damage shows only in what is read. So one count needs every field, while the other comes from the footers.
+    readable = files.agg(F.count_if(F.bit_count(F.xxhash64(*PRICE_FEED.names)) >= 0).alias("readable"))
+    return readable.join(files.count(), _FILE).withColumn("lost", F.col("count") - F.col("readable"))
+
+
 def _folders_of_days(spark: SparkSession, path: str, first: date, last: date) -> list[str]:
     names = [name for name in filesystem.list_names(spark, path) if not name.startswith(("_", "."))]
     days = {name: date.fromisoformat(found[1]) for name in names if (found := _DAY_FOLDER.fullmatch(name))}

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebell import schemas
@@ -15,7 +16,7 @@ from closebell.sources.feed import (
     union_batches,
     watched_tickers,
 )
-from tests.builders import NAN, TODAY, ago, at, delivery, feed, frame, unordered, values, watchlist, write
+from tests.builders import NAN, TODAY, ago, arrow, at, delivery, feed, frame, unordered, values, watchlist, write
 
 HEADER = "SYMBOL,SERIES,DATE,OPEN,HIGH,LOW,CLOSE,VWAP,VOLUME"
 LINE = "AAA,EQ,2026-03-02T18:30:00.000Z,1.5,2,1,1.75,1.6,300"
@@ -66,6 +67,19 @@ def test_a_broken_file_does_not_stop_a_scan(spark, tmp_path, file_format):
     assert skipped_input(scanned) == ((0, 2) if file_format == "json" else (1, 0))
 
 
+def test_the_records_after_a_break_in_the_middle_of_a_file_are_counted(spark, tmp_path):
+    path = tmp_path / "cut.parquet"
+    pq.write_table(arrow(schemas.PRICE_FEED, map(delivery, range(30))), path, row_group_size=10)
+    write(tmp_path / "whole.parquet", schemas.PRICE_FEED, [delivery(30)])
+    # Made-up damage: the first page header of the second row group is overwritten.
+    with path.open("r+b") as file:
+        file.seek(pq.read_metadata(path).row_group(1).column(0).dictionary_page_offset)
+        file.write(bytes(16))
+    scanned = read_feed(spark, str(tmp_path), skip_broken_files=True)
+    assert unordered(raw_bars(scanned), "feed_id") == [*range(10), 30]
+    assert skipped_input(scanned) == (0, 20)
+
+
 def test_a_csv_file_with_reordered_columns_is_refused(spark, tmp_path):
     swapped = [{"open": "close", "close": "open"}.get(name, name) for name in schemas.PRICE_FEED.names]
     feed(spark, [delivery()]).select(*swapped).write.csv(str(tmp_path / "feed"), header=True)
