@@ -20,6 +20,7 @@ CONTROL_STRINGS = (TURN_START, TURN_END, ROLE_START, ROLE_END, "[INST]", "[/INST
 
 TRAINED_ROLE = "assistant"
 
+_PIECE_CHARS = 1024
 _FIRST_CHARACTER = "|".join(rf"{re.escape(control[0])}(?=\\*+{re.escape(control[1:])})" for control in CONTROL_STRINGS)
 
 
@@ -75,5 +76,17 @@ def parse_turns(text: Column) -> Column:
 
 
 def masked_texts(text: Column, loss_mask: Column) -> Column:
-    """The original texts under a loss mask, in order."""
-    return F.transform(loss_mask, lambda span: unescape(F.substr(text, span.start + 1, span.end - span.start)))
+    """The original texts under a loss mask, in order.
+
+    Spark finds a code point by walking from the start of a string, which for every span of a long conversation would
+    take quadratic time. So the text is cut once into pieces of equal length, and a span walks only its own.
+    """
+
+    def under(span: Column, pieces: Column) -> Column:
+        first, last = (F.floor(place / _PIECE_CHARS).cast("int") for place in (span.start, span.end))
+        nearby = F.array_join(F.transform(F.sequence(first, last), lambda number: F.get(pieces, number)), "")
+        return unescape(F.substr(nearby, span.start % _PIECE_CHARS + 1, span.end - span.start))
+
+    # As the one element of an array, the pieces are computed once and not once for each span.
+    cut = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0))
+    return F.transform(cut, lambda pieces: F.transform(loss_mask, lambda span: under(span, pieces)))[0]

@@ -70,5 +70,15 @@ def test_hostile_and_odd_turns_are_read_back_unchanged(spark):
     assert bag(read_back) == bag(expected)
 
 
+def test_a_mask_is_read_alike_wherever_its_spans_begin_and_end(spark):
+    text = "".join(f"{n}😀\n" for n in range(1000))[:4096]
+    places = [0, 1, 1023, 1024, 1025, 2048, 4095, 4096]
+    mask = [(start, end) for start in places for end in places if start <= end]
+    rows = [(text, mask), ("", [(0, 0)]), ("unmasked", [])]
+    masked = spark.createDataFrame(rows, "text string, mask array<struct<start: long, end: long>>")
+    read_back = masked.select(masked_texts(F.col("text"), F.col("mask"))).collect()
+    assert [row[0] for row in read_back] == [[text[start:end] for start, end in mask] for text, mask in rows]
+
+
 def test_no_messages(spark):
     assert format_trees(as_replies(frame(spark, [], TURNS))).isEmpty()
